@@ -1,0 +1,3 @@
+"""DuckDB statements of what some jobs return, used to test them over the same tables."""
+
+ORACLES: dict[str, str] = {}
