@@ -63,9 +63,11 @@ def parse_lines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     """
     keep = keep or ["message_id"]
     decoded = messages.select(*keep, decode_utf8(F.col("value")).alias("line"))
-    tokenized = decoded.select(
-        *keep, "line", F.regexp_extract_all("line", F.lit(TOKEN_PATTERN), 0).alias("_tokens")
-    )
+    tokens = F.regexp_extract_all("line", F.lit(TOKEN_PATTERN), 0)
+    # One token array per line, produced by a generator: a filter on any field
+    # is then evaluated on the array instead of re-running the tokenizer for
+    # each field it references.
+    tokenized = decoded.select(*keep, "line", F.explode(F.array(tokens)).alias("_tokens"))
     fields = tokenized.select(
         *keep,
         "line",
@@ -96,20 +98,21 @@ def parse_lines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
 SAMPLE_COLUMNS = ["message_id", "node", "indicator", "value", "ts"]
 
 
-def parse_metric_lines(metric_messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_metric_lines(
+    metric_messages: DataFrame, keep: list[str] | None = None, condition: Column | None = None
+) -> DataFrame:
     """Valid samples, one per distinct message id: ``message_id, node, indicator, value, ts``.
 
-    Parsing is narrow (no shuffle); the copies of a message landed twice are
-    dropped after the projection, so the de-duplicating shuffle moves only the
-    typed columns.
+    Parsing is narrow (no shuffle).  ``condition`` (for example a day window on
+    ``ts``) is applied before the copies of a message landed twice are
+    dropped, so the de-duplicating shuffle moves only the typed columns of the
+    rows that are kept.
     """
     keep = keep or ["message_id"]
-    parsed = parse_lines(metric_messages, keep)
-    return (
-        parsed.where(F.col("reason").isNull())
-        .select(*keep, "node", "indicator", "value", "ts")
-        .dropDuplicates(["message_id"])
-    )
+    parsed = parse_lines(metric_messages, keep).where(F.col("reason").isNull())
+    if condition is not None:
+        parsed = parsed.where(condition)
+    return parsed.select(*keep, "node", "indicator", "value", "ts").dropDuplicates(["message_id"])
 
 
 def quarantine_bad_lines(metric_messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

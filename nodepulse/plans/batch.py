@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodepulse.config import checked_broadcast
-from nodepulse.functions.lines import parse_metric_lines, quarantine_bad_lines
+from nodepulse.functions.lines import SAMPLE_COLUMNS, parse_lines, parse_metric_lines, quarantine_bad_lines
 from nodepulse.functions.specs import spec_records
 from nodepulse.functions.timekeys import as_timestamp, business_date, daily_cutoff, hour_label, hours
 from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, VIEW_KEYS, value_stats
@@ -69,8 +69,7 @@ def batch_view_daily(metric_messages: DataFrame, spec_messages: DataFrame, as_of
     the aggregate only see that day's samples.
     """
     start, cutoff = day_window(as_of)
-    samples = parse_metric_lines(metric_messages)
-    day = samples.where((F.col("ts") >= start) & (F.col("ts") < cutoff))
+    day = parse_metric_lines(metric_messages, condition=(F.col("ts") >= start) & (F.col("ts") < cutoff))
     return aggregate_view(enrich_filled(day, load_dimensions(spec_messages)))
 
 
@@ -103,8 +102,9 @@ def backfill_view(metric_messages: DataFrame, spec_messages: DataFrame, batch_ru
     checked broadcast of those dates, and aggregated by date.
     """
     dates = checked_broadcast(run_dates(batch_runs).select("business_date").distinct())
-    samples = parse_metric_lines(metric_messages).withColumn("business_date", business_date("ts"))
-    kept = samples.join(dates, "business_date", "left_semi").drop("business_date")
+    parsed = parse_lines(metric_messages).where(F.col("reason").isNull())
+    produced = parsed.withColumn("business_date", business_date("ts")).join(dates, "business_date", "left_semi")
+    kept = produced.select(*SAMPLE_COLUMNS).dropDuplicates(["message_id"])
     return aggregate_view(enrich_filled(kept, load_dimensions(spec_messages)))
 
 

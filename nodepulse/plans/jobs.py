@@ -269,8 +269,7 @@ def hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_daily_window(spark: SparkSession, tables_dir: str, as_of: str = batch.DEFAULT_AS_OF) -> DataFrame:
     start, cutoff = batch.day_window(as_of)
-    s = _samples(spark, tables_dir)
-    return s.where((F.col("ts") >= start) & (F.col("ts") < cutoff))
+    return lines.parse_metric_lines(_metric(spark, tables_dir), condition=(F.col("ts") >= start) & (F.col("ts") < cutoff))
 
 
 def batch_view_daily(spark: SparkSession, tables_dir: str, as_of: str = batch.DEFAULT_AS_OF) -> DataFrame:
