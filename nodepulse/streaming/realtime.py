@@ -105,6 +105,10 @@ class RealtimeViewWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist()
+        if parsed.isEmpty():
+            # A batch run only to advance the de-duplication watermark.
+            parsed.unpersist()
+            return
         dims = self.dimensions()
         enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots).select(*REALTIME_COLUMNS).persist()
         write_batch_folder(enriched, batch_id, self.sink_path, self.sink_format, self.sink_options)
@@ -233,7 +237,10 @@ class PartialAggregateWriter:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(self.partials(batch), batch_id, self.path)
+        parsed = batch.persist()
+        if not parsed.isEmpty():
+            write_batch_folder(self.partials(parsed), batch_id, self.path)
+        parsed.unpersist()
 
 
 def start_partial_aggregate(
@@ -397,6 +404,9 @@ class RefreshLoggingWriter(RealtimeViewWriter):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = batch.persist()
+        if parsed.isEmpty():
+            parsed.unpersist()
+            return
         dims = self.dimensions()
         enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots).select(*REALTIME_COLUMNS).persist()
         write_batch_folder(enriched, batch_id, self.sink_path)
