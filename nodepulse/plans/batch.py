@@ -210,3 +210,24 @@ def hourly_stats_all_days(metric_messages: DataFrame, spec_messages: DataFrame,
     filled = enrich_filled(parse_metric_lines(metric_messages), load_dimensions(spec_messages))
     stats = exact_two_decimal_stats() if two_decimal else value_stats()
     return filled.groupBy(*VIEW_KEYS).agg(*stats)
+
+
+# What ``run_dates`` computes, stated in DuckDB SQL over ``batch_runs`` (UTC session).
+RUN_DATES_SQL = """
+SELECT run_id, as_of,
+       date_trunc('day', as_of - INTERVAL 2 HOUR) + INTERVAL 2 HOUR AS cutoff,
+       date_trunc('day', as_of - INTERVAL 2 HOUR) - INTERVAL 22 HOUR AS window_start,
+       CAST(date_trunc('day', as_of - INTERVAL 2 HOUR) - INTERVAL 22 HOUR AS DATE) AS business_date
+FROM batch_runs
+"""
+
+# What ``batch_run_plan`` computes, in DuckDB SQL over ``batch_runs``.
+RUN_PLAN_SQL = """
+WITH d AS (
+  SELECT run_id, as_of, CAST(date_trunc('day', as_of - INTERVAL 2 HOUR) - INTERVAL 22 HOUR AS DATE) AS business_date
+  FROM batch_runs
+)
+SELECT run_id, as_of, business_date,
+       row_number() OVER (PARTITION BY business_date ORDER BY as_of DESC, run_id DESC) = 1 AS is_final
+FROM d
+"""

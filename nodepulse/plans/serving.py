@@ -160,3 +160,34 @@ def stream_batch_parity(view: DataFrame, realtime: DataFrame) -> DataFrame:
         rt_samples.alias("realtime_samples"),
         (F.col("batch_samples") == rt_samples).alias("matches"),
     )
+
+
+# What ``validate_requests`` computes, in DuckDB SQL over ``lookup_requests``.
+REQUEST_VALIDATION_SQL = """
+WITH p AS (
+  SELECT request_id, target_view, node, at_text,
+         CASE WHEN regexp_full_match(at_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(at_text, '%Y-%m-%dT%H:%M') END AS minute
+  FROM lookup_requests
+), r AS (
+  SELECT request_id, target_view,
+         CASE WHEN node IS NULL OR node = '' THEN 'missing_node'
+              WHEN at_text IS NULL OR at_text = '' THEN 'missing_time'
+              WHEN minute IS NULL THEN 'bad_time'
+              WHEN target_view = 'batch' AND minute(minute) <> 0 THEN 'not_on_the_hour'
+         END AS reason
+  FROM p
+)
+SELECT request_id, target_view, reason IS NULL OR reason = 'not_on_the_hour' AS valid, reason FROM r
+"""
+
+# What the minute bounds of each request are, in DuckDB SQL over ``lookup_requests``.
+MINUTE_BOUNDS_SQL = """
+WITH p AS (
+  SELECT request_id,
+         CASE WHEN regexp_full_match(at_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(at_text, '%Y-%m-%dT%H:%M') END AS minute
+  FROM lookup_requests
+)
+SELECT request_id, epoch_ms(minute) AS from_ms, epoch_ms(minute) + 60000 AS to_ms FROM p
+"""
