@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nodepulse.functions.timekeys import business_date
 
@@ -98,6 +99,22 @@ def parse_lines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
 SAMPLE_COLUMNS = ["message_id", "node", "indicator", "value", "ts"]
 
 
+def drop_landed_copies(df: DataFrame) -> DataFrame:
+    """Drop rows landed twice, which are equal in every column.
+
+    Grouping on every non-floating-point column and keeping the first
+    floating-point value plans a hash aggregate (fixed-width buffers, partial
+    on the map side) instead of the sort aggregate ``dropDuplicates`` needs
+    for string columns, and keeps the stored bits of each value (``-0.0``
+    stays ``-0.0``, which a grouping key would normalise).
+    """
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    keys = [c for c in df.columns if c not in floats]
+    if not floats:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats]).select(*df.columns)
+
+
 def parse_metric_lines(
     metric_messages: DataFrame, keep: list[str] | None = None, condition: Column | None = None
 ) -> DataFrame:
@@ -112,18 +129,14 @@ def parse_metric_lines(
     parsed = parse_lines(metric_messages, keep).where(F.col("reason").isNull())
     if condition is not None:
         parsed = parsed.where(condition)
-    return parsed.select(*keep, "node", "indicator", "value", "ts").dropDuplicates(["message_id"])
+    return drop_landed_copies(parsed.select(*keep, "node", "indicator", "value", "ts"))
 
 
 def quarantine_bad_lines(metric_messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages whose line cannot be parsed: ``message_id, value_text, reason``."""
     keep = keep or ["message_id"]
     parsed = parse_lines(metric_messages, keep)
-    return (
-        parsed.where(F.col("reason").isNotNull())
-        .select(*keep, F.col("line").alias("value_text"), "reason")
-        .dropDuplicates(["message_id"])
-    )
+    return drop_landed_copies(parsed.where(F.col("reason").isNotNull()).select(*keep, F.col("line").alias("value_text"), "reason"))
 
 
 def with_business_date(samples: DataFrame) -> DataFrame:

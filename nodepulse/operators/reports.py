@@ -143,13 +143,9 @@ def message_duplicate_report(metric_messages: DataFrame) -> DataFrame:
     count of a date is its messages with a value minus the first messages on
     that date; both are plain aggregates, with no window over a value.
     """
-    per_message = metric_messages.groupBy("message_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.first("broker_ts").alias("broker_ts"),
-        F.first("kafka_partition").alias("kafka_partition"),
-        F.first("kafka_offset").alias("kafka_offset"),
-        F.first("value").alias("value"),
-    ).persist()
+    per_message = metric_messages.groupBy(
+        "message_id", "broker_ts", "kafka_partition", "kafka_offset", "value"
+    ).agg(F.count(F.lit(1)).alias("rows"))
     per_date = per_message.groupBy(F.to_date("broker_ts").alias("broker_date")).agg(
         F.sum("rows").cast("long").alias("table_rows"),
         F.count(F.lit(1)).alias("messages"),

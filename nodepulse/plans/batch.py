@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodepulse.config import checked_broadcast
-from nodepulse.functions.lines import SAMPLE_COLUMNS, parse_lines, parse_metric_lines, quarantine_bad_lines
+from nodepulse.functions.lines import (
+    SAMPLE_COLUMNS,
+    drop_landed_copies,
+    parse_lines,
+    parse_metric_lines,
+    quarantine_bad_lines,
+)
 from nodepulse.functions.specs import spec_records
 from nodepulse.functions.timekeys import as_timestamp, business_date, daily_cutoff, hour_label, hours
 from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, VIEW_KEYS, value_stats
@@ -104,7 +110,7 @@ def backfill_view(metric_messages: DataFrame, spec_messages: DataFrame, batch_ru
     dates = checked_broadcast(run_dates(batch_runs).select("business_date").distinct())
     parsed = parse_lines(metric_messages).where(F.col("reason").isNull())
     produced = parsed.withColumn("business_date", business_date("ts")).join(dates, "business_date", "left_semi")
-    kept = produced.select(*SAMPLE_COLUMNS).dropDuplicates(["message_id"])
+    kept = drop_landed_copies(produced.select(*SAMPLE_COLUMNS))
     return aggregate_view(enrich_filled(kept, load_dimensions(spec_messages)))
 
 

@@ -68,10 +68,10 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", options:
 def scan_metric_log(metric_messages: DataFrame) -> DataFrame:
     """The metric topic as broker messages, one row per message id.
 
-    A row landed twice is the same message; ``dropDuplicates`` keeps one copy
-    (map-side partial aggregation first, then one shuffle on the id).
+    A row landed twice equals its copy in every column, so a hash-based
+    ``distinct`` keeps one (map-side partial aggregation, then one shuffle).
     """
-    return metric_messages.select(*MESSAGE_COLUMNS).dropDuplicates(["message_id"])
+    return metric_messages.select(*MESSAGE_COLUMNS).distinct()
 
 
 def scan_spec_log(spec_messages: DataFrame) -> DataFrame:

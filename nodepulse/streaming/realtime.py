@@ -73,8 +73,9 @@ def write_batch_folder(batch: DataFrame, batch_id: int, path: str, fmt: str = "p
 
 
 def read_batch_folders(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A sink written by :func:`write_batch_folder`, with ``batch_id`` from the layout."""
-    return spark.read.format(fmt).option("basePath", path).load(path)
+    """A sink written by :func:`write_batch_folder`, with ``batch_id`` (a long) from the layout."""
+    df = spark.read.format(fmt).option("basePath", path).load(path)
+    return df.withColumn("batch_id", F.col("batch_id").cast("long")) if "batch_id" in df.columns else df
 
 
 class RealtimeViewWriter:
@@ -182,7 +183,7 @@ def replay_batch(spark: SparkSession, checkpoint: str, batch_id: int, writer: Ca
     files = batch_files(spark, checkpoint, batch_id)
     if not files:
         return
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*files).dropDuplicates(["message_id"])
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*files).distinct()
     parsed = parse_lines(messages.withColumn("raw_value", F.col("value")), keep=["message_id", "broker_ts"])
     writer(parsed, batch_id)
 
