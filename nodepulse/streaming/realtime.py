@@ -26,8 +26,11 @@ from nodepulse.operators.aggregates import VIEW_KEYS
 from nodepulse.operators.enrich import REALTIME_COLUMNS, join_node_group, join_shift, project_enriched
 from nodepulse.plans.batch import Dimensions, load_dimensions
 
-# How long a message id is remembered for de-duplication, in broker time.
-DEFAULT_DEDUP_DELAY = "6 hours"
+# How long a message id is remembered for de-duplication, in broker time.  A
+# copy arriving later than this behind the newest broker time seen is dropped
+# by the watermark, so the bound must exceed the spread of broker times within
+# one micro-batch (partitions read together stay close in broker time).
+DEFAULT_DEDUP_DELAY = "1 hour"
 
 FILE_FORMATS = {"parquet", "orc", "json", "csv"}
 
@@ -159,22 +162,43 @@ def start_realtime_view(
 
 
 def _source_log(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Entries of a file source's log: which file each micro-batch read (compacted files included)."""
+    """Entries of a file source's log: which file each source batch read (compacted files included)."""
     entries = spark.read.text(f"{checkpoint}/sources/0").where(F.col("value").startswith("{"))
     return entries.select(
         F.get_json_object("value", "$.path").alias("path"),
-        F.get_json_object("value", "$.batchId").cast("long").alias("batch_id"),
+        F.get_json_object("value", "$.batchId").cast("long").alias("source_batch"),
     )
 
 
+def _source_offsets(spark: SparkSession, checkpoint: str) -> dict[int, int]:
+    """Query micro-batch id -> the file source's log offset it read up to (from ``offsets/``)."""
+    logs_ = spark.read.text(f"{checkpoint}/offsets").select(
+        F.regexp_extract(F.input_file_name(), r"/([0-9]+)$", 1).alias("batch"),
+        F.get_json_object("value", "$.logOffset").cast("long").alias("offset"),
+    )
+    rows = logs_.where(F.col("offset").isNotNull() & (F.col("batch") != "")).collect()
+    return {int(r.batch): r.offset for r in rows}
+
+
 def last_batch_id(spark: SparkSession, checkpoint: str) -> int | None:
-    """The latest micro-batch of a file-source query that read any input."""
-    return _source_log(spark, checkpoint).agg(F.max("batch_id")).first()[0]
+    """The latest micro-batch of a file-source query that read new files.
+
+    Micro-batch ids and the file source's own log ids drift apart once a batch
+    runs without data (for example to advance a watermark), so the two are
+    matched through the query's offset log.
+    """
+    offsets = _source_offsets(spark, checkpoint)
+    with_data = [b for b, off in offsets.items() if off > offsets.get(b - 1, -1)]
+    return max(with_data) if with_data else None
 
 
 def batch_files(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
-    """Files a file-source micro-batch read."""
-    log = _source_log(spark, checkpoint).where(F.col("batch_id") == batch_id)
+    """Files read by query micro-batch ``batch_id``."""
+    offsets = _source_offsets(spark, checkpoint)
+    end, start = offsets.get(batch_id), offsets.get(batch_id - 1, -1)
+    if end is None:
+        return []
+    log = _source_log(spark, checkpoint).where((F.col("source_batch") > start) & (F.col("source_batch") <= end))
     return [r.path for r in log.select("path").distinct().collect()]
 
 
