@@ -13,6 +13,24 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+# Settings for a large cluster session (pass to ``SparkSession.builder.config``).
+# Adaptive execution coalesces small shuffle partitions and splits skewed
+# ones (a hot node in a shuffle join); the RocksDB state store keeps the
+# stream's de-duplication state off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, the zone of every time key the views use."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

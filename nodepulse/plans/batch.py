@@ -193,6 +193,21 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path).select(*SAMPLE_TABLE_COLUMNS)
 
 
+def batch_view_from_samples(samples: DataFrame, spec_messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The daily view from the ingested sample table instead of the raw log.
+
+    The day's ``business_date`` is a partition filter, so only that day's
+    files are read, and the table is already de-duplicated, so the only
+    shuffle left is the aggregate's.  Gives the same rows as
+    :func:`batch_view_daily` over the log the table was ingested from.
+    """
+    start, cutoff = day_window(as_of)
+    day = samples.where(
+        (F.col("business_date") == F.to_date(start)) & (F.col("ts") >= start) & (F.col("ts") < cutoff)
+    ).select(*SAMPLE_COLUMNS)
+    return aggregate_view(enrich_filled(day, load_dimensions(spec_messages)))
+
+
 def create_sql_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare a SQL table over stored batch-view files and register every date partition.
 

@@ -9,6 +9,8 @@ return what they stored, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,7 +165,7 @@ def time_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sql_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three time formatters registered as SQL functions and applied in a SQL query."""
     names = timekeys.register_sql_functions(spark)
-    view = f"samples_{fresh_dir(spark, 'v').rsplit('-', 1)[1]}"
+    view = f"samples_{uuid.uuid4().hex}"
     _samples(spark, tables_dir).createOrReplaceTempView(view)
     label, hour, clock = names
     return spark.sql(
@@ -308,7 +310,7 @@ def write_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sql_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backfilled view declared as a SQL table over its files and queried in SQL."""
     path = _backfilled(spark, tables_dir)
-    name = f"batch_view_{fresh_dir(spark, 't').rsplit('-', 1)[1]}"
+    name = f"batch_view_{uuid.uuid4().hex}"
     batch.create_sql_table(spark, name, path)
     return spark.sql(f"SELECT {', '.join(aggregates.BATCH_VIEW_COLUMNS)} FROM {name}")
 
