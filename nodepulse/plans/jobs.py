@@ -344,8 +344,13 @@ def _run_realtime(spark: SparkSession, tables_dir: str, console_rows: int = 0) -
     return sink
 
 
+def _realtime_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored sink as written: the view's rows plus ``batch_id`` and ``event_date`` from its layout."""
+    return realtime.read_batch_folders(spark, _run_realtime(spark, tables_dir))
+
+
 def _realtime_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return realtime.read_batch_folders(spark, _run_realtime(spark, tables_dir)).select(*enrich.REALTIME_COLUMNS)
+    return _realtime_sink(spark, tables_dir).select(*enrich.REALTIME_COLUMNS)
 
 
 def realtime_view_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,11 +475,11 @@ def lookup_preview(spark: SparkSession, tables_dir: str, node: str = serving.DEF
 
 
 def lookup_node_minute(spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_MINUTE) -> DataFrame:
-    return serving.lookup_node_minute(_realtime_view(spark, tables_dir), node, at)
+    return serving.lookup_node_minute(_realtime_sink(spark, tables_dir), node, at)
 
 
 def lookup_row_count(spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_MINUTE) -> DataFrame:
-    return serving.lookup_row_count(_realtime_view(spark, tables_dir), node, at)
+    return serving.lookup_row_count(_realtime_sink(spark, tables_dir), node, at)
 
 
 def lookup_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

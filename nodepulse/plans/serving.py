@@ -43,11 +43,15 @@ def lookup_node_hour(view: DataFrame, node: str = DEFAULT_NODE, at: str = DEFAUL
 def lookup_node_minute(realtime: DataFrame, node: str = DEFAULT_NODE, at: str = DEFAULT_MINUTE) -> DataFrame:
     """Real-time rows of one node with ``ts`` in ``[at, at + 60 s)``, ``at`` read as a UTC minute."""
     start = minute_start(F.lit(at))
-    return realtime.where(
+    cond = (
         (F.col("node") == F.lit(node))
         & (F.col("ts") >= start)
         & (F.col("ts") < start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1)))
     )
+    if "event_date" in realtime.columns:
+        # The stored sink is partitioned by event date: read only that date.
+        cond = cond & (F.col("event_date") == F.to_date(start))
+    return realtime.where(cond).select(*[c for c in realtime.columns if c not in ("event_date", "batch_id")])
 
 
 def lookup_row_count(realtime: DataFrame, node: str = DEFAULT_NODE, at: str = DEFAULT_MINUTE) -> DataFrame:

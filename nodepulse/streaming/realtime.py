@@ -59,22 +59,38 @@ def valid_samples(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS, "broker_ts")
 
 
-def write_batch_folder(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
+def write_batch_folder(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    partition_by: list[str] | None = None,
+) -> None:
     """Write one micro-batch.
 
     File formats go to ``<path>/batch_id=<n>`` with overwrite, so a replayed
-    batch replaces its output.  Other formats (for example a Cassandra table
-    keyed on the sample) are appended with ``options`` and rely on the table's
-    key for idempotence.
+    batch replaces its output; ``partition_by`` adds sub-folders inside it
+    (the real-time view uses the event date, so lookups prune to one date).
+    Other formats (for example a Cassandra table keyed on the sample) are
+    appended with ``options`` and rely on the table's key for idempotence.
     """
     if fmt in FILE_FORMATS:
-        batch.write.mode("overwrite").format(fmt).options(**(options or {})).save(f"{path}/batch_id={batch_id}")
+        writer = batch.write.mode("overwrite").format(fmt).options(**(options or {}))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(f"{path}/batch_id={batch_id}")
     else:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").format(fmt).options(
             **(options or {})
         ).save()
 
 
+def with_event_date(enriched: DataFrame) -> DataFrame:
+    """The real-time rows with ``event_date`` (UTC date of ``ts``), their sub-partition in the sink."""
+    return enriched.withColumn("event_date", F.to_date("ts"))
+
+
 def read_batch_folders(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A sink written by :func:`write_batch_folder`, with ``batch_id`` (a long) from the layout."""
     df = spark.read.format(fmt).option("basePath", path).load(path)
@@ -115,7 +131,9 @@ class RealtimeViewWriter:
             return
         dims = self.dimensions()
         enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots).select(*REALTIME_COLUMNS).persist()
-        write_batch_folder(enriched, batch_id, self.sink_path, self.sink_format, self.sink_options)
+        write_batch_folder(
+            with_event_date(enriched), batch_id, self.sink_path, self.sink_format, self.sink_options, ["event_date"]
+        )
         if self.console_rows:
             print(f"-- micro-batch {batch_id}")
             enriched.show(self.console_rows, truncate=False)
@@ -434,7 +452,7 @@ class RefreshLoggingWriter(RealtimeViewWriter):
             return
         dims = self.dimensions()
         enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots).select(*REALTIME_COLUMNS).persist()
-        write_batch_folder(enriched, batch_id, self.sink_path)
+        write_batch_folder(with_event_date(enriched), batch_id, self.sink_path, partition_by=["event_date"])
         sizes = spark.createDataFrame(
             [(dims.nodes.count(), dims.slots.count(), enriched.count())],
             "node_records long, shift_slots long, rows long",

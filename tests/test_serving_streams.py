@@ -159,3 +159,15 @@ def test_replayed_sink_has_no_duplicates(spark, T):
     rows = jobs.write_realtime_view(spark, T["dir"]).collect()
     keys = [(r.message_id, r.shift, r.node_group) for r in rows]
     assert len(keys) == len(set(keys)) == len(T["rt"])
+
+
+def test_minute_lookup_prunes_to_one_date(spark, T):
+    from nodepulse.plans import serving
+    from nodepulse.streaming import realtime
+
+    sink = realtime.read_batch_folders(spark, jobs._run_realtime(spark, T["dir"]))
+    assert "event_date" in sink.columns and "batch_id" in sink.columns
+    looked = serving.lookup_node_minute(sink)
+    plan = looked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert looked.columns == ["message_id", "ts", "shift", "node_group", "node", "indicator", "value"]
