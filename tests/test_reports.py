@@ -27,9 +27,9 @@ def bdate(e):
     return bf.ts_of(e - 7200).date()
 
 
-@pytest.fixture(scope="module")
-def T(data_root):
-    d = os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def T(request, data_root):
+    d = os.path.join(data_root, request.param)
     metric = bf.rows(os.path.join(d, "metric_messages.parquet"))
     spec = bf.rows(os.path.join(d, "spec_messages.parquet"))
     runs = bf.rows(os.path.join(d, "batch_runs.parquet"))
