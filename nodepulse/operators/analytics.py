@@ -79,8 +79,12 @@ def shift_summary_daily(filled: DataFrame) -> DataFrame:
     )
 
 
-def hourly_quantiles_approx(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th percentile per series and hour (rank error about n / accuracy)."""
+def hourly_quantiles_approx(samples: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median and 95th percentile per series and hour.
+
+    The sketches merge across tasks (partial aggregation), so a hot series is
+    never gathered in one place; their rank error is about ``n / accuracy``.
+    """
     q = F.percentile_approx("value", F.array(F.lit(0.5), F.lit(0.95)), accuracy)
     return (
         samples.where(F.col("indicator").isNotNull() & F.col("value").isNotNull())
