@@ -489,7 +489,7 @@ def lookup_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
 def serve_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every queued lookup against the stored batch view and the real-time sink."""
     view = batch.read_batch_view(spark, _backfilled(spark, tables_dir))
-    return serving.serve_requests(_read(spark, tables_dir, "lookup_requests"), view, _realtime_view(spark, tables_dir))
+    return serving.serve_requests(_read(spark, tables_dir, "lookup_requests"), view, _realtime_sink(spark, tables_dir))
 
 
 def merged_serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,29 +97,39 @@ def serve_requests(requests: DataFrame, view: DataFrame, realtime: DataFrame) ->
     Instead of one query per request, the distinct requested keys - node and
     hour label for the batch view, node and minute for the real-time view -
     are broadcast after a size check and joined to each view, so only rows
-    that some request asks for are counted and shuffled.  Request text is
-    compared as data, so it can never break a query.
+    that some request asks for are counted and shuffled.  The keys carry the
+    date partition of each view (``business_date``, ``event_date`` when the
+    sink has it), so dynamic partition pruning reads only requested dates.
+    Request text is compared as data, so it can never break a query.
     """
     checked = request_checks(requests)
     wanted = checked.where("valid").select("target_view", "node", "at_text").distinct()
     batch_keys = checked_broadcast(
-        wanted.where(F.col("target_view") == "batch").select("node", F.col("at_text").alias("hour_label"))
-    )
-    minute_keys = checked_broadcast(
-        wanted.where(F.col("target_view") == "realtime").select(
-            "node", "at_text", minute_start(F.col("at_text")).alias("minute")
+        wanted.where(F.col("target_view") == "batch").select(
+            business_date(minute_start(F.col("at_text"))).alias("business_date"),
+            "node",
+            F.col("at_text").alias("hour_label"),
         )
     )
+    minute_keys = wanted.where(F.col("target_view") == "realtime").select(
+        "node", "at_text", minute_start(F.col("at_text")).alias("minute")
+    )
+    rt_join = ["node", "minute"]
+    rt_rows = realtime.select("node", F.date_trunc("minute", "ts").alias("minute"), *(
+        ["event_date"] if "event_date" in realtime.columns else []
+    ))
+    if "event_date" in realtime.columns:
+        minute_keys = minute_keys.withColumn("event_date", F.to_date("minute"))
+        rt_join = ["event_date", *rt_join]
     batch_counts = (
-        view.select("node", "hour_label")
-        .join(batch_keys, ["node", "hour_label"])
+        view.select("business_date", "node", "hour_label")
+        .join(batch_keys, ["business_date", "node", "hour_label"])
         .groupBy("node", F.col("hour_label").alias("at_text"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("target_view", F.lit("batch"))
     )
     minute_counts = (
-        realtime.select("node", F.date_trunc("minute", "ts").alias("minute"))
-        .join(minute_keys, ["node", "minute"])
+        rt_rows.join(checked_broadcast(minute_keys), rt_join)
         .groupBy("node", "at_text")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("target_view", F.lit("realtime"))

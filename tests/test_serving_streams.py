@@ -171,3 +171,15 @@ def test_minute_lookup_prunes_to_one_date(spark, T):
     plan = looked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert looked.columns == ["message_id", "ts", "shift", "node_group", "node", "indicator", "value"]
+
+
+def test_request_serving_prunes_view_dates(spark, T):
+    from nodepulse.plans import batch, serving
+    from nodepulse.sources import logs
+    from nodepulse.streaming import realtime
+
+    view = batch.read_batch_view(spark, jobs._backfilled(spark, T["dir"]))
+    sink = realtime.read_batch_folders(spark, jobs._run_realtime(spark, T["dir"]))
+    served = serving.serve_requests(logs.read_table(spark, T["dir"], "lookup_requests"), view, sink)
+    plan = served._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("dynamicpruning") >= 2
