@@ -203,3 +203,36 @@ def window_bounds(day: F.Column) -> tuple[F.Column, F.Column]:
     """``[date 02:00, next date 02:00)`` of a business date."""
     start = F.to_timestamp(day) + hours(2)
     return start, start + hours(24)
+
+
+def arrival_delay_profile(samples: DataFrame, future_skew_seconds: int = 86_400, accuracy: int = 1_000) -> DataFrame:
+    """How late samples reach the broker, per business date of their event time.
+
+    ``delay_seconds`` is broker time minus event time.  The profile gives its
+    approximate median, 95th and 99th percentile and the exact maximum, the
+    samples arriving more than one hour late, and the samples dated more than
+    ``future_skew_seconds`` after their broker time (clocks running ahead),
+    which are left out of the percentiles.  It is the evidence for choosing
+    the stream's lateness and de-duplication bounds.
+    """
+    delay = (F.unix_micros("broker_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    dated = samples.select(business_date("ts").alias("business_date"), delay.alias("delay_seconds"))
+    ahead = F.col("delay_seconds") < -future_skew_seconds
+    normal = F.when(~ahead, F.col("delay_seconds"))
+    q = F.percentile_approx(normal, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), accuracy)
+    return dated.groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("samples"),
+        q.alias("_q"),
+        F.max(normal).alias("max_delay_seconds"),
+        F.count(F.when(F.col("delay_seconds") > 3600, 1)).alias("over_one_hour"),
+        F.count(F.when(ahead, 1)).alias("clock_ahead"),
+    ).select(
+        "business_date",
+        "samples",
+        F.col("_q")[0].alias("p50_delay_seconds"),
+        F.col("_q")[1].alias("p95_delay_seconds"),
+        F.col("_q")[2].alias("p99_delay_seconds"),
+        "max_delay_seconds",
+        "over_one_hour",
+        "clock_ahead",
+    )

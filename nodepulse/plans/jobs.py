@@ -592,3 +592,8 @@ def learned_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def node_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.node_profile_clusters(_samples(spark, tables_dir))
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date, how late samples reach the broker (percentiles, maximum, late and clock-ahead counts)."""
+    return reports.arrival_delay_profile(_samples(spark, tables_dir, ["message_id", "broker_ts"]))

@@ -414,3 +414,24 @@ def test_late_arrivals(spark, T):
             want[d][1] += s["broker_ts"] > dates[d]
     got = {r.business_date: [r.samples, r.late_samples] for r in jobs.late_arrival_report(spark, T["dir"]).collect()}
     assert got == want
+
+
+def test_arrival_delay_profile(spark, T):
+    per_date = collections.defaultdict(list)
+    for s in T["samples"].values():
+        b = s["broker_ts"] if s["broker_ts"].tzinfo else s["broker_ts"].replace(tzinfo=UTC)
+        per_date[bdate(s["epoch"])].append(b.timestamp() - s["epoch"])
+    got = {r.business_date: r for r in jobs.arrival_delay_profile(spark, T["dir"]).collect()}
+    assert set(got) == set(per_date)
+    for d, delays in per_date.items():
+        g = got[d]
+        normal = sorted(x for x in delays if x >= -86400)
+        assert g.samples == len(delays)
+        assert g.clock_ahead == len(delays) - len(normal)
+        assert g.over_one_hour == sum(1 for x in delays if x > 3600)
+        if normal:
+            assert math.isclose(g.max_delay_seconds, normal[-1], abs_tol=1e-3)
+            n = len(normal)
+            for q, val in ((0.5, g.p50_delay_seconds), (0.95, g.p95_delay_seconds), (0.99, g.p99_delay_seconds)):
+                ranks = [i + 1 for i, x in enumerate(normal) if abs(x - val) < 1e-3]
+                assert any(abs(r - math.ceil(q * n)) <= 0.01 * n + 1 for r in ranks)
