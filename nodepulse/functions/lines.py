@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nodepulse.functions.timekeys import business_date
 
 # Separators between tokens: space, tab, CR, LF, vertical tab and form feed.
 TOKEN_PATTERN = r"[^ \t\r\n\x0B\f]+"
@@ -137,7 +136,3 @@ def quarantine_bad_lines(metric_messages: DataFrame, keep: list[str] | None = No
     keep = keep or ["message_id"]
     parsed = parse_lines(metric_messages, keep)
     return drop_landed_copies(parsed.where(F.col("reason").isNotNull()).select(*keep, F.col("line").alias("value_text"), "reason"))
-
-
-def with_business_date(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("business_date", business_date("ts"))

@@ -65,11 +65,6 @@ def fill_unassigned(enriched: DataFrame, label: str = UNASSIGNED) -> DataFrame:
     return enriched.fillna(label, subset=["shift", "node_group"])
 
 
-def realtime_rows(enriched: DataFrame) -> DataFrame:
-    """The real-time view's columns: enriched samples, unaggregated, NULLs kept."""
-    return enriched.select(*REALTIME_COLUMNS)
-
-
 def point_in_time_groups(samples: DataFrame, history: DataFrame) -> DataFrame:
     """Each sample's node group as known when its message reached the broker.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodepulse.config import checked_broadcast
-from nodepulse.functions.timekeys import as_timestamp, business_date, hours, week_hour
+from nodepulse.functions.timekeys import as_timestamp, business_date, week_hour
 
 
 def unassigned_samples_daily(samples: DataFrame, nodes: DataFrame, slots: DataFrame) -> DataFrame:
@@ -199,12 +199,6 @@ def late_arrival_report(samples: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def window_bounds(day: F.Column) -> tuple[F.Column, F.Column]:
-    """``[date 02:00, next date 02:00)`` of a business date."""
-    start = F.to_timestamp(day) + hours(2)
-    return start, start + hours(24)
-
-
 def arrival_delay_profile(samples: DataFrame, future_skew_seconds: int = 86_400, accuracy: int = 1_000) -> DataFrame:
     """How late samples reach the broker, per business date of their event time.
 

@@ -192,3 +192,12 @@ def test_session_zone_does_not_change_jobs(spark, data_root):
         assert all(r.hour_label.endswith(":00") for r in rows)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_bounded_log_read(spark, sf001):
+    from nodepulse.sources import logs
+
+    path = logs.table_path(sf001, "metric_messages")
+    read = logs.read_messages(spark, path)
+    assert read.columns == logs.MESSAGE_COLUMNS
+    assert read.count() == spark.read.parquet(path).count()
