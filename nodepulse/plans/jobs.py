@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodepulse.config import fresh_dir, use_utc
+from nodepulse.config import fresh_dir, shuffle_partitions, use_utc
 from nodepulse.functions import lines, specs, timekeys
 from nodepulse.operators import aggregates, analytics, dimensions, enrich, reports
 from nodepulse.plans import batch, serving
@@ -25,6 +25,11 @@ SPAN_START = "2025-02-03 00:00:00"
 SPAN_END = "2025-03-03 00:00:00"
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return logs.read_table(spark, tables_dir, name)
@@ -78,7 +83,9 @@ def stream_metric_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     sink, ckpt = fresh_dir(spark, "metric-log"), fresh_dir(spark, "metric-log-ckpt")
     stream = realtime.dedup_messages(logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages")))
-    q = stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(sink)
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True)
+    with shuffle_partitions(spark, _state_partitions(spark)):
+        q = writer.start(sink)
     realtime.run_to_end(q)
     return spark.read.schema(logs.MESSAGE_SCHEMA).parquet(sink)
 
@@ -339,6 +346,7 @@ def _run_realtime(spark: SparkSession, tables_dir: str, console_rows: int = 0) -
         available_now=True,
         quarantine_path=bad,
         console_rows=console_rows,
+        state_partitions=_state_partitions(spark),
     )
     realtime.run_to_end(q)
     return sink
@@ -388,7 +396,9 @@ def write_realtime_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         return logs.read_table(spark, tables_dir, "spec_messages")
 
     for _ in range(2):
-        q = realtime.start_realtime_view(logs.stream_messages(spark, path), spec_source, sink, ckpt, available_now=True)
+        q = realtime.start_realtime_view(
+            logs.stream_messages(spark, path), spec_source, sink, ckpt, True, state_partitions=_state_partitions(spark)
+        )
         realtime.run_to_end(q)
     last = realtime.last_batch_id(spark, ckpt)
     if last is not None:
@@ -410,7 +420,9 @@ def _static_join(spark, tables_dir, with_group, with_shift) -> DataFrame:
     use_utc(spark)
     sink, ckpt = fresh_dir(spark, "joined"), fresh_dir(spark, "joined-ckpt")
     messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
-    q = realtime.start_static_join(messages, _dims(spark, tables_dir), sink, ckpt, with_group, with_shift)
+    q = realtime.start_static_join(
+        messages, _dims(spark, tables_dir), sink, ckpt, with_group, with_shift, state_partitions=_state_partitions(spark)
+    )
     realtime.run_to_end(q)
     return spark.read.parquet(sink)
 
@@ -419,7 +431,11 @@ def _stream_partials(spark, tables_dir, partials, keep=None) -> DataFrame:
     use_utc(spark)
     path, ckpt = fresh_dir(spark, "partials"), fresh_dir(spark, "partials-ckpt")
     messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
-    realtime.run_to_end(realtime.start_partial_aggregate(messages, partials, path, ckpt, keep=keep))
+    realtime.run_to_end(
+        realtime.start_partial_aggregate(
+            messages, partials, path, ckpt, keep=keep, state_partitions=_state_partitions(spark)
+        )
+    )
     return realtime.read_batch_folders(spark, path)
 
 
@@ -445,7 +461,11 @@ def realtime_hourly_stats_watermarked(spark: SparkSession, tables_dir: str) -> D
     use_utc(spark)
     sink, ckpt = fresh_dir(spark, "hourly-wm"), fresh_dir(spark, "hourly-wm-ckpt")
     messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
-    realtime.run_to_end(realtime.start_watermarked_hourly(messages, _dims(spark, tables_dir), sink, ckpt))
+    realtime.run_to_end(
+        realtime.start_watermarked_hourly(
+            messages, _dims(spark, tables_dir), sink, ckpt, state_partitions=_state_partitions(spark)
+        )
+    )
     return spark.read.parquet(sink)
 
 
@@ -457,7 +477,9 @@ def stream_spec_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
     writer = realtime.RefreshLoggingWriter(lambda: logs.read_table(spark, tables_dir, "spec_messages"), sink, log_path)
     stream = realtime.parsed_stream(messages).writeStream.option("checkpointLocation", ckpt)
-    realtime.run_to_end(stream.foreachBatch(writer).trigger(availableNow=True).start())
+    with shuffle_partitions(spark, _state_partitions(spark)):
+        q = stream.foreachBatch(writer).trigger(availableNow=True).start()
+    realtime.run_to_end(q)
     return spark.read.parquet(log_path)
 
 

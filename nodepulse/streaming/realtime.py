@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nodepulse.config import checked_broadcast
+from nodepulse.config import checked_broadcast, shuffle_partitions
 from nodepulse.sources.logs import MESSAGE_SCHEMA
 from nodepulse.functions.lines import SAMPLE_COLUMNS, parse_lines
 from nodepulse.functions.timekeys import hour_label
@@ -158,6 +158,7 @@ def start_realtime_view(
     quarantine_path: str | None = None,
     console_rows: int = 0,
     dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming job in append mode.
 
@@ -166,6 +167,8 @@ def start_realtime_view(
     stops; otherwise the query runs on ``processing_time`` (or the default
     trigger) until stopped.  ``console_rows`` > 0 also prints every micro-batch
     from the same persisted rows, without truncating cells.
+    ``state_partitions`` sizes the de-duplication state on the first start
+    (default: the session's shuffle partitions).
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -176,7 +179,8 @@ def start_realtime_view(
         stream = stream.trigger(availableNow=True)
     elif processing_time:
         stream = stream.trigger(processingTime=processing_time)
-    return stream.start()
+    with shuffle_partitions(messages.sparkSession, state_partitions):
+        return stream.start()
 
 
 def _source_log(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -246,6 +250,7 @@ def start_static_join(
     with_shift: bool = True,
     available_now: bool = True,
     dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream-static left joins against dimensions fixed at start, into an append-only file sink.
 
@@ -260,7 +265,8 @@ def start_static_join(
     q = samples.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     if available_now:
         q = q.trigger(availableNow=True)
-    return q.start(sink_path)
+    with shuffle_partitions(messages.sparkSession, state_partitions):
+        return q.start(sink_path)
 
 
 # --- aggregates kept current by the stream ---------------------------------
@@ -294,6 +300,7 @@ def start_partial_aggregate(
     available_now: bool = True,
     dedup_delay: str = DEFAULT_DEDUP_DELAY,
     keep: list[str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``partials`` on every parsed micro-batch and store them (see :class:`PartialAggregateWriter`)."""
     if not checkpoint:
@@ -302,7 +309,8 @@ def start_partial_aggregate(
     stream = stream.option("checkpointLocation", checkpoint).foreachBatch(PartialAggregateWriter(partials, path))
     if available_now:
         stream = stream.trigger(availableNow=True)
-    return stream.start()
+    with shuffle_partitions(messages.sparkSession, state_partitions):
+        return stream.start()
 
 
 def hourly_partials(spec_source: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
@@ -353,6 +361,7 @@ def start_watermarked_hourly(
     lateness: str = "2 hours",
     max_clock_skew: str = "1 day",
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly statistics with an event-time lateness bound, each hour emitted once it closes.
 
@@ -392,7 +401,8 @@ def start_watermarked_hourly(
     q = hourly.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     if available_now:
         q = q.trigger(availableNow=True)
-    return q.start(sink_path)
+    with shuffle_partitions(messages.sparkSession, state_partitions):
+        return q.start(sink_path)
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
