@@ -229,7 +229,10 @@ def replay_batch(spark: SparkSession, checkpoint: str, batch_id: int, writer: Ca
     files = batch_files(spark, checkpoint, batch_id)
     if not files:
         return
+    # As many tasks as the stream's own batches (one per core), so the
+    # replayed output is laid out like the original.
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*files).distinct()
+    messages = messages.coalesce(spark.sparkContext.defaultParallelism)
     parsed = parse_lines(messages.withColumn("raw_value", F.col("value")), keep=["message_id", "broker_ts"])
     writer(parsed, batch_id)
 
