@@ -183,3 +183,10 @@ def test_request_serving_prunes_view_dates(spark, T):
     served = serving.serve_requests(logs.read_table(spark, T["dir"], "lookup_requests"), view, sink)
     plan = served._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("dynamicpruning") >= 2
+
+
+def test_hour_lookup_reads_one_partition(spark, T):
+    looked = jobs.lookup_node_hour(spark, T["dir"])
+    plan = looked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(business_date" in plan and "(business_date" in plan
+    assert "PushedFilters: [IsNotNull(node), IsNotNull(hour_label), EqualTo(node,gwcore-001)" in plan
