@@ -1,7 +1,8 @@
 """The real-time view: every metric sample, enriched as it arrives, kept unaggregated.
 
-The stream drops copies of a message landed twice (bounded state: a
-watermark on broker time), parses each line without a Python worker, and
+The stream drops copies of a message landed twice (bounded state: message
+ids are remembered for a window of arrival time), parses each line without a
+Python worker, and
 hands each micro-batch to ``foreachBatch``.  There the dimensions are read
 again, so node and shift records published while the stream runs are picked
 up without a restart; the batch is enriched once, persisted, and written to
@@ -26,22 +27,25 @@ from nodepulse.operators.aggregates import VIEW_KEYS
 from nodepulse.operators.enrich import REALTIME_COLUMNS, join_node_group, join_shift, project_enriched
 from nodepulse.plans.batch import Dimensions, load_dimensions
 
-# How long a message id is remembered for de-duplication, in broker time.  A
-# copy arriving later than this behind the newest broker time seen is dropped
-# by the watermark, so the bound must exceed the spread of broker times within
-# one micro-batch (partitions read together stay close in broker time).
+# How long a message id is remembered for de-duplication, in arrival time.
 DEFAULT_DEDUP_DELAY = "1 hour"
 
 FILE_FORMATS = {"parquet", "orc", "json", "csv"}
 
 
 def dedup_messages(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop a message id seen again within ``delay`` of broker time.
-
-    Copies landed twice carry the same broker time, so a short bound catches
-    them while keeping the state proportional to the traffic of ``delay``.
+    """Drop a message id seen again within ``delay`` of arrival.
+
+    The window runs on arrival time (the micro-batch's timestamp, which a
+    recovered batch reuses from the offset log), so no row is ever late: the
+    state holds the ids of the last ``delay`` of traffic, and a copy arriving
+    within it is dropped.  A watermark on broker or event time would instead
+    drop every row read more than ``delay`` behind the newest one, which a
+    backlog replay with unevenly read partitions can do.
     """
-    return messages.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(["message_id"])
+    arrived = messages.withColumn("_arrival_ts", F.current_timestamp())
+    deduped = arrived.withWatermark("_arrival_ts", delay).dropDuplicatesWithinWatermark(["message_id"])
+    return deduped.drop("_arrival_ts")
 
 
 def parsed_stream(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY, keep: list[str] | None = None) -> DataFrame:
