@@ -115,20 +115,26 @@ def drop_landed_copies(df: DataFrame) -> DataFrame:
 
 
 def parse_metric_lines(
-    metric_messages: DataFrame, keep: list[str] | None = None, condition: Column | None = None
+    metric_messages: DataFrame,
+    keep: list[str] | None = None,
+    condition: Column | None = None,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Valid samples, one per distinct message id: ``message_id, node, indicator, value, ts``.
 
     Parsing is narrow (no shuffle).  ``condition`` (for example a day window on
     ``ts``) is applied before the copies of a message landed twice are
     dropped, so the de-duplicating shuffle moves only the typed columns of the
-    rows that are kept.
+    rows that are kept.  A source whose ids are unique by construction (a
+    Kafka read, where the id comes from topic, partition and offset) can pass
+    ``deduplicate=False`` and skip that shuffle.
     """
     keep = keep or ["message_id"]
     parsed = parse_lines(metric_messages, keep).where(F.col("reason").isNull())
     if condition is not None:
         parsed = parsed.where(condition)
-    return drop_landed_copies(parsed.select(*keep, "node", "indicator", "value", "ts"))
+    samples = parsed.select(*keep, "node", "indicator", "value", "ts")
+    return drop_landed_copies(samples) if deduplicate else samples
 
 
 def quarantine_bad_lines(metric_messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -68,14 +68,18 @@ def aggregate_view(filled: DataFrame) -> DataFrame:
     )
 
 
-def batch_view_daily(metric_messages: DataFrame, spec_messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def batch_view_daily(
+    metric_messages: DataFrame, spec_messages: DataFrame, as_of=DEFAULT_AS_OF, deduplicate: bool = True
+) -> DataFrame:
     """The batch view rows of the day ending at the latest 02:00 at or before ``as_of``.
 
     The day filter sits right after parsing, so de-duplication, both joins and
-    the aggregate only see that day's samples.
+    the aggregate only see that day's samples.  ``deduplicate=False`` skips
+    dropping landed copies for a source with unique ids (a Kafka read).
     """
     start, cutoff = day_window(as_of)
-    day = parse_metric_lines(metric_messages, condition=(F.col("ts") >= start) & (F.col("ts") < cutoff))
+    in_day = (F.col("ts") >= start) & (F.col("ts") < cutoff)
+    day = parse_metric_lines(metric_messages, condition=in_day, deduplicate=deduplicate)
     return aggregate_view(enrich_filled(day, load_dimensions(spec_messages)))
 
 
@@ -136,9 +140,10 @@ def run_daily(
     as_of=DEFAULT_AS_OF,
     quarantine_path: str | None = None,
     mode: str = "overwrite",
+    deduplicate: bool = True,
 ) -> None:
     """The daily job: write the day's partition and, optionally, the quarantined lines."""
-    write_batch_view(batch_view_daily(metric_messages, spec_messages, as_of), view_path, mode)
+    write_batch_view(batch_view_daily(metric_messages, spec_messages, as_of, deduplicate), view_path, mode)
     if quarantine_path:
         write_quarantine(metric_messages, quarantine_path)
 

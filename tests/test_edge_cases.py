@@ -201,3 +201,16 @@ def test_bounded_log_read(spark, sf001):
     read = logs.read_messages(spark, path)
     assert read.columns == logs.MESSAGE_COLUMNS
     assert read.count() == spark.read.parquet(path).count()
+
+
+def test_unique_sources_skip_the_dedup_shuffle(spark, sf001):
+    from nodepulse.sources import logs
+
+    metric = logs.read_table(spark, sf001, "metric_messages").dropDuplicates(["message_id"])
+    spec = logs.read_table(spark, sf001, "spec_messages")
+    with_dedup = batch.batch_view_daily(metric, spec)
+    without = batch.batch_view_daily(metric, spec, deduplicate=False)
+    assert with_dedup.exceptAll(without).count() == 0 and without.exceptAll(with_dedup).count() == 0
+    raw = logs.read_table(spark, sf001, "metric_messages")
+    plan = lines.parse_metric_lines(raw, deduplicate=False)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
