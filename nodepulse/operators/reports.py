@@ -230,3 +230,18 @@ def arrival_delay_profile(samples: DataFrame, future_skew_seconds: int = 86_400,
         "over_one_hour",
         "clock_ahead",
     )
+
+
+def quarantine_by_node(parsed: DataFrame) -> DataFrame:
+    """Unparsable messages per sending node and reason, to find misconfigured collectors.
+
+    ``parsed`` is :func:`nodepulse.functions.lines.parse_lines` output with
+    ``broker_ts`` kept.  A line with a first token still names its node; an
+    empty line has none (NULL node).  Copies landed twice count once.
+    """
+    bad = parsed.where(F.col("reason").isNotNull()).select("message_id", "node", "reason", "broker_ts").distinct()
+    return bad.groupBy("node", "reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
+    )

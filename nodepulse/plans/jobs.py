@@ -619,3 +619,8 @@ def node_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business date, how late samples reach the broker (percentiles, maximum, late and clock-ahead counts)."""
     return reports.arrival_delay_profile(_samples(spark, tables_dir, ["message_id", "broker_ts"]))
+
+
+def quarantine_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unparsable metric messages per sending node and reason, with first and last broker time."""
+    return reports.quarantine_by_node(lines.parse_lines(_metric(spark, tables_dir), ["message_id", "broker_ts"]))

@@ -435,3 +435,13 @@ def test_arrival_delay_profile(spark, T):
             for q, val in ((0.5, g.p50_delay_seconds), (0.95, g.p95_delay_seconds), (0.99, g.p99_delay_seconds)):
                 ranks = [i + 1 for i, x in enumerate(normal) if abs(x - val) < 1e-3]
                 assert any(abs(r - math.ceil(q * n)) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_quarantine_by_node(spark, T):
+    want = collections.Counter()
+    for mid, (text, reason) in bf.quarantine(T["metric"]).items():
+        toks = bf.TOKEN.findall(text) if text is not None else []
+        node = toks[0].partition(".")[0] if toks else None
+        want[(node, reason)] += 1
+    got = {(r.node, r.reason): r.messages for r in jobs.quarantine_by_node(spark, T["dir"]).collect()}
+    assert got == dict(want)
