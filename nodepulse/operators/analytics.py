@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nodepulse import UNASSIGNED
 from nodepulse.config import checked_broadcast
-from nodepulse.functions.timekeys import business_date, hour_label, hour_start
+from nodepulse.functions.timekeys import business_date, hour_label, hour_start, week_hour
 
 
 def _dated(samples: DataFrame) -> DataFrame:
@@ -279,8 +279,6 @@ def node_profile_clusters(filled_or_samples: DataFrame, k: int = 4, seed: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    from nodepulse.functions.timekeys import week_hour
-
     counts = filled_or_samples.groupBy("node", week_hour("ts").alias("week_hour")).agg(F.count(F.lit(1)).alias("n"))
     per_node = counts.groupBy("node").agg(
         F.map_from_entries(F.collect_list(F.struct("week_hour", "n"))).alias("_m"), F.sum("n").alias("_total")

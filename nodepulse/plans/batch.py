@@ -25,7 +25,7 @@ from nodepulse.functions.lines import (
 )
 from nodepulse.functions.specs import spec_records
 from nodepulse.functions.timekeys import as_timestamp, business_date, daily_cutoff, hour_label, hours
-from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, VIEW_KEYS, value_stats
+from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, VIEW_KEYS, exact_two_decimal_stats, value_stats
 from nodepulse.operators.dimensions import node_dimension, shift_bounds, shift_dimension, shift_slots
 from nodepulse.operators.enrich import fill_unassigned, join_node_group, join_shift
 
@@ -231,8 +231,6 @@ def hourly_stats_all_days(metric_messages: DataFrame, spec_messages: DataFrame,
 
     ``two_decimal`` sums the values as exact two-decimal numbers for the mean.
     """
-    from nodepulse.operators.aggregates import exact_two_decimal_stats
-
     filled = enrich_filled(parse_metric_lines(metric_messages), load_dimensions(spec_messages))
     stats = exact_two_decimal_stats() if two_decimal else value_stats()
     return filled.groupBy(*VIEW_KEYS).agg(*stats)

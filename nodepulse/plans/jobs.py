@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nodepulse.config import fresh_dir, shuffle_partitions, use_utc
 from nodepulse.functions import lines, specs, timekeys
-from nodepulse.operators import aggregates, analytics, dimensions, enrich, reports
+from nodepulse.operators import aggregates, analytics, dimensions, enrich, reports, upsert
 from nodepulse.plans import batch, serving
 from nodepulse.sources import logs
 from nodepulse.streaming import realtime
@@ -229,13 +229,11 @@ def node_group_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def node_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the log's node records into a stored current-group table, twice; the second pass changes nothing."""
-    from nodepulse.operators.upsert import read_node_table, upsert_node_records
-
     path = fresh_dir(spark, "nodes")
     records = _records(spark, tables_dir)
-    upsert_node_records(spark, records, path)
-    upsert_node_records(spark, records, path)
-    return read_node_table(spark, path)
+    upsert.upsert_node_records(spark, records, path)
+    upsert.upsert_node_records(spark, records, path)
+    return upsert.read_node_table(spark, path)
 
 
 # --- enrichment -------------------------------------------------------------
