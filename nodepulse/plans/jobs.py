@@ -104,10 +104,12 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's node: the metric path up to its first dot (case kept)."""
     return _samples(spark, tables_dir).select("message_id", "node")
 
 
 def extract_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's indicator: the metric path after its first dot, inner dots kept; NULL without a dot."""
     return _samples(spark, tables_dir).select("message_id", "indicator")
 
 
@@ -117,6 +119,7 @@ def split_spec_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_spec_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Specification objects that are valid JSON, with the seven optional string fields."""
     return specs.parse_spec_json(_spec(spark, tables_dir))
 
 
@@ -137,30 +140,37 @@ def _time_key(spark, d, expr, name):
 
 
 def hour_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's hour bucket as text (``2024-03-20T22:00``), the batch view's time key."""
     return _time_key(spark, tables_dir, timekeys.hour_label("ts"), "hour_label")
 
 
 def hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's whole hour of the day as text (``22:00:00``)."""
     return _time_key(spark, tables_dir, timekeys.hour_of_day("ts"), "hour_of_day")
 
 
 def time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's clock time as text (``22:13:05``)."""
     return _time_key(spark, tables_dir, timekeys.time_of_day("ts"), "time_of_day")
 
 
 def iso_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's event time as ISO text to the second."""
     return _time_key(spark, tables_dir, timekeys.iso_timestamp("ts"), "iso_ts")
 
 
 def weekday_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's English weekday name, from its own event time."""
     return _time_key(spark, tables_dir, timekeys.weekday_name("ts"), "day_name")
 
 
 def weekday_localized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's weekday as the Spanish name shift records use (``lunes`` to ``domingo``)."""
     return _time_key(spark, tables_dir, timekeys.weekday_localized("ts"), "dia")
 
 
 def week_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's hour of the week (Monday 00:00 is 0), the key of the shift join."""
     return _time_key(spark, tables_dir, timekeys.week_hour("ts"), "week_hour")
 
 
@@ -196,34 +206,42 @@ def minute_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def node_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct node-to-group pairs from the node records (a node in two groups keeps both)."""
     return _dims(spark, tables_dir).nodes
 
 
 def shift_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct shift records as published, before their days and hours are read."""
     return dimensions.shift_dimension(_records(spark, tables_dir))
 
 
 def shift_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shift record's start and end hour of the week, and whether it can be read."""
     return _dims(spark, tables_dir).bounds.drop("reason")
 
 
 def invalid_shift_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift records that cannot be read, with the reason they are left out of the calendar."""
     return dimensions.invalid_shift_records(_dims(spark, tables_dir).bounds)
 
 
 def shift_calendar_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hour-of-week slots each valid shift covers, the table the shift joins use."""
     return _dims(spark, tables_dir).slots
 
 
 def calendar_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 168 hours of the week with the shifts covering each, exposing gaps and overlaps."""
     return dimensions.calendar_coverage(spark, _dims(spark, tables_dir).slots)
 
 
 def node_group_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes published in more than one group (or with and without one), which fan samples out."""
     return dimensions.node_group_conflicts(_dims(spark, tables_dir).nodes)
 
 
 def node_group_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each node's group as validity intervals, from its records in log order."""
     return dimensions.node_group_history(_records(spark, tables_dir))
 
 
@@ -240,23 +258,27 @@ def node_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_node_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample with its node group (one row per group; NULL when the node has no record)."""
     return enrich.join_node_group(_samples(spark, tables_dir), _dims(spark, tables_dir).nodes).select(
         "message_id", "node", "node_group"
     )
 
 
 def join_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample with the shifts holding its hour of the week (NULL outside every shift)."""
     return enrich.join_shift(_samples(spark, tables_dir), _dims(spark, tables_dir).slots).select(
         "message_id", "week_hour", "shift"
     )
 
 
 def project_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched samples: time keys, shift and group attached, NULLs kept."""
     dims = _dims(spark, tables_dir)
     return enrich.project_enriched(_samples(spark, tables_dir), dims.nodes, dims.slots)
 
 
 def fill_unassigned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched samples with a missing shift or group shown as ``Sin Asignar``."""
     return _filled(spark, tables_dir)
 
 
@@ -275,8 +297,10 @@ def hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_daily_window(spark: SparkSession, tables_dir: str, as_of: str = batch.DEFAULT_AS_OF) -> DataFrame:
+    """The samples of one batch day: the 24 hours before the latest 02:00 at or before ``as_of``."""
     start, cutoff = batch.day_window(as_of)
-    return lines.parse_metric_lines(_metric(spark, tables_dir), condition=(F.col("ts") >= start) & (F.col("ts") < cutoff))
+    in_day = (F.col("ts") >= start) & (F.col("ts") < cutoff)
+    return lines.parse_metric_lines(_metric(spark, tables_dir), condition=in_day)
 
 
 def batch_view_daily(spark: SparkSession, tables_dir: str, as_of: str = batch.DEFAULT_AS_OF) -> DataFrame:
@@ -300,6 +324,7 @@ def batch_view_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored batch view read back after a backfill, dates recovered from the layout."""
     return batch.read_batch_view(spark, _backfilled(spark, tables_dir))
 
 
@@ -321,10 +346,12 @@ def sql_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested run's business date, and which run's output is final for that date."""
     return batch.batch_run_plan(_read(spark, tables_dir, "batch_runs"))
 
 
 def hourly_stats_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily count and mean per indicator at node, group and all-node level in one result."""
     filled = _filled(spark, tables_dir).withColumn("business_date", timekeys.business_date("ts"))
     return aggregates.rollup_daily(filled)
 
@@ -365,10 +392,12 @@ def realtime_view_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_realtime_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The real-time sink read back after the streaming job has processed the log."""
     return _realtime_view(spark, tables_dir)
 
 
 def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched stream appended to its sink in one bounded run; the sink's rows."""
     return _realtime_view(spark, tables_dir)
 
 
@@ -418,8 +447,9 @@ def _static_join(spark, tables_dir, with_group, with_shift) -> DataFrame:
     use_utc(spark)
     sink, ckpt = fresh_dir(spark, "joined"), fresh_dir(spark, "joined-ckpt")
     messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
+    dims = _dims(spark, tables_dir)
     q = realtime.start_static_join(
-        messages, _dims(spark, tables_dir), sink, ckpt, with_group, with_shift, state_partitions=_state_partitions(spark)
+        messages, dims, sink, ckpt, with_group, with_shift, state_partitions=_state_partitions(spark)
     )
     realtime.run_to_end(q)
     return spark.read.parquet(sink)
@@ -484,32 +514,50 @@ def stream_spec_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- serving ----------------------------------------------------------------
 
 
-def lookup_node_hour(spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_HOUR) -> DataFrame:
+def lookup_node_hour(
+    spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_HOUR
+) -> DataFrame:
+    """One node-hour from the stored batch view (exact node and hour label; one date partition read)."""
     view = batch.read_batch_view(spark, _backfilled(spark, tables_dir))
     return serving.lookup_node_hour(view, node, at)
 
 
-def lookup_preview(spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_HOUR, n: int = 20) -> DataFrame:
+def lookup_preview(
+    spark: SparkSession,
+    tables_dir: str,
+    node: str = serving.DEFAULT_NODE,
+    at: str = serving.DEFAULT_HOUR,
+    n: int = 20,
+) -> DataFrame:
+    """A repeatable preview of at most ``n`` rows of a node-hour lookup, in key order."""
     view = batch.read_batch_view(spark, _backfilled(spark, tables_dir))
     return serving.lookup_preview(view, node, at, n)
 
 
-def lookup_node_minute(spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_MINUTE) -> DataFrame:
+def lookup_node_minute(
+    spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_MINUTE
+) -> DataFrame:
+    """One node-minute from the stored real-time sink (one event-date partition read)."""
     return serving.lookup_node_minute(_realtime_sink(spark, tables_dir), node, at)
 
 
-def lookup_row_count(spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_MINUTE) -> DataFrame:
+def lookup_row_count(
+    spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_MINUTE
+) -> DataFrame:
+    """How many rows a node-minute lookup returns."""
     return serving.lookup_row_count(_realtime_sink(spark, tables_dir), node, at)
 
 
 def lookup_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each queued lookup cannot be served or cannot match."""
     return serving.validate_requests(_read(spark, tables_dir, "lookup_requests"))
 
 
 def serve_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every queued lookup against the stored batch view and the real-time sink."""
     view = batch.read_batch_view(spark, _backfilled(spark, tables_dir))
-    return serving.serve_requests(_read(spark, tables_dir, "lookup_requests"), view, _realtime_sink(spark, tables_dir))
+    requests = _read(spark, tables_dir, "lookup_requests")
+    return serving.serve_requests(requests, view, _realtime_sink(spark, tables_dir))
 
 
 def merged_serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,6 +568,7 @@ def merged_serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_batch_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored business date, samples counted by the batch view against the real-time view."""
     view = batch.read_batch_view(spark, _backfilled(spark, tables_dir))
     return serving.stream_batch_parity(view, _realtime_view(spark, tables_dir))
 
@@ -528,35 +577,54 @@ def stream_batch_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unassigned_samples_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date, samples with no group and samples with no shift."""
     dims = _dims(spark, tables_dir)
     return reports.unassigned_samples_daily(_samples(spark, tables_dir), dims.nodes, dims.slots)
 
 
-def hourly_gaps(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START, span_end: str = SPAN_END) -> DataFrame:
-    return reports.hourly_gaps(lines.parse_lines(_metric(spark, tables_dir)).where("reason IS NULL"), _dims(spark, tables_dir).nodes, span_start, span_end)
+def _present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines, copies included: presence and distinct times ignore copies, so no de-duplication."""
+    return lines.parse_lines(_metric(spark, tables_dir)).where("reason IS NULL")
+
+
+def hourly_gaps(
+    spark: SparkSession, tables_dir: str, span_start: str = SPAN_START, span_end: str = SPAN_END
+) -> DataFrame:
+    """Each known node's empty hours within the span, to find collection outages."""
+    return reports.hourly_gaps(_present(spark, tables_dir), _dims(spark, tables_dir).nodes, span_start, span_end)
 
 
-def node_outage_episodes(spark: SparkSession, tables_dir: str, span_start: str = SPAN_START, span_end: str = SPAN_END) -> DataFrame:
-    return reports.node_outage_episodes(lines.parse_lines(_metric(spark, tables_dir)).where("reason IS NULL"), _dims(spark, tables_dir).nodes, span_start, span_end)
+def node_outage_episodes(
+    spark: SparkSession, tables_dir: str, span_start: str = SPAN_START, span_end: str = SPAN_END
+) -> DataFrame:
+    """Each known node's consecutive empty hours merged into outage episodes."""
+    nodes = _dims(spark, tables_dir).nodes
+    return reports.node_outage_episodes(_present(spark, tables_dir), nodes, span_start, span_end)
 
 
 def sample_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sample_cadence(lines.parse_lines(_metric(spark, tables_dir)).where("reason IS NULL"))
+    """Per series, distinct sample times and the longest silence between them."""
+    return reports.sample_cadence(_present(spark, tables_dir))
 
 
 def indicator_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which indicators each node reports, first and last seen, and how many values were numeric."""
     return reports.indicator_catalog(_samples(spark, tables_dir))
 
 
 def message_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker date, rows landed twice and messages re-sent with identical content."""
     return reports.message_duplicate_report(_metric(spark, tables_dir))
 
 
 def quarantine_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.quarantine_daily_counts(lines.quarantine_bad_lines(_metric(spark, tables_dir), ["message_id", "broker_ts"]))
+    """Unparsable messages per broker date and reason, plus a daily total."""
+    bad = lines.quarantine_bad_lines(_metric(spark, tables_dir), ["message_id", "broker_ts"])
+    return reports.quarantine_daily_counts(bad)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per produced business date, samples that reached the broker after the date's first run."""
     runs = batch.run_dates(_read(spark, tables_dir, "batch_runs"))
     return reports.late_arrival_report(_samples(spark, tables_dir, ["message_id", "broker_ts"]), runs)
 
@@ -565,42 +633,52 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_daily_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean of each series next to its trailing 24-hour mean."""
     return analytics.rolling_daily_avg(_samples(spark, tables_dir))
 
 
 def week_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each indicator per group and hour of the week, over all weeks."""
     return analytics.week_hour_profile(_filled(spark, tables_dir))
 
 
 def shift_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics per shift, group and indicator, with the number of nodes."""
     return analytics.shift_summary_daily(_filled(spark, tables_dir))
 
 
 def hourly_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile per series and hour."""
     return analytics.hourly_quantiles_approx(_samples(spark, tables_dir))
 
 
 def distinct_series_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of reporting series per business date and group."""
     return analytics.distinct_series_approx(_filled(spark, tables_dir))
 
 
 def heavy_hitter_nodes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date, the nodes sending at least 5 % of the samples, with their counts."""
     return analytics.heavy_hitter_nodes(_samples(spark, tables_dir))
 
 
 def capacity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per disk-usage series, the least-squares trend and the days left until 100 %."""
     return analytics.capacity_trend(_samples(spark, tables_dir))
 
 
 def top_nodes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three nodes with the highest mean of each indicator per business date."""
     return analytics.top_nodes_daily(_samples(spark, tables_dir))
 
 
 def node_hour_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Node-hours more than three standard deviations from the series' usual hourly level."""
     return analytics.node_hour_anomalies(_samples(spark, tables_dir))
 
 
 def value_forecast_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' next-hour mean, forecast from the trend of its last 24 hourly means."""
     return analytics.value_forecast_next_hour(_samples(spark, tables_dir))
 
 
@@ -611,6 +689,7 @@ def learned_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def node_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes grouped by the shape of their weekly sample profile (k-means)."""
     return analytics.node_profile_clusters(_samples(spark, tables_dir))
 
 
