@@ -45,7 +45,12 @@ def work_root(spark: SparkSession) -> str:
     and registered as the checkpoint folder.  On a cluster the setting is
     required, because a machine-local folder would not survive executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured and not registered:
+        # Named for the session but not yet registered, so checkpoint() would fail.
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or registered
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
