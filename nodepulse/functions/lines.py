@@ -141,4 +141,5 @@ def quarantine_bad_lines(metric_messages: DataFrame, keep: list[str] | None = No
     """Messages whose line cannot be parsed: ``message_id, value_text, reason``."""
     keep = keep or ["message_id"]
     parsed = parse_lines(metric_messages, keep)
-    return drop_landed_copies(parsed.where(F.col("reason").isNotNull()).select(*keep, F.col("line").alias("value_text"), "reason"))
+    bad = parsed.where(F.col("reason").isNotNull())
+    return drop_landed_copies(bad.select(*keep, F.col("line").alias("value_text"), "reason"))

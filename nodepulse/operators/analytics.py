@@ -118,7 +118,9 @@ def heavy_hitter_nodes(samples: DataFrame, min_share: float = 0.05) -> DataFrame
     )
 
 
-def capacity_trend(samples: DataFrame, origin: str = "2025-02-03 00:00:00", suffix: str = "percent_bytes-used") -> DataFrame:
+def capacity_trend(
+    samples: DataFrame, origin: str = "2025-02-03 00:00:00", suffix: str = "percent_bytes-used"
+) -> DataFrame:
     """Least-squares disk usage trend per series and the days left until 100 %.
 
     ``x`` is days since ``origin``; the fit uses Spark's ``regr_slope`` and
@@ -157,7 +159,9 @@ def top_nodes_daily(samples: DataFrame, k: int = 3) -> DataFrame:
     return (
         means.select("*", F.row_number().over(ranked).alias("rank"))
         .where(F.col("rank") <= k)
-        .select("business_date", "indicator", F.col("rank").cast("int").alias("rank"), "node", "avg_value", "sample_count")
+        .select(
+            "business_date", "indicator", F.col("rank").cast("int").alias("rank"), "node", "avg_value", "sample_count"
+        )
     )
 
 
@@ -231,7 +235,9 @@ def value_forecast_next_hour(samples: DataFrame, lookback_hours: int = 24, min_h
     )
 
 
-def learned_anomaly_model(samples: DataFrame, nodes: DataFrame, min_training_hours: int = 5) -> tuple[DataFrame, DataFrame]:
+def learned_anomaly_model(
+    samples: DataFrame, nodes: DataFrame, min_training_hours: int = 5
+) -> tuple[DataFrame, DataFrame]:
     """Train normal hourly behaviour per group, indicator and hour of day; score every node-hour.
 
     The model is the mean and spread of node-hour means in each

@@ -82,7 +82,9 @@ def shift_bounds(shifts: DataFrame) -> DataFrame:
         .when(ds.isNull() | de.isNull(), F.lit("bad_day"))
         .when(hs.isNull() | he.isNull(), F.lit("bad_hour"))
     )
-    with_reason = shifts.select(*SHIFT_TEXT, (ds * 24 + hs).alias("_s"), (de * 24 + he).alias("_e"), reason.alias("reason"))
+    with_reason = shifts.select(
+        *SHIFT_TEXT, (ds * 24 + hs).alias("_s"), (de * 24 + he).alias("_e"), reason.alias("reason")
+    )
     valid = F.col("reason").isNull()
     return with_reason.select(
         *SHIFT_TEXT,

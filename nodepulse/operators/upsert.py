@@ -58,7 +58,9 @@ def upsert_node_records(spark: SparkSession, records: DataFrame, path: str) -> N
             "node",
             F.when(fresh, F.col("node_group")).otherwise(F.col("_old_group")).alias("node_group"),
             F.when(fresh, F.col("updated_at")).otherwise(F.col("_old_at")).alias("updated_at"),
-            (F.coalesce("_old_count", F.lit(0)) + F.coalesce("record_count", F.lit(0))).cast("long").alias("record_count"),
+            (F.coalesce("_old_count", F.lit(0)) + F.coalesce("record_count", F.lit(0)))
+            .cast("long")
+            .alias("record_count"),
             F.when(fresh, F.col("last_position")).otherwise(F.col("_old_pos")).alias("last_position"),
         )
     merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)

@@ -146,7 +146,9 @@ def merged_view(view: DataFrame, realtime: DataFrame, last_cutoff) -> DataFrame:
     recent = realtime.where(F.col("ts") >= last_cutoff)
     speed = (
         recent.fillna(UNASSIGNED, subset=["shift", "node_group"])
-        .select(business_date("ts").alias("business_date"), hour_label("ts").alias("hour_label"), *VIEW_KEYS[1:], "value")
+        .select(
+            business_date("ts").alias("business_date"), hour_label("ts").alias("hour_label"), *VIEW_KEYS[1:], "value"
+        )
         .groupBy("business_date", *VIEW_KEYS)
         .agg(*value_stats())
     )
