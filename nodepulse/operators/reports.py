@@ -245,3 +245,26 @@ def quarantine_by_node(parsed: DataFrame) -> DataFrame:
         F.min("broker_ts").alias("first_seen"),
         F.max("broker_ts").alias("last_seen"),
     )
+
+
+# What ``message_duplicate_report`` computes, in DuckDB SQL over
+# ``metric_messages`` (UTC session): a message is re-sent when an earlier
+# message in log order carries the same non-NULL value bytes.
+MESSAGE_DUPLICATES_SQL = """
+WITH m AS (
+  SELECT DISTINCT message_id, broker_ts, kafka_partition, kafka_offset, value FROM metric_messages
+), ranked AS (
+  SELECT broker_ts,
+         CASE WHEN value IS NOT NULL AND row_number() OVER (
+                PARTITION BY value ORDER BY broker_ts, kafka_partition, kafka_offset) > 1
+              THEN 1 ELSE 0 END AS resent
+  FROM m
+), per_message AS (
+  SELECT CAST(broker_ts AS DATE) AS broker_date, count(*) AS messages, sum(resent) AS resent
+  FROM ranked GROUP BY 1
+), per_row AS (
+  SELECT CAST(broker_ts AS DATE) AS broker_date, count(*) AS table_rows FROM metric_messages GROUP BY 1
+)
+SELECT r.broker_date, r.table_rows, p.messages, r.table_rows - p.messages AS replayed_rows, p.resent
+FROM per_row r JOIN per_message p USING (broker_date)
+"""

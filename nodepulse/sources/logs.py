@@ -112,3 +112,15 @@ def decode_messages(metric_messages: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"),
     )
+
+
+# What ``scan_metric_log`` returns, in DuckDB SQL over ``metric_messages``:
+# copies landed twice are equal in every column.
+SCAN_METRIC_LOG_SQL = """
+SELECT DISTINCT message_id, topic, kafka_partition, kafka_offset, broker_ts, key, value FROM metric_messages
+"""
+
+# What ``scan_spec_log`` returns, in DuckDB SQL over ``spec_messages``.
+SCAN_SPEC_LOG_SQL = """
+SELECT message_id, kafka_partition, kafka_offset, broker_ts, value FROM spec_messages
+"""
