@@ -69,15 +69,29 @@ def aggregate_view(filled: DataFrame) -> DataFrame:
 
 
 def batch_view_daily(
-    metric_messages: DataFrame, spec_messages: DataFrame, as_of=DEFAULT_AS_OF, deduplicate: bool = True
+    metric_messages: DataFrame,
+    spec_messages: DataFrame,
+    as_of=DEFAULT_AS_OF,
+    deduplicate: bool = True,
+    broker_slack: str | None = None,
 ) -> DataFrame:
     """The batch view rows of the day ending at the latest 02:00 at or before ``as_of``.
 
     The day filter sits right after parsing, so de-duplication, both joins and
     the aggregate only see that day's samples.  ``deduplicate=False`` skips
     dropping landed copies for a source with unique ids (a Kafka read).
+
+    By default the whole log is read, because broker time is not event time.
+    ``broker_slack`` (for example ``"1 day"``) skips messages that reached the
+    broker more than that before the day starts; on a log laid out by broker
+    time the bound becomes a pushed-down scan filter, so a run reads about a
+    day of log instead of all of it.  Samples whose clock runs ahead of the
+    broker by more than the slack are then missed; ``arrival_delay_profile``
+    shows how many there are.
     """
     start, cutoff = day_window(as_of)
+    if broker_slack is not None:
+        metric_messages = metric_messages.where(F.col("broker_ts") >= start - F.expr(f"INTERVAL {broker_slack}"))
     in_day = (F.col("ts") >= start) & (F.col("ts") < cutoff)
     day = parse_metric_lines(metric_messages, condition=in_day, deduplicate=deduplicate)
     return aggregate_view(enrich_filled(day, load_dimensions(spec_messages)))
