@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodepulse import UNASSIGNED
-from nodepulse.config import checked_broadcast
+from nodepulse.config import MAX_BROADCAST_ROWS
 from nodepulse.functions.timekeys import (
     HOUR_LABEL_FORMAT,
     business_date,
@@ -104,7 +104,14 @@ def serve_requests(requests: DataFrame, view: DataFrame, realtime: DataFrame) ->
     """
     checked = request_checks(requests)
     wanted = checked.where("valid").select("target_view", "node", "at_text").distinct()
-    batch_keys = checked_broadcast(
+    # One size check bounds both the requested keys and the counts per key
+    # (at most one count row per key), so both sides can be broadcast.
+    small = wanted.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    batch_keys = side(
         wanted.where(F.col("target_view") == "batch").select(
             business_date(minute_start(F.col("at_text"))).alias("business_date"),
             "node",
@@ -129,12 +136,12 @@ def serve_requests(requests: DataFrame, view: DataFrame, realtime: DataFrame) ->
         .withColumn("target_view", F.lit("batch"))
     )
     minute_counts = (
-        rt_rows.join(checked_broadcast(minute_keys), rt_join)
+        rt_rows.join(side(minute_keys), rt_join)
         .groupBy("node", "at_text")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("target_view", F.lit("realtime"))
     )
-    counts = batch_counts.unionByName(minute_counts)
+    counts = side(batch_counts.unionByName(minute_counts))
     out = checked.join(counts, ["target_view", "node", "at_text"], "left")
     matched = F.when(F.col("valid"), F.coalesce("_n", F.lit(0))).otherwise(F.lit(0)).cast("long")
     status = F.when(~F.col("valid"), F.lit("invalid")).when(matched > 0, F.lit("ok")).otherwise(F.lit("no_rows"))
