@@ -226,3 +226,17 @@ def test_broker_slack_bounds_the_scan(spark, sf001):
     assert whole.exceptAll(bounded).count() == 0 and bounded.exceptAll(whole).count() == 0
     plan = bounded._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(broker_ts), GreaterThanOrEqual(broker_ts," in plan
+
+
+def test_batch_view_append_mode_adds_rows(spark, sf001):
+    from nodepulse.config import fresh_dir
+    from nodepulse.sources import logs
+
+    metric = logs.read_table(spark, sf001, "metric_messages")
+    spec = logs.read_table(spark, sf001, "spec_messages")
+    appended, replaced = fresh_dir(spark, "append"), fresh_dir(spark, "overwrite")
+    for _ in range(2):
+        batch.run_daily(metric, spec, appended, mode="append")
+        batch.run_daily(metric, spec, replaced)
+    once = batch.read_batch_view(spark, replaced).count()
+    assert once > 0 and batch.read_batch_view(spark, appended).count() == 2 * once
