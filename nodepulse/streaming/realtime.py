@@ -477,3 +477,32 @@ class RefreshLoggingWriter(RealtimeViewWriter):
         write_batch_folder(sizes, batch_id, self.log_path)
         enriched.unpersist()
         parsed.unpersist()
+
+
+def start_console_preview(
+    messages: DataFrame,
+    dims: Dimensions,
+    checkpoint: str,
+    num_rows: int = 20,
+    available_now: bool = False,
+    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+) -> StreamingQuery:
+    """Print the enriched stream to the console, ``num_rows`` per micro-batch, cells untruncated.
+
+    For watching the feed on its own; the stored view's job prints from the
+    same persisted batch it writes (``console_rows``) to read the log once.
+    """
+    samples = valid_samples(parsed_stream(messages, dedup_delay))
+    enriched = join_shift(
+        join_node_group(samples, dims.nodes, checked_broadcast(dims.nodes)), dims.slots, checked_broadcast(dims.slots)
+    ).select(*REALTIME_COLUMNS)
+    q = (
+        enriched.writeStream.outputMode("append")
+        .format("console")
+        .option("truncate", False)
+        .option("numRows", num_rows)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        q = q.trigger(availableNow=True)
+    return q.start()
