@@ -123,7 +123,7 @@ class Codec:
                 heappush(heap, joined[parts[h]][r] << bits | h)
         return [part for part in parts if part >= 0]
 
-    def encode_plain(self, text: str) -> list[int]:
+    def encode_plain(self, text: str) -> tuple[int, ...]:
         out: list[int] = []
         for piece in PIECES(text):
             data = piece.encode()
@@ -132,7 +132,7 @@ class Codec:
                 out.append(self.ids[place])
             else:
                 out += self.merge(data)
-        return out
+        return tuple(out)
 
     def encode(self, text: str) -> list[int]:
         """The text's token ids."""
@@ -145,7 +145,7 @@ class Codec:
 class Remembered:
     """Encodings of the words met last, so that only new words have to be encoded."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 800_000):
         self.encode, self.limit, self.recent, self.older = encode, limit, {}, {}
 
     def __call__(self, text: str) -> list:
@@ -206,11 +206,11 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     counts as empty, and other columns are ignored.
     """
 
-    decimal = list(map(str, range(max(ranks.values()) + 1)))
+    decimal = [b"%d" % i for i in range(max(ranks.values()) + 1)]
 
     def digests(codec: Codec, text: str) -> tuple[int, str, str]:
         ids = codec.encode(text)
-        shown = " ".join([decimal[i] for i in ids]).encode()
+        shown = b" ".join(map(decimal.__getitem__, ids))
         return len(ids), hashlib.sha256(shown).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()
 
     return coded(docs, ranks, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digests)

@@ -37,7 +37,7 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
             for word in model.encode_batch_fast(words, add_special_tokens=False):
                 yield array("I", word.ids).tobytes()
 
-        words, step = Remembered(encode), 4 * window
+        words, step = Remembered(encode, 300_000), 4 * window
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(i, 256), []
