@@ -177,8 +177,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def coded(docs: DataFrame, ranks: dict[bytes, int], schema: str, row: Callable[[Codec, str], tuple]) -> DataFrame:
-    """Columns ``doc_id`` and those of ``schema``, made by ``row`` from a document's text."""
+def coded(docs: DataFrame, ranks: dict[bytes, int], fields: dict[str, str], row: Callable[[Codec, str], tuple]) -> DataFrame:
+    """Columns ``doc_id`` and ``fields``, made by ``row`` from a document's text."""
+    arrow = {"bigint": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
+    names, types = ["doc_id", *fields], [arrow[kind] for kind in fields.values()]
     shared = docs.sparkSession.sparkContext.broadcast(Codec(ranks))  # as large as the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,16 +188,16 @@ def coded(docs: DataFrame, ranks: dict[bytes, int], schema: str, row: Callable[[
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
                 columns = zip(*(row(shared.value, text.as_py()) for text in part["text"]), strict=True)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, columns)], names=names)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, columns, types)], names=names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", *(column.split()[0] for column in schema.split(", "))]
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, f"doc_id {kind}, {schema}")
+    schema = {"doc_id": docs.schema["doc_id"].dataType.simpleString()} | fields
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in schema.items()))
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Columns ``doc_id`` and ``ids``, the token ids of the whole text (none for a null or empty one)."""
-    return coded(docs, ranks, "ids array<int>", lambda codec, text: (codec.encode(text),))
+    return coded(docs, ranks, {"ids": "array<int>"}, lambda codec, text: (codec.encode(text),))
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -213,4 +215,4 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         shown = b" ".join(map(decimal.__getitem__, ids))
         return len(ids), hashlib.sha256(shown).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()
 
-    return coded(docs, ranks, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digests)
+    return coded(docs, ranks, {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}, digests)

@@ -45,9 +45,9 @@ def tokenised(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
                     ids = b"".join(words(text.as_py())) + END
                     whole = len(ids) // step * step
                     rows.append((len(ids) // 4, [zlib.crc32(ids[k : k + step]) for k in range(0, whole, step)], ids[whole:]))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, zip(*rows, strict=True))], names=names)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, zip(*rows, strict=True), types)], names=names)
 
-    names = ["doc_id", "doc_tokens", "windows", "rest"]
+    names, types = ["doc_id", "doc_tokens", "windows", "rest"], [pa.int64(), pa.list_(pa.int64()), pa.binary()]
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, doc_tokens bigint, windows array<bigint>, rest binary"
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
