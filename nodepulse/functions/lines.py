@@ -71,7 +71,7 @@ def parse_lines(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     fields = tokenized.select(
         *keep,
         "line",
-        F.coalesce(F.size("_tokens"), F.lit(0)).alias("_n"),
+        F.when(F.col("_tokens").isNull(), 0).otherwise(F.size("_tokens")).alias("_n"),
         F.get("_tokens", 0).alias("_path"),
         finite(to_number(F.get("_tokens", 1))).alias("value"),
         to_number(F.get("_tokens", 2)).alias("_epoch"),

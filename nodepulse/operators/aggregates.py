@@ -15,6 +15,15 @@ VIEW_KEYS = ["hour_label", "shift", "node_group", "node", "indicator"]
 STAT_COLUMNS = ["min_value", "avg_value", "max_value", "sample_count"]
 
 BATCH_VIEW_COLUMNS = ["business_date", *VIEW_KEYS, *STAT_COLUMNS]
+BATCH_VIEW_SCHEMA = (
+    "business_date date, hour_label string, shift string, node_group string, node string, indicator string, "
+    "min_value double, avg_value double, max_value double, sample_count bigint"
+)
+
+
+def mean(value: str) -> Column:
+    """The mean, free of rounding where all values are equal."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
 
 
 def value_stats(value: Column | str = "value") -> list[Column]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nodepulse import UNASSIGNED
 from nodepulse.config import checked_broadcast
 from nodepulse.functions.timekeys import business_date, hour_label, hour_start, week_hour
+from nodepulse.operators.aggregates import mean
 
 
 def _dated(samples: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def top_nodes_daily(samples: DataFrame, k: int = 3) -> DataFrame:
     means = (
         _dated(samples.where(F.col("indicator").isNotNull() & F.col("value").isNotNull()))
         .groupBy("business_date", "indicator", "node")
-        .agg(F.avg("value").alias("avg_value"), F.count(F.lit(1)).alias("sample_count"))
+        .agg(mean("value").alias("avg_value"), F.count(F.lit(1)).alias("sample_count"))
     )
     ranked = Window.partitionBy("business_date", "indicator").orderBy(F.col("avg_value").desc(), F.col("node").asc())
     return (
@@ -169,7 +170,7 @@ def hourly_means(samples: DataFrame) -> DataFrame:
     return (
         samples.where(F.col("indicator").isNotNull() & F.col("value").isNotNull())
         .groupBy("node", "indicator", hour_start("ts").alias("hour_start"))
-        .agg(F.avg("value").alias("hourly_mean"), F.count(F.lit(1)).alias("n"))
+        .agg(mean("value").alias("hourly_mean"), F.count(F.lit(1)).alias("n"))
     )
 
 
@@ -179,7 +180,9 @@ def node_hour_anomalies(samples: DataFrame, threshold: float = 3.0, min_hours: i
     h = hourly_means(samples).select(
         "*",
         F.avg("hourly_mean").over(series).alias("baseline_mean"),
-        F.stddev_pop("hourly_mean").over(series).alias("baseline_std"),
+        F.when(F.min("hourly_mean").over(series) == F.max("hourly_mean").over(series), 0.0)
+        .otherwise(F.stddev_pop("hourly_mean").over(series))
+        .alias("baseline_std"),
         F.count(F.lit(1)).over(series).alias("_hours"),
     )
     z = (F.col("hourly_mean") - F.col("baseline_mean")) / F.col("baseline_std")

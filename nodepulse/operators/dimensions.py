@@ -16,9 +16,8 @@ from nodepulse.functions.timekeys import HOURS_PER_WEEK, SPANISH_DAYS
 
 SHIFT_TEXT = ["shift", "dia_inicio", "dia_fin", "hora_inicio", "hora_fin"]
 
-# Accented vowels folded to plain ones when reading a day name.
-ACCENTED_VOWELS = "áéíóúàèìòùäëïöüâêîôû"
-PLAIN_VOWELS = "aeiouaeiouaeiouaeiou"
+# Compares day names without regard to case and accents.
+DAY_COLLATION = "UNICODE_CI_AI"
 
 
 def node_records(records: DataFrame) -> DataFrame:
@@ -50,9 +49,8 @@ def _trim(c: Column) -> Column:
 
 def day_index(day: Column) -> Column:
     """0 for lunes to 6 for domingo after trimming, folding case and removing accents."""
-    folded = F.regexp_replace(F.translate(F.lower(_trim(day)), ACCENTED_VOWELS, PLAIN_VOWELS), r"\p{M}", "")
-    pos = F.array_position(F.array(*[F.lit(d) for d in SPANISH_DAYS]), folded)
-    return F.when(pos > 0, (pos - 1).cast("int"))
+    name = F.collate(_trim(day), DAY_COLLATION)
+    return F.coalesce(*[F.when(name == F.lit(d), F.lit(i)) for i, d in enumerate(SPANISH_DAYS)])
 
 
 def hour_number(hour_text: Column) -> Column:
@@ -125,7 +123,7 @@ def calendar_coverage(spark: SparkSession, slots: DataFrame) -> DataFrame:
     covered = slots.groupBy("week_hour").agg(F.array_sort(F.collect_set("shift")).alias("shifts"))
     return week.join(F.broadcast(covered), "week_hour", "left").select(
         "week_hour",
-        F.coalesce(F.size("shifts"), F.lit(0)).cast("long").alias("n_shifts"),
+        F.when(F.col("shifts").isNull(), 0).otherwise(F.size("shifts")).cast("long").alias("n_shifts"),
         F.coalesce(F.col("shifts"), F.array().cast("array<string>")).alias("shifts"),
     )
 

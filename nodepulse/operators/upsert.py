@@ -23,7 +23,9 @@ NODE_TABLE_COLUMNS = ["node", "node_group", "updated_at", "record_count"]
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -25,7 +25,7 @@ from nodepulse.functions.lines import (
 )
 from nodepulse.functions.specs import spec_records
 from nodepulse.functions.timekeys import as_timestamp, business_date, daily_cutoff, hour_label, hours
-from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, VIEW_KEYS, exact_two_decimal_stats, value_stats
+from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, BATCH_VIEW_SCHEMA, VIEW_KEYS, exact_two_decimal_stats, value_stats
 from nodepulse.operators.dimensions import node_dimension, shift_bounds, shift_dimension, shift_slots
 from nodepulse.operators.enrich import fill_unassigned, join_node_group, join_shift
 
@@ -73,25 +73,14 @@ def batch_view_daily(
     spec_messages: DataFrame,
     as_of=DEFAULT_AS_OF,
     deduplicate: bool = True,
-    broker_slack: str | None = None,
 ) -> DataFrame:
     """The batch view rows of the day ending at the latest 02:00 at or before ``as_of``.
 
     The day filter sits right after parsing, so de-duplication, both joins and
     the aggregate only see that day's samples.  ``deduplicate=False`` skips
     dropping landed copies for a source with unique ids (a Kafka read).
-
-    By default the whole log is read, because broker time is not event time.
-    ``broker_slack`` (for example ``"1 day"``) skips messages that reached the
-    broker more than that before the day starts; on a log laid out by broker
-    time the bound becomes a pushed-down scan filter, so a run reads about a
-    day of log instead of all of it.  Samples whose clock runs ahead of the
-    broker by more than the slack are then missed; ``arrival_delay_profile``
-    shows how many there are.
     """
     start, cutoff = day_window(as_of)
-    if broker_slack is not None:
-        metric_messages = metric_messages.where(F.col("broker_ts") >= start - F.expr(f"INTERVAL {broker_slack}"))
     in_day = (F.col("ts") >= start) & (F.col("ts") < cutoff)
     day = parse_metric_lines(metric_messages, condition=in_day, deduplicate=deduplicate)
     return aggregate_view(enrich_filled(day, load_dimensions(spec_messages)))
@@ -136,10 +125,11 @@ def write_batch_view(view: DataFrame, path: str, mode: str = "overwrite") -> Non
     """Store view rows partitioned by ``business_date``.
 
     ``overwrite`` replaces only the dates present in ``view`` (dynamic
-    partition overwrite); ``append`` adds to them.  Rows are spread by date and
-    hour so a day is written by up to 24 tasks, not one per shuffle partition.
+    partition overwrite); ``append`` adds to them.  Each date's rows are written by as
+    many tasks as their volume asks for, sorted by node so that lookups skip row groups.
     """
-    writer = view.repartition("business_date", "hour_label").write.partitionBy("business_date")
+    spread = view.hint("rebalance", F.col("business_date")).sortWithinPartitions("business_date", "node")
+    writer = spread.write.partitionBy("business_date")
     if mode == "overwrite":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -147,6 +137,14 @@ def write_batch_view(view: DataFrame, path: str, mode: str = "overwrite") -> Non
     writer.parquet(path)
 
 
+def replace_day(view: DataFrame, path: str, as_of=DEFAULT_AS_OF) -> None:
+    """Make ``view`` the stored rows of the day that ``as_of`` selects, also if it has none."""
+    spark = view.sparkSession
+    day = spark.range(1).select(F.to_date(day_window(as_of)[0])).first()[0]
+    rows = view.drop("business_date").hint("rebalance").sortWithinPartitions("node")
+    rows.write.mode("overwrite").parquet(f"{path}/business_date={day}")
+
+
 def run_daily(
     metric_messages: DataFrame,
     spec_messages: DataFrame,
@@ -157,7 +155,11 @@ def run_daily(
     deduplicate: bool = True,
 ) -> None:
     """The daily job: write the day's partition and, optionally, the quarantined lines."""
-    write_batch_view(batch_view_daily(metric_messages, spec_messages, as_of, deduplicate), view_path, mode)
+    view = batch_view_daily(metric_messages, spec_messages, as_of, deduplicate)
+    if mode == "overwrite":
+        replace_day(view, view_path, as_of)
+    else:
+        write_batch_view(view, view_path, mode)
     if quarantine_path:
         write_quarantine(metric_messages, quarantine_path)
 
@@ -168,7 +170,7 @@ def run_backfill(metric_messages: DataFrame, spec_messages: DataFrame, batch_run
 
 def read_batch_view(spark: SparkSession, path: str) -> DataFrame:
     """The stored batch view; ``business_date`` is recovered from the folder layout."""
-    return spark.read.option("basePath", path).parquet(path).select(*BATCH_VIEW_COLUMNS)
+    return spark.read.schema(BATCH_VIEW_SCHEMA).option("basePath", path).parquet(path).select(*BATCH_VIEW_COLUMNS)
 
 
 def write_quarantine(metric_messages: DataFrame, path: str) -> None:

@@ -359,7 +359,9 @@ def hourly_stats_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- real-time view ---------------------------------------------------------
 
 
-def _run_realtime(spark: SparkSession, tables_dir: str, console_rows: int = 0) -> str:
+def _run_realtime(
+    spark: SparkSession, tables_dir: str, console_rows: int = 0, more_sinks: tuple[str, ...] = ()
+) -> str:
     use_utc(spark)
     sink, ckpt, bad = fresh_dir(spark, "realtime"), fresh_dir(spark, "realtime-ckpt"), fresh_dir(spark, "rt-quarantine")
     messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
@@ -371,6 +373,7 @@ def _run_realtime(spark: SparkSession, tables_dir: str, console_rows: int = 0) -
         available_now=True,
         quarantine_path=bad,
         console_rows=console_rows,
+        more_sinks=more_sinks,
         state_partitions=_state_partitions(spark),
     )
     realtime.run_to_end(q)
@@ -402,8 +405,9 @@ def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_multi_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One read of each micro-batch feeds the stored table and a console preview."""
-    return realtime.read_batch_folders(spark, _run_realtime(spark, tables_dir, console_rows=20)).select(
+    """One read of each micro-batch feeds two stored tables in full and a console preview; the first table's rows."""
+    second = fresh_dir(spark, "realtime-second")
+    return realtime.read_batch_folders(spark, _run_realtime(spark, tables_dir, 20, (second,))).select(
         *enrich.REALTIME_COLUMNS
     )
 
@@ -414,7 +418,7 @@ def stream_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_realtime_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sink with ``batch_id`` after a run, a restart and a deliberate replay of its last micro-batch."""
+    """The sink with ``batch_id`` after a run, a restart and a deliberate replay of every micro-batch."""
     use_utc(spark)
     sink, ckpt = fresh_dir(spark, "realtime"), fresh_dir(spark, "realtime-ckpt")
     path = logs.table_path(tables_dir, "metric_messages")
@@ -422,14 +426,17 @@ def write_realtime_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     def spec_source():
         return logs.read_table(spark, tables_dir, "spec_messages")
 
+    writer = realtime.RealtimeViewWriter(spec_source, sink)
+
+    def write_and_replay(batch: DataFrame, batch_id: int) -> None:
+        writer(batch, batch_id)
+        writer(batch, batch_id)
+
     for _ in range(2):
-        q = realtime.start_realtime_view(
-            logs.stream_messages(spark, path), spec_source, sink, ckpt, True, state_partitions=_state_partitions(spark)
-        )
+        stream = realtime.parsed_stream(logs.stream_messages(spark, path)).writeStream.foreachBatch(write_and_replay)
+        with shuffle_partitions(spark, _state_partitions(spark)):
+            q = stream.option("checkpointLocation", ckpt).trigger(availableNow=True).start()
         realtime.run_to_end(q)
-    last = realtime.last_batch_id(spark, ckpt)
-    if last is not None:
-        realtime.replay_batch(spark, ckpt, last, realtime.RealtimeViewWriter(spec_source, sink))
     return realtime.read_batch_folders(spark, sink).select(*enrich.REALTIME_COLUMNS, "batch_id")
 
 

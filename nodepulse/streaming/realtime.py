@@ -20,42 +20,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nodepulse.config import checked_broadcast, shuffle_partitions
-from nodepulse.sources.logs import MESSAGE_SCHEMA
 from nodepulse.functions.lines import SAMPLE_COLUMNS, parse_lines
 from nodepulse.functions.timekeys import hour_label
 from nodepulse.operators.aggregates import VIEW_KEYS
 from nodepulse.operators.enrich import REALTIME_COLUMNS, join_node_group, join_shift, project_enriched
 from nodepulse.plans.batch import Dimensions, load_dimensions
 
-# How long a message id is remembered for de-duplication, in arrival time.
-DEFAULT_DEDUP_DELAY = "1 hour"
-
 FILE_FORMATS = {"parquet", "orc", "json", "csv"}
 
 
-def dedup_messages(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop a message id seen again within ``delay`` of arrival.
+def dedup_messages(messages: DataFrame) -> DataFrame:
+    """Drop a message id that was seen before, however long ago.
 
-    The window runs on arrival time (the micro-batch's timestamp, which a
-    recovered batch reuses from the offset log), so no row is ever late: the
-    state holds the ids of the last ``delay`` of traffic, and a copy arriving
-    within it is dropped.  A watermark on broker or event time would instead
-    drop every row read more than ``delay`` behind the newest one, which a
-    backlog replay with unevenly read partitions can do.
+    The ids seen are the query's state and survive restarts.  They take a few bytes for
+    each message; keep them in the RocksDB state store (see ``config.CLUSTER_CONF``).
     """
-    arrived = messages.withColumn("_arrival_ts", F.current_timestamp())
-    deduped = arrived.withWatermark("_arrival_ts", delay).dropDuplicatesWithinWatermark(["message_id"])
-    return deduped.drop("_arrival_ts")
+    return messages.dropDuplicates(["message_id"])
 
 
-def parsed_stream(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY, keep: list[str] | None = None) -> DataFrame:
+def parsed_stream(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """De-duplicated messages with parsed fields and a ``reason`` for bad lines.
 
     ``keep`` lists message columns carried along (``raw_value`` is the
     undecoded value bytes).
     """
     keep = keep or ["message_id", "broker_ts"]
-    deduped = dedup_messages(messages, delay).withColumn("raw_value", F.col("value"))
+    deduped = dedup_messages(messages).withColumn("raw_value", F.col("value"))
     return parse_lines(deduped, keep=keep)
 
 
@@ -116,8 +106,10 @@ class RealtimeViewWriter:
         sink_options: dict | None = None,
         quarantine_path: str | None = None,
         console_rows: int = 0,
+        more_sinks: tuple[str, ...] = (),
     ) -> None:
         self.spec_source = spec_source
+        self.more_sinks = more_sinks
         self.sink_path = sink_path
         self.sink_format = sink_format
         self.sink_options = sink_options
@@ -135,9 +127,10 @@ class RealtimeViewWriter:
             return
         dims = self.dimensions()
         enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots).select(*REALTIME_COLUMNS).persist()
-        write_batch_folder(
-            with_event_date(enriched), batch_id, self.sink_path, self.sink_format, self.sink_options, ["event_date"]
-        )
+        for path in (self.sink_path, *self.more_sinks):
+            write_batch_folder(
+                with_event_date(enriched), batch_id, path, self.sink_format, self.sink_options, ["event_date"]
+            )
         if self.console_rows:
             print(f"-- micro-batch {batch_id}")
             enriched.show(self.console_rows, truncate=False)
@@ -161,7 +154,7 @@ def start_realtime_view(
     sink_options: dict | None = None,
     quarantine_path: str | None = None,
     console_rows: int = 0,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    more_sinks: tuple[str, ...] = (),
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming job in append mode.
@@ -176,8 +169,8 @@ def start_realtime_view(
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
-    writer = RealtimeViewWriter(spec_source, sink_path, sink_format, sink_options, quarantine_path, console_rows)
-    stream = parsed_stream(messages, dedup_delay).writeStream.outputMode("append")
+    writer = RealtimeViewWriter(spec_source, sink_path, sink_format, sink_options, quarantine_path, console_rows, more_sinks)
+    stream = parsed_stream(messages).writeStream.outputMode("append")
     stream = stream.option("checkpointLocation", checkpoint).foreachBatch(writer)
     if available_now:
         stream = stream.trigger(availableNow=True)
@@ -187,60 +180,6 @@ def start_realtime_view(
         return stream.start()
 
 
-def _source_log(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Entries of a file source's log: which file each source batch read (compacted files included)."""
-    entries = spark.read.text(f"{checkpoint}/sources/0").where(F.col("value").startswith("{"))
-    return entries.select(
-        F.get_json_object("value", "$.path").alias("path"),
-        F.get_json_object("value", "$.batchId").cast("long").alias("source_batch"),
-    )
-
-
-def _source_offsets(spark: SparkSession, checkpoint: str) -> dict[int, int]:
-    """Query micro-batch id -> the file source's log offset it read up to (from ``offsets/``)."""
-    logs_ = spark.read.text(f"{checkpoint}/offsets").select(
-        F.regexp_extract(F.input_file_name(), r"/([0-9]+)$", 1).alias("batch"),
-        F.get_json_object("value", "$.logOffset").cast("long").alias("offset"),
-    )
-    rows = logs_.where(F.col("offset").isNotNull() & (F.col("batch") != "")).collect()
-    return {int(r.batch): r.offset for r in rows}
-
-
-def last_batch_id(spark: SparkSession, checkpoint: str) -> int | None:
-    """The latest micro-batch of a file-source query that read new files.
-
-    Micro-batch ids and the file source's own log ids drift apart once a batch
-    runs without data (for example to advance a watermark), so the two are
-    matched through the query's offset log.
-    """
-    offsets = _source_offsets(spark, checkpoint)
-    with_data = [b for b, off in offsets.items() if off > offsets.get(b - 1, -1)]
-    return max(with_data) if with_data else None
-
-
-def batch_files(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
-    """Files read by query micro-batch ``batch_id``."""
-    offsets = _source_offsets(spark, checkpoint)
-    end, start = offsets.get(batch_id), offsets.get(batch_id - 1, -1)
-    if end is None:
-        return []
-    log = _source_log(spark, checkpoint).where((F.col("source_batch") > start) & (F.col("source_batch") <= end))
-    return [r.path for r in log.select("path").distinct().collect()]
-
-
-def replay_batch(spark: SparkSession, checkpoint: str, batch_id: int, writer: Callable[[DataFrame, int], None]) -> None:
-    """Run ``writer`` again on the input of an already committed micro-batch, as a recovery would."""
-    files = batch_files(spark, checkpoint, batch_id)
-    if not files:
-        return
-    # As many tasks as the stream's own batches (one per core), so the
-    # replayed output is laid out like the original.
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*files).distinct()
-    messages = messages.coalesce(spark.sparkContext.defaultParallelism)
-    parsed = parse_lines(messages.withColumn("raw_value", F.col("value")), keep=["message_id", "broker_ts"])
-    writer(parsed, batch_id)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a bounded run (``availableNow``) to finish and surface its error, if any."""
     query.awaitTermination()
@@ -256,7 +195,6 @@ def start_static_join(
     with_group: bool = True,
     with_shift: bool = True,
     available_now: bool = True,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream-static left joins against dimensions fixed at start, into an append-only file sink.
@@ -264,7 +202,7 @@ def start_static_join(
     The dimensions are broadcast after a size check; the file sink's commit
     log makes the output exactly-once across restarts.
     """
-    samples = valid_samples(parsed_stream(messages, dedup_delay))
+    samples = valid_samples(parsed_stream(messages))
     if with_group:
         samples = join_node_group(samples, dims.nodes, checked_broadcast(dims.nodes))
     if with_shift:
@@ -305,14 +243,13 @@ def start_partial_aggregate(
     path: str,
     checkpoint: str,
     available_now: bool = True,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     keep: list[str] | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``partials`` on every parsed micro-batch and store them (see :class:`PartialAggregateWriter`)."""
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
-    stream = parsed_stream(messages, dedup_delay, keep).writeStream.outputMode("append")
+    stream = parsed_stream(messages, keep).writeStream.outputMode("append")
     stream = stream.option("checkpointLocation", checkpoint).foreachBatch(PartialAggregateWriter(partials, path))
     if available_now:
         stream = stream.trigger(availableNow=True)
@@ -485,14 +422,13 @@ def start_console_preview(
     checkpoint: str,
     num_rows: int = 20,
     available_now: bool = False,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Print the enriched stream to the console, ``num_rows`` per micro-batch, cells untruncated.
 
     For watching the feed on its own; the stored view's job prints from the
     same persisted batch it writes (``console_rows``) to read the log once.
     """
-    samples = valid_samples(parsed_stream(messages, dedup_delay))
+    samples = valid_samples(parsed_stream(messages))
     enriched = join_shift(
         join_node_group(samples, dims.nodes, checked_broadcast(dims.nodes)), dims.slots, checked_broadcast(dims.slots)
     ).select(*REALTIME_COLUMNS)

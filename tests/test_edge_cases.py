@@ -216,18 +216,6 @@ def test_unique_sources_skip_the_dedup_shuffle(spark, sf001):
     assert "Exchange" not in plan
 
 
-def test_broker_slack_bounds_the_scan(spark, sf001):
-    from nodepulse.sources import logs
-
-    metric = logs.read_table(spark, sf001, "metric_messages")
-    spec = logs.read_table(spark, sf001, "spec_messages")
-    whole = batch.batch_view_daily(metric, spec)
-    bounded = batch.batch_view_daily(metric, spec, broker_slack="1 day")
-    assert whole.exceptAll(bounded).count() == 0 and bounded.exceptAll(whole).count() == 0
-    plan = bounded._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(broker_ts), GreaterThanOrEqual(broker_ts," in plan
-
-
 def test_batch_view_append_mode_adds_rows(spark, sf001):
     from nodepulse.config import fresh_dir
     from nodepulse.sources import logs
