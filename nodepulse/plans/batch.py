@@ -193,7 +193,9 @@ def ingest_metric_samples(metric_messages: DataFrame, samples_path: str, quarant
 
     Each distinct message id lands in exactly one of them.  Both are written
     with dynamic partition overwrite, so a re-run over the same log rewrites the
-    same partitions with the same rows and appends nothing.  Later jobs can read
+    same partitions with the same rows and appends nothing.  Samples are also
+    partitioned by the date they reached the broker: a later log adds its late
+    samples to stored days, as long as each run reads whole broker dates.  Later jobs can read
     one business date of samples with partition pruning instead of the log.
     The log arrives in broker order, so each task touches few dates and no
     extra shuffle is spent on the layout.
@@ -201,10 +203,10 @@ def ingest_metric_samples(metric_messages: DataFrame, samples_path: str, quarant
     samples = parse_metric_lines(metric_messages, keep=["message_id", "broker_ts"])
     (
         samples.withColumn("business_date", business_date("ts"))
-        .select(*SAMPLE_TABLE_COLUMNS)
+        .select(*SAMPLE_TABLE_COLUMNS, F.to_date("broker_ts").alias("broker_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("business_date")
+        .partitionBy("business_date", "broker_date")
         .parquet(samples_path)
     )
     write_quarantine(metric_messages, quarantine_path)

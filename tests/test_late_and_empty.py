@@ -45,6 +45,14 @@ def test_a_day_without_samples_is_stored_empty_and_clears_old_rows(spark):
     assert batch.read_batch_view(spark, path).count() == 0
 
 
+def test_a_later_log_adds_late_samples_to_a_stored_day(spark):
+    path, bad = fresh_dir(spark, "samples"), fresh_dir(spark, "quarantine")
+    for _ in range(2):
+        for ids in (range(1, 11), [2000]):  # the last arrives a day after the others, with the same event time
+            batch.ingest_metric_samples(messages(spark, ids), path, bad)
+        assert sorted(r.message_id for r in batch.read_samples(spark, path).collect()) == [*range(1, 11), 2000]
+
+
 def test_day_names_with_any_accent(spark):
     days = spark.createDataFrame([("mãrtes",), ("MIÉRCOLES ",), ("sábado",), ("noday",), (None,)], "day string")
     assert [r[0] for r in days.select(dimensions.day_index(F.col("day"))).collect()] == [1, 2, 5, None, None]
