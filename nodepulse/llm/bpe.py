@@ -7,7 +7,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import regex
@@ -82,7 +82,7 @@ class Codec:
         self.start()
 
     def start(self) -> None:
-        self.words = Remembered(lambda new: map(self.encode_plain, new))
+        self.words = Encodings(self.encode_word)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "words"}
@@ -100,64 +100,77 @@ class Codec:
         parts, joined, end = [self.bytes[b] for b in piece], self.joined, len(piece)
         bits = end.bit_length()
         low = (1 << bits) - 1
-        heap = [joined[a][b] << bits | i for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if b in joined[a]]
+        heap = [joined[a][b] << bits | i for i, (a, b) in enumerate(pairwise(parts)) if b in joined[a]]
         heapify(heap)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        parts.append(-1)  # follows the last part and can't be joined
+        after, before = list(range(1, end + 2)), list(range(-1, end))
+        parts.append(-1)  # follows the last part, precedes the first, and can't be joined
         while heap:
             r = heappop(heap)
             i = r & low
             r >>= bits
             j = after[i]
-            if joined[parts[i]].get(parts[j]) != r:
+            ups = joined[parts[i]]
+            if parts[j] not in ups or ups[parts[j]] != r:
                 continue
             parts[i], parts[j] = r, -1
-            after[i] = k = after[j] if j < end else end
+            after[i] = k = after[j]
+            before[k], h = i, before[i]
             ups = joined[r]
-            if k < end:
-                before[k] = i
-                if parts[k] in ups:
-                    heappush(heap, ups[parts[k]] << bits | i)
-            h = before[i]
-            if h >= 0 and r in joined[parts[h]]:
-                heappush(heap, joined[parts[h]][r] << bits | h)
+            if parts[k] in ups:
+                heappush(heap, ups[parts[k]] << bits | i)
+            ups = joined[parts[h]]
+            if r in ups:
+                heappush(heap, ups[r] << bits | h)
         return [part for part in parts if part >= 0]
 
-    def encode_plain(self, text: str) -> tuple[int, ...]:
-        out: list[int] = []
-        for piece in PIECES(text):
-            data = piece.encode()
-            place = self.table.place(data)
-            if place >= 0:
-                out.append(self.ids[place])
-            else:
-                out += self.merge(data)
-        return tuple(out)
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        pieces = PIECES(word)
+        if len(pieces) > 1:
+            return tuple(chain.from_iterable(map(self.words.__getitem__, pieces)))
+        data = word.encode()
+        place = self.table.place(data)
+        return (self.ids[place],) if place >= 0 else tuple(self.merge(data))
 
     def encode(self, text: str) -> list[int]:
         """The text's token ids."""
-        return list(chain.from_iterable(self.words(text)))
+        return list(chain.from_iterable(map(self.words.__getitem__, split_words(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+class Encodings(dict):
+    """The encodings of the strings met so far, made when first asked for; all are dropped once ``limit`` are held."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]], limit: int = 800_000):
+        self.encode, self.limit = encode, limit
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        if len(self) >= self.limit:
+            self.clear()
+        found = self[text] = self.encode(text)
+        return found
+
+
+def split_words(text: str) -> list[str]:
+    """The text in parts that can be encoded separately and repeat often.
+
+    A text may be cut before each blank that stands alone between other characters,
+    because every piece that the split pattern finds ends there.  Where white space
+    runs on, the pattern itself cuts the text.
+    """
+    return text.replace(" ", "\0 ").split("\0") if "\0" not in text and not WIDE(text) else PIECES(text)
+
+
 class Remembered:
-    """Encodings of the words met last, so that only new words have to be encoded."""
+    """Encodings of the words met last, so that only new words have to be encoded, many at once."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int):
         self.encode, self.limit, self.recent, self.older = encode, limit, {}, {}
 
     def __call__(self, text: str) -> list:
-        """The encodings of the text's words, in order.
-
-        A text may be cut before each blank that stands alone between other characters,
-        because every piece that the split pattern finds ends there.  Where white space
-        runs on, the pattern itself cuts the text.
-        """
-        plain = "\0" not in text and not WIDE(text)
-        words = text.replace(" ", "\0 ").split("\0") if plain else PIECES(text)
-        recent = self.recent
+        """The encodings of the text's words, in order."""
+        words, recent = split_words(text), self.recent
         try:
             return [recent[w] for w in words]
         except KeyError:
