@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
 
@@ -162,28 +162,6 @@ def split_words(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0") if "\0" not in text and not WIDE(text) else PIECES(text)
 
 
-class Remembered:
-    """Encodings of the words met last, so that only new words have to be encoded, many at once."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int):
-        self.encode, self.limit, self.recent, self.older = encode, limit, {}, {}
-
-    def __call__(self, text: str) -> list:
-        """The encodings of the text's words, in order."""
-        words, recent = split_words(text), self.recent
-        try:
-            return [recent[w] for w in words]
-        except KeyError:
-            missing = {w for w in words if w not in recent}
-        new = [w for w in missing if w not in self.older]
-        recent.update((w, self.older[w]) for w in missing if w in self.older)
-        recent.update(zip(new, self.encode(new), strict=True))
-        found = [recent[w] for w in words]
-        if len(recent) > self.limit:
-            self.recent, self.older = {}, recent
-        return found
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary of a file with one base64 token and its rank in each line."""
     with open(path, "rb") as lines:

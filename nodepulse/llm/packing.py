@@ -3,46 +3,67 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import combinations_with_replacement
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from nodepulse.llm.arrays import stored
-from nodepulse.llm.bpe import Remembered
+from nodepulse.llm.bpe import SPLIT
 
 END = array("I", [0]).tobytes()  # the id after each document
 COMMON = 48  # lengths that combinations of three are built from
 SWEEPS = 60
+LONG_SPACE = re.compile(r"\s{10000}")
 PIECE = ("skip", "length", "sequence", "offset")
 TABLE = "length int, first bigint, last bigint, sequence bigint, offset bigint, rest_run boolean"
 
 
-def tokenised(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
-    """For each document its number of tokens, the checksums of its full windows, and the ids of the rest."""
+@cache
+def encoder(tokenizer: str) -> Callable[[str], bytes]:
+    """Encodes a text as the byte-level ``tokenizer`` (its JSON text) does, without special tokens, into 32-bit ids.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    The same vocabulary as ranks gives the same ids in a third of the time, but not
+    where white space runs on without end, so such texts go to the tokenizer itself.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    model = Tokenizer.from_str(tokenizer)
+    model.encode_special_tokens = True  # their strings in a text are ordinary text
+    # The alphabet writes printable bytes as themselves and the others, in order, as characters from 256 on.
+    letters = sorted(ByteLevel.alphabet())
+    others = [b for b in range(256) if chr(b) not in letters]
+    byte_of = {c: ord(c) if ord(c) < 256 else others[ord(c) - 256] for c in letters}
+    vocabulary = model.get_vocab(with_added_tokens=False)
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items()}
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> bytes:
+        wide = LONG_SPACE.search(text)
+        return array("I", model.encode(text, add_special_tokens=False).ids if wide else fast.encode_ordinary(text)).tobytes()
+
+    return encode
 
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True  # their strings in a text are ordinary text
 
-        def encode(words: list[str]) -> Iterator[bytes]:
-            for word in model.encode_batch_fast(words, add_special_tokens=False):
-                yield array("I", word.ids).tobytes()
+def tokenised(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
+    """For each document its number of tokens, the checksums of its full windows, and the ids of the rest."""
 
-        words, step = Remembered(encode, 300_000), 4 * window
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, step = encoder(tokenizer), 4 * window
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(i, 256), []
                 for text in part["text"]:
-                    ids = b"".join(words(text.as_py())) + END
+                    ids = encode(text.as_py()) + END
                     whole = len(ids) // step * step
                     rows.append((len(ids) // 4, [zlib.crc32(ids[k : k + step]) for k in range(0, whole, step)], ids[whole:]))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, zip(*rows, strict=True), types)], names=names)
@@ -172,6 +193,3 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024) -> DataF
         F.col("p.offset").alias("offset"),
     )
     return whole.union(laid)
-
-
-

@@ -104,6 +104,14 @@ def test_every_token_is_packed_once(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, text_of).count() == 0
 
 
+def test_long_white_space_is_encoded_by_the_tokenizer_itself():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    model = Tokenizer.from_str(tokenizer)
+    for text in ("a" + " " * 2_000_000 + "b", " \n" * 6000, "été\u2003 42"):
+        assert packing.encoder(tokenizer)(text) == np.array(model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 def test_language_of_held_out_documents(spark):
     languages = {"en": "the of and that with this", "de": "der und nicht mit einer ist", "fr": "les des une est dans pour"}
     rng = np.random.default_rng(0)
