@@ -277,28 +277,28 @@ def learned_anomaly_model(
     )
 
 
-def node_profile_clusters(filled_or_samples: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
-    """Cluster nodes by the shape of their weekly sample profile with k-means.
+def node_profile_clusters(samples: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
+    """Cluster nodes by the shape of their weekly load with k-means.
 
-    A node's profile is its share of samples in each of the 168 hours of the
-    week (so the shape counts, not the volume).  Spark ML's k-means iterates
-    assignments until they stop moving (or ``max_iter``); training is
-    distributed over the node profiles.
+    For each of the 168 hours of the week, a node's profile holds how far its
+    indicators' means lie from their usual level, in standard deviations and averaged
+    over its indicators; hours without samples count as usual.  Assignments iterate
+    until no centre moves.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    counts = filled_or_samples.groupBy("node", week_hour("ts").alias("week_hour")).agg(F.count(F.lit(1)).alias("n"))
-    per_node = counts.groupBy("node").agg(
-        F.map_from_entries(F.collect_list(F.struct("week_hour", "n"))).alias("_m"), F.sum("n").alias("_total")
+    hourly = samples.groupBy("node", "indicator", week_hour("ts").alias("week_hour")).agg(
+        F.avg("value").alias("level"), F.count(F.lit(1)).alias("n")
     )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(167)), lambda h: F.coalesce(F.element_at("_m", h), F.lit(0)) / F.col("_total")
-    )
-    features = per_node.select("node", "_total", array_to_vector(profile).alias("features"))
-    n_nodes = features.count()
-    kk = max(1, min(k, n_nodes))
-    model = KMeans(k=kk, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
-    return model.transform(features).select(
-        "node", F.col("cluster").cast("int").alias("cluster"), F.col("_total").cast("long").alias("samples")
+    series = Window.partitionBy("node", "indicator")  # 168 rows at most
+    usual, spread = F.avg("level").over(series), F.stddev_pop("level").over(series)
+    departures = hourly.withColumn("departure", F.when(spread > 0, (F.col("level") - usual) / spread).otherwise(0.0))
+    by_hour = departures.groupBy("node", "week_hour").agg(F.avg("departure").alias("departure"), F.sum("n").alias("n"))
+    per_node = by_hour.groupBy("node").agg(  # 168 entries at most
+        F.map_from_entries(F.collect_list(F.struct("week_hour", "departure"))).alias("_m"), F.sum("n").alias("samples")
     )
+    profile = F.transform(F.sequence(F.lit(0), F.lit(167)), lambda h: F.coalesce(F.element_at("_m", h), F.lit(0.0)))
+    features = per_node.select("node", "samples", array_to_vector(profile).alias("features"))
+    kmeans = KMeans(k=max(1, min(k, features.count())), seed=seed, maxIter=max_iter, tol=0.0, predictionCol="cluster")
+    return kmeans.fit(features).transform(features).select("node", F.col("cluster").cast("int").alias("cluster"), "samples")

@@ -28,6 +28,7 @@ ENRICHED_COLUMNS = [
 ]
 
 REALTIME_COLUMNS = ["message_id", "ts", "shift", "node_group", "node", "indicator", "value"]
+REALTIME_SCHEMA = "message_id bigint, ts timestamp, shift string, node_group string, node string, indicator string, value double"
 
 
 def join_node_group(samples: DataFrame, nodes: DataFrame, broadcast_nodes: DataFrame | None = None) -> DataFrame:

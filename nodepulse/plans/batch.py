@@ -30,6 +30,7 @@ from nodepulse.operators.dimensions import node_dimension, shift_bounds, shift_d
 from nodepulse.operators.enrich import fill_unassigned, join_node_group, join_shift
 
 DEFAULT_AS_OF = "2025-02-13 09:00:00"
+STATS = ("min", "avg", "max", "count")
 
 
 @dataclass
@@ -231,6 +232,48 @@ def batch_view_from_samples(samples: DataFrame, spec_messages: DataFrame, as_of=
     return aggregate_view(enrich_filled(day, load_dimensions(spec_messages)))
 
 
+def ingest_day(metric_messages: DataFrame, day: dt.date, samples_path: str, quarantine_path: str) -> None:
+    """Add the messages that reached the broker on ``day`` to the stored tables; a repeated load changes nothing."""
+    arrived = (F.col("broker_ts") >= F.lit(day).cast("timestamp")) & (
+        F.col("broker_ts") < F.lit(day + dt.timedelta(days=1)).cast("timestamp")
+    )
+    ingest_metric_samples(metric_messages.where(arrived), samples_path, quarantine_path)
+
+
+def load_report(spark: SparkSession, samples_path: str) -> DataFrame:
+    """Per load and business date, the samples added and those stored once that load was done.
+
+    Each load's samples lie in partitions of their own, so the stored table itself tells
+    both, for loads made in the order of their dates.
+    """
+    stored = spark.read.option("basePath", samples_path).parquet(samples_path)
+    added = stored.groupBy(F.col("broker_date").alias("load_date"), "business_date").agg(F.count("*").alias("added"))
+    so_far = Window.partitionBy("business_date").orderBy("load_date")
+    return added.withColumn("stored", F.sum("added").over(so_far))
+
+
+def batch_view_corrections(metric_messages: DataFrame, spec_messages: DataFrame, batch_runs: DataFrame) -> DataFrame:
+    """Batch-view rows that samples arriving after a date's first run added or changed.
+
+    One aggregate gives both versions of a row: the published one counts only samples
+    that had reached the broker by the first run of the date.
+    """
+    first_runs = run_dates(batch_runs).groupBy("business_date").agg(F.min("as_of").alias("first_as_of"))
+    samples = parse_metric_lines(metric_messages, keep=["message_id", "broker_ts"])
+    dated = samples.withColumn("business_date", business_date("ts")).join(checked_broadcast(first_runs), "business_date")
+    in_time = F.col("broker_ts") <= F.col("first_as_of")
+    filled = enrich_filled(dated.withColumn("in_time", in_time), load_dimensions(spec_messages))
+    published = F.when(F.col("in_time"), F.col("value"))
+    rows = filled.groupBy("business_date", *VIEW_KEYS).agg(
+        F.max("in_time").alias("_was_there"),
+        *(x.alias(f"published_{n}") for x, n in zip(value_stats(published), STATS, strict=True)),
+        *(x.alias(f"corrected_{n}") for x, n in zip(value_stats(), STATS, strict=True)),
+    )
+    rows = rows.withColumn("published_count", F.when(F.col("_was_there"), F.col("published_count")))
+    changed = ~F.col("published_count").eqNullSafe(F.col("corrected_count"))
+    return rows.where(changed).drop("_was_there")
+
+
 def create_sql_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare a SQL table over stored batch-view files and register every date partition.
 

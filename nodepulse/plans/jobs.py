@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from nodepulse.config import fresh_dir, shuffle_partitions, use_utc
 from nodepulse.functions import lines, specs, timekeys
-from nodepulse.operators import aggregates, analytics, dimensions, enrich, reports, upsert
+from nodepulse.operators import aggregates, analytics, dimensions, enrich, handover, registry, reports, series, upsert
 from nodepulse.plans import batch, serving
 from nodepulse.sources import logs
-from nodepulse.streaming import realtime
+from nodepulse.streaming import alerts, realtime, upkeep
 
 SPAN_START = "2025-02-03 00:00:00"
 SPAN_END = "2025-03-03 00:00:00"
@@ -132,6 +132,16 @@ def ingest_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.read_samples(spark, samples_path)
 
 
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the log one arrival date at a time into stored tables; what each load added, by business date."""
+    samples_path, bad_path = fresh_dir(spark, "samples"), fresh_dir(spark, "quarantine")
+    metric = _metric(spark, tables_dir)
+    days = metric.select(F.to_date("broker_ts").alias("day")).distinct().orderBy("day").collect()  # a row for each load
+    for (day,) in days:
+        batch.ingest_day(metric, day, samples_path, bad_path)
+    return batch.load_report(spark, samples_path)
+
+
 # --- time keys --------------------------------------------------------------
 
 
@@ -345,6 +355,12 @@ def sql_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(aggregates.BATCH_VIEW_COLUMNS)} FROM {name}")
 
 
+def batch_view_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch-view figures that late samples changed after their first publication, before and after."""
+    runs = _read(spark, tables_dir, "batch_runs")
+    return batch.batch_view_corrections(_metric(spark, tables_dir), _spec(spark, tables_dir), runs)
+
+
 def batch_run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each requested run's business date, and which run's output is final for that date."""
     return batch.batch_run_plan(_read(spark, tables_dir, "batch_runs"))
@@ -518,6 +534,38 @@ def stream_spec_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(log_path)
 
 
+def realtime_table_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The real-time view kept in a named table of six columns, read back by its name."""
+    use_utc(spark)
+    path, ckpt, name = fresh_dir(spark, "realtime-table"), fresh_dir(spark, "realtime-ckpt"), f"realtime_{uuid.uuid4().hex}"
+    q = realtime.start_realtime_view(
+        logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages")),
+        lambda: logs.read_table(spark, tables_dir, "spec_messages"),
+        path,
+        ckpt,
+        available_now=True,
+        state_partitions=_state_partitions(spark),
+        columns=upkeep.TABLE_COLUMNS,
+    )
+    realtime.run_to_end(q)
+    upkeep.create_realtime_table(spark, name, path)
+    return upkeep.read_realtime_table(spark, name)
+
+
+def realtime_view_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored real-time view after deleting the samples that the batch runs have taken in."""
+    path = _run_realtime(spark, tables_dir)
+    upkeep.expire_realtime_view(spark, path, _metric(spark, tables_dir), _read(spark, tables_dir, "batch_runs"))
+    return realtime.read_realtime_view(spark, path).select(*enrich.REALTIME_COLUMNS)
+
+
+def stream_limit_alerts(
+    spark: SparkSession, tables_dir: str, suffix: str = "percent-used", limit: float = 60
+) -> DataFrame:
+    """When each node's usage passed the limit and fell back, from peaks that the stream keeps."""
+    return alerts.limit_alerts(_stream_partials(spark, tables_dir, alerts.peak_partials(suffix)), limit)
+
+
 # --- serving ----------------------------------------------------------------
 
 
@@ -636,6 +684,18 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_arrival_report(_samples(spark, tables_dir, ["message_id", "broker_ts"]), runs)
 
 
+def shift_handover_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each worked shift as a whole, with its peak node and the same shift a week before."""
+    dims = _dims(spark, tables_dir)
+    return handover.shift_handover_report(_samples(spark, tables_dir), dims.nodes, dims.bounds)
+
+
+def node_registry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silent, unregistered and misspelt nodes, from the log and all specifications."""
+    spec = _spec(spark, tables_dir).unionByName(_read(spark, tables_dir, "spec_updates"))
+    return registry.node_registry_audit(_samples(spark, tables_dir), batch.load_dimensions(spec).nodes)
+
+
 # --- analytics --------------------------------------------------------------
 
 
@@ -674,6 +734,11 @@ def capacity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.capacity_trend(_samples(spark, tables_dir))
 
 
+def hourly_load_series(spark: SparkSession, tables_dir: str, max_gap: int = 6) -> DataFrame:
+    """Unbroken hourly load per node and indicator, short gaps bridged."""
+    return series.hourly_load_series(lines.parse_metric_lines(_read(spark, tables_dir, "load_messages")), max_gap)
+
+
 def top_nodes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three nodes with the highest mean of each indicator per business date."""
     return analytics.top_nodes_daily(_samples(spark, tables_dir))
@@ -696,7 +761,7 @@ def learned_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def node_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nodes grouped by the shape of their weekly sample profile (k-means)."""
+    """Nodes grouped by the shape of their weekly load (k-means)."""
     return analytics.node_profile_clusters(_samples(spark, tables_dir))
 
 

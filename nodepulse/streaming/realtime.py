@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,9 +23,11 @@ from nodepulse.config import checked_broadcast, shuffle_partitions
 from nodepulse.functions.lines import SAMPLE_COLUMNS, parse_lines
 from nodepulse.functions.timekeys import hour_label
 from nodepulse.operators.aggregates import VIEW_KEYS
-from nodepulse.operators.enrich import REALTIME_COLUMNS, join_node_group, join_shift, project_enriched
+from nodepulse.operators.enrich import REALTIME_COLUMNS, REALTIME_SCHEMA, join_node_group, join_shift, project_enriched
 from nodepulse.plans.batch import Dimensions, load_dimensions
 
+CLOCK_SKEW = "10 minutes"  # how far a sample may be dated after its broker time
+
 FILE_FORMATS = {"parquet", "orc", "json", "csv"}
 
 
@@ -67,7 +69,8 @@ def write_batch_folder(
     batch replaces its output; ``partition_by`` adds sub-folders inside it
     (the real-time view uses the event date, so lookups prune to one date).
     Other formats (for example a Cassandra table keyed on the sample) are
-    appended with ``options`` and rely on the table's key for idempotence.
+    appended with ``options``, without further columns, and rely on the table's key
+    for idempotence.
     """
     if fmt in FILE_FORMATS:
         writer = batch.write.mode("overwrite").format(fmt).options(**(options or {}))
@@ -75,9 +78,7 @@ def write_batch_folder(
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{path}/batch_id={batch_id}")
     else:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").format(fmt).options(
-            **(options or {})
-        ).save()
+        batch.write.mode("append").format(fmt).options(**(options or {})).save()
 
 
 def with_event_date(enriched: DataFrame) -> DataFrame:
@@ -91,11 +92,18 @@ def read_batch_folders(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return df.withColumn("batch_id", F.col("batch_id").cast("long")) if "batch_id" in df.columns else df
 
 
+def read_realtime_view(spark: SparkSession, path: str) -> DataFrame:
+    """The stored real-time view with ``batch_id`` and ``event_date``, also if it has no rows."""
+    return spark.read.schema(f"{REALTIME_SCHEMA}, batch_id bigint, event_date date").option("basePath", path).parquet(path)
+
+
 class RealtimeViewWriter:
     """The ``foreachBatch`` function of the real-time view.
 
     ``spec_source`` returns the specification log; it is called for every
     micro-batch, so newly published records take effect at the next batch.
+    ``columns`` names the stored columns and the view's column each holds; without it
+    the view's own are stored, in folders by event date.
     """
 
     def __init__(
@@ -107,8 +115,10 @@ class RealtimeViewWriter:
         quarantine_path: str | None = None,
         console_rows: int = 0,
         more_sinks: tuple[str, ...] = (),
+        columns: dict[str, str] | None = None,
     ) -> None:
         self.spec_source = spec_source
+        self.columns = columns
         self.more_sinks = more_sinks
         self.sink_path = sink_path
         self.sink_format = sink_format
@@ -127,10 +137,11 @@ class RealtimeViewWriter:
             return
         dims = self.dimensions()
         enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots).select(*REALTIME_COLUMNS).persist()
+        rows, folders = with_event_date(enriched), ["event_date"]
+        if self.columns:
+            rows, folders = enriched.select(*(F.col(x).alias(name) for name, x in self.columns.items())), None
         for path in (self.sink_path, *self.more_sinks):
-            write_batch_folder(
-                with_event_date(enriched), batch_id, path, self.sink_format, self.sink_options, ["event_date"]
-            )
+            write_batch_folder(rows, batch_id, path, self.sink_format, self.sink_options, folders)
         if self.console_rows:
             print(f"-- micro-batch {batch_id}")
             enriched.show(self.console_rows, truncate=False)
@@ -156,6 +167,7 @@ def start_realtime_view(
     console_rows: int = 0,
     more_sinks: tuple[str, ...] = (),
     state_partitions: int | None = None,
+    columns: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the streaming job in append mode.
 
@@ -169,7 +181,9 @@ def start_realtime_view(
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
-    writer = RealtimeViewWriter(spec_source, sink_path, sink_format, sink_options, quarantine_path, console_rows, more_sinks)
+    writer = RealtimeViewWriter(
+        spec_source, sink_path, sink_format, sink_options, quarantine_path, console_rows, more_sinks, columns
+    )
     stream = parsed_stream(messages).writeStream.outputMode("append")
     stream = stream.option("checkpointLocation", checkpoint).foreachBatch(writer)
     if available_now:
@@ -297,27 +311,38 @@ def combine_node_seen(partials: DataFrame) -> DataFrame:
     )
 
 
+def runs_ahead(max_clock_skew: str) -> Column:
+    return F.col("ts") > F.col("broker_ts") + F.expr(f"INTERVAL {max_clock_skew}")
+
+
+def start_fast_clocks(
+    messages: DataFrame, sink_path: str, checkpoint: str, max_clock_skew: str = CLOCK_SKEW
+) -> StreamingQuery:
+    """Store the samples that the watermarked statistics leave out because their clock runs ahead."""
+    samples = valid_samples(parse_lines(messages, keep=["message_id", "broker_ts"])).where(runs_ahead(max_clock_skew))
+    writer = samples.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start(sink_path)
+
+
 def start_watermarked_hourly(
     messages: DataFrame,
     dims: Dimensions,
     sink_path: str,
     checkpoint: str,
     lateness: str = "2 hours",
-    max_clock_skew: str = "1 day",
+    max_clock_skew: str = CLOCK_SKEW,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly statistics with an event-time lateness bound, each hour emitted once it closes.
 
     One watermark on event time bounds both the de-duplication state and the
-    open hours.  Samples dated more than ``max_clock_skew`` after their broker
-    time come from a wrong clock; they are left out here, since one of them
-    would move the watermark years ahead and drop every later sample.
+    open hours.  A sample dated more than ``max_clock_skew`` after its broker time
+    comes from a clock that runs ahead and would close hours that others still report;
+    :func:`start_fast_clocks` keeps such samples.
     """
-    parsed = parse_lines(messages, keep=["message_id", "broker_ts"])
-    samples = valid_samples(parsed)
-    sane = samples.where(F.col("ts") <= F.col("broker_ts") + F.expr(f"INTERVAL {max_clock_skew}"))
-    deduped = sane.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["message_id"])
+    samples = valid_samples(parse_lines(messages, keep=["message_id", "broker_ts"]))
+    deduped = samples.where(~runs_ahead(max_clock_skew)).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["message_id"])
     enriched = join_shift(
         join_node_group(deduped, dims.nodes, checked_broadcast(dims.nodes)), dims.slots, checked_broadcast(dims.slots)
     )
