@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import math
 import os
+import statistics
 
 import pytest
 
@@ -80,10 +81,20 @@ def test_value_forecast(spark, T):
 
 
 def test_node_clusters_are_a_fixed_point(spark, T):
-    counts = collections.defaultdict(lambda: [0] * 168)
+    values = collections.defaultdict(lambda: collections.defaultdict(list))
     for s in T["samples"].values():
-        counts[s["node"]][bf.week_hour(s["epoch"])] += 1
-    profiles = {n: [c / sum(v) for c in v] for n, v in counts.items()}
+        values[s["node"], s["indicator"]][bf.week_hour(s["epoch"])].append(s["value"])
+    departures = collections.defaultdict(lambda: [[] for _ in range(168)])
+    for (node, _), hours in values.items():
+        known = {h: [x for x in found if x is not None] for h, found in hours.items()}
+        levels = {h: sum(found) / len(found) for h, found in known.items() if found}
+        spread = statistics.pstdev(levels.values()) if levels else 0
+        for h in hours:
+            if not spread:
+                departures[node][h].append(0.0)
+            elif h in levels:
+                departures[node][h].append((levels[h] - statistics.fmean(levels.values())) / spread)
+    profiles = {n: [statistics.fmean(x) if x else 0.0 for x in hours] for n, hours in departures.items()}
     got = {r.node: r.cluster for r in jobs.node_profile_clusters(spark, T["dir"]).collect()}
     assert set(got) == set(profiles)
     members = collections.defaultdict(list)
@@ -95,8 +106,8 @@ def test_node_clusters_are_a_fixed_point(spark, T):
         return sum((x - y) ** 2 for x, y in zip(a, b))
 
     misplaced = [n for n, c in got.items() if min(centroids, key=lambda k: dist(profiles[n], centroids[k])) != c
-                 and dist(profiles[n], centroids[c]) > min(dist(profiles[n], v) for v in centroids.values()) + 1e-12]
-    assert len(misplaced) <= max(1, len(got) // 20)
+                 and dist(profiles[n], centroids[c]) > min(dist(profiles[n], v) for v in centroids.values()) + 1e-9]
+    assert misplaced == []
 
 
 def test_watermarked_hourly_emits_closed_hours(spark, T):
