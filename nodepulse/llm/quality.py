@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ POSITION = (1 << 26) - 1  # the bits of a sorted window that hold its position i
 
 COUNTS = ("_n_words", "_word_chars", "_n_symbols", "_n_lines", "_n_dup_lines", "_n_repeat_words")
 
-HOLDOUT = 100_000  # labelled documents that cutoffs are certified on, about
 FALSE_REJECTIONS = 0.01  # the share of good documents that may be rejected in a stratum, over all signals
 CONFIDENCE = 0.95  # that this holds for every stratum and signal at once
 GRID = 20  # cutoffs tried for each signal, equally spaced up to the most given here
@@ -81,18 +82,35 @@ def signals() -> dict[str, Column]:
     }
 
 
+def log_tail(k: Column, n: Column, rate: float) -> Column:
+    """The logarithm of the chance of ``k`` or fewer hits in ``n`` draws, for ``k`` up to ``rate * n``.
+
+    The sum is kept as a multiple of its next term and that term as a logarithm, so
+    neither underflows however large ``n`` is.
+    """
+
+    def growth(i: Column) -> Column:  # from the term of i hits to the next
+        return (n - i) / (i + 1) * (rate / (1 - rate))
+
+    state = F.aggregate(
+        F.sequence(F.lit(0).cast("bigint"), k),
+        F.struct((n * math.log1p(-rate)).alias("term"), F.lit(0.0).alias("sum")),
+        lambda a, i: F.struct((a["term"] + F.log(growth(i))).alias("term"), ((a["sum"] + 1) / growth(i)).alias("sum")),
+    )
+    return state["term"] + F.log(state["sum"])
+
+
 def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     """For each stratum the lowest cutoff of each signal that surely rejects few good documents.
 
     With k of n good documents above a cutoff, it is certified if a true rate at the
     limit would give k or fewer with less than the error left to one test, which is
     shared out over all strata, signals and cutoffs.  Where nothing can be certified
-    there is no cutoff.
+    there is no cutoff.  All labelled documents count.
     """
-    share = F.lit(HOLDOUT) / labels.count() if labels.take(1) else F.lit(0)
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    good = labels.where((F.col("quality") == 1) & (chance < share)).select("doc_id").distinct()
-    held = count_signals(docs.join(F.broadcast(good), "doc_id", "left_semi").select("text", F.col(stratum).alias("stratum")))
+    good = labels.where(F.col("quality") == 1).select("doc_id")
+    labelled = docs.join(good, "doc_id", "left_semi").select("text", F.col(stratum).alias("stratum"))
+    held = count_signals(labelled)
     levels = [
         F.struct(F.lit(name).alias("signal"), F.least(F.ceil(value * GRID / SIGNALS[name]), F.lit(GRID + 1)).alias("level"))
         for name, value in signals().items()
@@ -102,7 +120,7 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str) -> DataF
     tried = counts.groupBy("stratum", "signal").agg(
         F.sum("count").alias("n"), F.collect_list(F.struct("level", "count")).alias("levels")
     )
-    strata = F.lit(max(held.select("stratum").distinct().count(), 1))
+    strata = F.lit(max(labelled.select("stratum").distinct().count(), 1))
     limit = FALSE_REJECTIONS / len(SIGNALS)
     error = F.lit((1 - CONFIDENCE) / len(SIGNALS) / GRID) / strata
     tried = tried.select("stratum", "signal", "n", "levels", F.explode(F.sequence(F.lit(1), F.lit(GRID))).alias("cut"))
@@ -110,16 +128,9 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str) -> DataF
         "levels", F.lit(0).cast("bigint"), lambda a, x: a + F.when(x["level"] > F.col("cut"), x["count"]).otherwise(0)
     )
     tried = tried.withColumn("k", above).where(F.col("k") <= limit * F.col("n"))
-    first = F.exp(F.col("n") * F.log(F.lit(1 - limit)))
-    chance = F.aggregate(
-        F.sequence(F.lit(0).cast("bigint"), F.col("k")),
-        F.struct(first.alias("term"), F.lit(0.0).alias("sum")),
-        lambda a, i: F.struct(
-            (a["term"] * (F.col("n") - i) / (i + 1) * (limit / (1 - limit))).alias("term"), (a["sum"] + a["term"]).alias("sum")
-        ),
-        lambda a: a["sum"],
-    )
-    lowest = tried.where(chance <= error).groupBy("stratum", "signal").agg(F.min("cut").alias("cut"))
+    # Spark may evaluate the tail before the filter on k, so k is bounded here too.
+    tail = log_tail(F.least("k", F.floor(limit * F.col("n"))), F.col("n"), limit)
+    lowest = tried.where(tail <= F.log(error)).groupBy("stratum", "signal").agg(F.min("cut").alias("cut"))
     return lowest.groupBy("stratum").agg(
         *(F.max(F.when(F.col("signal") == n, F.col("cut") * most / GRID)).alias(f"_max_{n}") for n, most in SIGNALS.items())
     )

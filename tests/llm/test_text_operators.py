@@ -143,6 +143,26 @@ def test_quality_counts_and_cutoffs(spark, docs, no_docs, texts):
     assert judged.where("_kept != (doc_id % 10 != 0)").count() == 0
 
 
+def test_every_label_counts_for_cutoffs(spark):
+    good = " ".join(f"word{k}" for k in range(60))
+    row = F.when(F.col("id") >= 5000, F.struct(F.lit("short").alias("text"), F.lit("en").alias("lang")))
+    row = row.otherwise(F.struct(F.when(F.col("id") % 10 == 0, good + " #" * 60).otherwise(good).alias("text"), F.lit("la").alias("lang")))
+    docs = spark.range(0, 250_000, 1, 8).select(F.col("id").alias("doc_id"), row.alias("row")).select("doc_id", "row.*")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality"))
+    judged = quality.judge_quality(docs.where("doc_id < 5000 or doc_id % 100 = 1"), labels)
+    assert judged.where("lang = 'la' and _kept != (doc_id % 10 != 0)").count() == 0
+
+
+def test_binomial_tail_of_many_labels(spark):
+    def exact(k, n, p):
+        terms = [math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log1p(-p) for i in range(k + 1)]
+        return max(terms) + math.log(sum(math.exp(x - max(terms)) for x in terms))
+
+    cases = [(0, 1), (0, 4000), (3, 4000), (2400, 1_000_000), (2500, 1_000_000), (24_000, 10_000_000)]
+    rows = spark.createDataFrame(cases, "k bigint, n bigint").select("k", "n", quality.log_tail(F.col("k"), F.col("n"), 0.0025))
+    assert all(math.isclose(found, exact(k, n, 0.0025), rel_tol=1e-5, abs_tol=1e-6) for k, n, found in rows.collect())
+
+
 def test_personal_data_places(spark):
     made = [  # invented addresses and numbers
         (1, "🙂 mail a.b@c.de, 10.0.0.1 and 10.0.0.300; +1 (555) 010-9999"),
