@@ -27,6 +27,7 @@ BLOCKS = set(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup "
     "html li main ol p pre section summary table tbody td tfoot th thead tr ul hr".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 ENDS_P = BLOCKS - {"caption", "tbody", "td", "tfoot", "th", "thead", "tr", "html", "body", "li", "dd", "dt"}
 CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = {"ul", "ol", "dl", "table", "body", "html", "article", "section", "div"}
@@ -117,26 +118,54 @@ def measure(nodes: list[Node]) -> None:
 
 
 def main_node(nodes: list[Node]) -> Node:
-    """The subtree with the greatest sum of densities, widened while what surrounds it is as dense.
+    """The subtree with the greatest sum of densities, widened by what belongs to it in the elements around it.
 
-    The least density on the way from that node to the body is the threshold; an
-    ancestor takes its place if it is an article or main element, or if every other
-    child with text reaches the threshold too.
+    An article or main element around that subtree is taken whole.  Without one, the
+    text is widened up to the body, and each element beside it is judged by itself;
+    those that don't belong to it are marked as skipped.  The least density on the way
+    from the subtree to the body is the threshold.
     """
     top = max(nodes, key=lambda x: x.total or x.density / 2)
     path = [top]
     while path[-1].parent:
         path.append(path[-1].parent)
+    for node in reversed(path[1:]):
+        if node.tag in ("article", "main"):
+            return node
     threshold = min(x.density for x in path)
-    for i in range(len(path) - 1, 0, -1):
-        if path[i].tag in ("article", "main"):
-            return path[i]
-    for node in path[1:]:
-        beside = [x for x in node.children if isinstance(x, Node) and not x.skipped and x.chars and x is not top]
-        if any(x.density < threshold for x in beside):
-            break
-        top = node
-    return top
+    for inner, node in zip(path, path[1:], strict=False):
+        leave_out(node, inner, threshold, top.tag if top.tag in ("article", "main") else None)
+    return path[-1]
+
+
+def leave_out(node: Node, inner: Node, threshold: float, only: str | None) -> None:
+    """Skip the children of ``node`` that don't belong to the text in its child ``inner``.
+
+    Kept are children that reach the threshold, headings and other short blocks with
+    such a child after them in their section, and short paragraphs that follow what is
+    kept.  If the text has an element ``only`` of its own, just further ones are kept.
+    """
+    loose = any(isinstance(x, str) and x.strip() for x in node.children)
+    if only:
+        node.children = [x for x in node.children if isinstance(x, Node)]
+    # Inline elements amid text are parts of its sentences.
+    shown = [x for x in node.children if isinstance(x, Node) and not x.skipped and x.chars]
+    shown = [x for x in shown if x is inner or only or not loose or x.tag in BLOCKS]
+    ahead = dict.fromkeys(HEADINGS, False)  # by rank: whether dense text follows before the next heading of that rank or a higher one
+    after = [False] * len(shown)
+    dense = [x is inner or (x.density >= threshold and only in (None, x.tag)) for x in shown]
+    for i in range(len(shown) - 1, -1, -1):
+        tag = shown[i].tag if shown[i].tag in HEADINGS else HEADINGS[-1]
+        after[i] = ahead[tag]
+        if dense[i]:
+            ahead = dict.fromkeys(HEADINGS, True)
+        elif shown[i].tag in HEADINGS:
+            ahead |= dict.fromkeys(HEADINGS[HEADINGS.index(tag) :], False)
+    kept = False
+    for x, is_dense, followed in zip(shown, dense, after, strict=True):
+        short = not only and 2 * x.linked < x.chars and (followed or (kept and x.tag == "p"))
+        kept = is_dense or (short and len(blocks(x)) == 1)
+        x.skipped = not kept
 
 
 def blocks(node: Node) -> list[str]:

@@ -208,6 +208,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert found[2] == "" and found[4] == "plain"
 
 
+def test_main_text_is_whole_without_an_article_element():
+    half = "<div>" + "".join(f"<p>{c * 299}.</p>" for c in "abcde") + "</div>"
+    links = "<div><h3>More</h3><ul>" + "<li><a href=x>Another page</a></li>" * 5 + "</ul></div>"
+    lines = html.main_text(f"<div><h1>Title</h1>{links}{half}<h2>Part two</h2>{half}<h2>See also</h2>{links}</div>{links}").split("\n")
+    paragraphs = [c * 299 + "." for c in "abcde"]
+    assert lines == ["Title", *paragraphs, "Part two", *paragraphs]
+    assert html.main_text(f"<div><h1>Site</h1><article>{half}</article>{links}</div>").split("\n") == paragraphs
+
+
 def test_url_rules_and_templates(spark):
     rules = {"net/": "allow", "b.net/x/": "block"}
     urls_of = ["http://A.b.net/x/1?q", "https://b.net/y", "c.net/x/", None, "http://b.net", "http://other.org/x/1#t", "http://xb.net/x/1"]
