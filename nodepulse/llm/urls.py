@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = 3  # path segments that a template tells apart
-COMMON = 0.05  # a segment stays as it is if it has this share of its siblings' pages; others become *
+from nodepulse.llm.arrays import stored
+
+LEAST = 5  # pages of a host with the same path segment by which that segment can be judged
 PRIOR = 2.0  # allowed pages that every template is credited with
 BLOCKED = 0.5  # the least share of blocked pages of a template that is rejected
 
@@ -29,23 +30,24 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def path_templates(pages: DataFrame) -> DataFrame:
-    """Add ``parent`` and ``template`` to pages with ``host`` and ``path``.
+def path_templates(paths: DataFrame) -> DataFrame:
+    """Add ``parent`` and ``template``, lists of segments, to rows of ``host``, ``path``, ``n`` (pages) and ``bad``.
 
-    Level by level, segments that are common below their host and prefix are kept and
-    the others, such as ids and titles, become ``*``.  A node keeps at most 1 / COMMON
-    segments, so the table of kept ones stays small however many pages a host has.
+    Segments that recur at their place in a host's paths are kept, and so are those
+    with both labelled and other pages or with both labels.  The others, such as ids
+    and titles, are put together with those of the same label.
     """
-    pages = pages.withColumns({"segments": F.split(F.ltrim("path", F.lit("/")), "/"), "parent": F.lit(""), "template": F.lit("")})
-    for level in range(LEVELS):
-        pages = pages.withColumns({"parent": F.col("template"), "segment": F.coalesce(F.get("segments", F.lit(level)), F.lit(""))})
-        counts = pages.groupBy("host", "parent", "segment").count()
-        totals = counts.groupBy("host", "parent").agg(F.sum("count").alias("total"))
-        kept = counts.join(totals, ["host", "parent"]).where(F.col("count") >= COMMON * F.col("total"))
-        kept = kept.select("host", "parent", "segment", F.col("segment").alias("kept"))
-        pages = pages.join(kept, ["host", "parent", "segment"], "left")
-        pages = pages.withColumn("template", F.concat("parent", F.lit("/"), F.coalesce("kept", F.lit("*")))).drop("kept")
-    return pages.drop("segments", "segment")
+    segments = F.posexplode(F.split(F.btrim("path", F.lit("/")), "/")).alias("place", "segment")
+    parts = paths.select("host", "path", "n", "bad", segments)
+    label = F.coalesce(F.col("bad").cast("int"), F.lit(-1))
+    keys = ["host", "place", "segment"]
+    counts = parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.min(label).alias("low"), F.max(label).alias("high"))
+    kept = stored(counts.where((F.col("n") >= LEAST) | (F.col("low") < F.col("high"))).select(*keys, F.lit(True).alias("kept")), "segments")
+    # No segment has a slash, so none is taken for one of these.
+    name = F.when(F.col("kept"), F.col("segment")).otherwise(F.concat(F.lit("/"), label.cast("string")))
+    named = parts.join(kept, keys, "left").select("host", "path", "n", "bad", F.struct("place", name.alias("name")).alias("part"))
+    whole = named.groupBy("host", "path", "n", "bad").agg(F.sort_array(F.collect_list("part"))["name"].alias("template"))
+    return whole.withColumn("parent", F.slice("template", F.lit(1), F.size("template") - 1))
 
 
 def similar(p: Column, q: Column, n: Column) -> Column:
@@ -53,20 +55,21 @@ def similar(p: Column, q: Column, n: Column) -> Column:
     return F.abs(p - q) <= 2 * F.sqrt(q * (1 - q) / n)
 
 
-def template_verdicts(pages: DataFrame) -> DataFrame:
+def template_verdicts(paths: DataFrame) -> DataFrame:
     """For each ``host``, ``parent`` and ``template`` whether its pages are ``rejected``.
 
-    ``bad`` is true or false for labelled pages and null for others.  Branches of a node
+    ``bad`` is true or false for paths with labelled pages and null for others.  Branches of a node
     whose shares of labelled and of bad pages are both like those of the node are judged
     together, the others each by itself.
     """
     keys = ["host", "parent"]
     sums = [F.sum(x).alias(x) for x in ("n", "labelled", "bad")]
-    one = pages.groupBy(*keys, "template").agg(F.count("*").alias("n"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
+    labelled, bad = (F.sum(F.when(x, F.col("n")).otherwise(0)) for x in (F.col("bad").isNotNull(), F.col("bad")))
+    one = paths.groupBy(*keys, "template").agg(F.sum("n").alias("n"), labelled.alias("labelled"), bad.alias("bad"))
     whole = one.groupBy(*keys).agg(*(F.sum(x).alias(f"all_{x}") for x in ("n", "labelled", "bad")))
     alike = similar(F.col("labelled") / F.col("n"), F.col("all_labelled") / F.col("all_n"), F.col("n"))
     alike = alike & similar(F.col("bad") / F.col("n"), F.col("all_bad") / F.col("all_n"), F.col("n"))
-    one = one.join(whole, keys).withColumn("branch", F.when(alike, F.lit("*")).otherwise(F.col("template")))
+    one = one.join(whole, keys).withColumn("branch", F.when(alike, F.slice("template", 1, 0)).otherwise(F.col("template")))
     merged = one.groupBy(*keys, "branch").agg(*sums)
     rejected = F.col("bad") / (F.col("labelled") + PRIOR) >= BLOCKED
     merged = merged.select(*keys, "branch", rejected.alias("rejected"))
@@ -87,7 +90,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ruled = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
-    rows = path_templates(rows.withColumns({"ruled": ruled, "bad": ruled == "block"}))
-    judged = rows.join(template_verdicts(rows), ["host", "parent", "template"], "left")
+    rows = rows.withColumn("ruled", ruled)
+    paths = rows.groupBy("host", "path", (F.col("ruled") == "block").alias("bad")).agg(F.count("*").alias("n"))
+    paths = stored(path_templates(paths), "templates")
+    unlisted = paths.where("bad IS NULL").join(template_verdicts(paths).where("rejected"), ["host", "parent", "template"])
+    judged = rows.join(unlisted.select("host", "path", "rejected"), ["host", "path"], "left")
     other = F.when(F.col("rejected"), F.lit("block")).otherwise(F.lit("allow"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", other).alias("verdict"))

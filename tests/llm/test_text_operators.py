@@ -226,3 +226,14 @@ def test_url_rules_and_templates(spark):
     assert found[2] == found[3] == ("", "", None, "allow") and found[4] == ("b.net", "", None, "allow")
     assert found[5] == ("other.org", "/x/1", None, "allow") and found[6] == ("xb.net", "/x/1", "net/", "allow")
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_unlisted_sections_are_not_blocked_with_others(spark):
+    rules = {"net/es/": "block", "net/fr/": "block", "deep.org/a/b/c/bad/": "block"}
+    sections = ["es", "fr", *(f"s{k}" for k in range(28))]
+    made = [(f"http://big.net/{s}/{i}", s in ("es", "fr")) for s in sections for i in range(20)]
+    made += [(f"http://big.net/{s}", False) for s in sections[2:]]
+    made += [(f"http://deep.org/a/b/c/{s}/{i}", s == "bad") for s in ("bad", "good") for i in range(20)]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(made)], "page_id int, url string")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()}
+    assert [found[i] == "block" for i in range(len(made))] == [blocked for _, blocked in made]
