@@ -1,16 +1,12 @@
-"""Language-model scores of documents from word and word-pair counts of the corpus.
+"""Language-model scores of documents from the exact word and word-pair counts of the corpus.
 
-Single words are counted exactly.  Counts of word pairs are quantised on a
-logarithmic scale and kept in a Bloom filter that every worker holds: a pair is
-entered once for each level its count reaches, and probing level after level until
-one is missing gives the count back.
+Each distinct pair of words gets its probability once, in a table.  Every worker holds
+the rows of the frequent pairs; the other pairs of each document are joined with it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,73 +16,10 @@ from pyspark.sql import functions as F
 from nodepulse.llm.arrays import Tally, mix, stored, text_bytes, text_slices, words
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text; no word has this hash but by chance
-# Words and pairs holding under one in SHARE of the training tokens stay out of what is
-# broadcast. That many entries, and insertions into the filter, are never exceeded.
-SHARE = 1 << 20
-HASHES = 6
-FILTER_BITS = 1 << 24  # 16 for each insertion
+SHARE = 1 << 20  # pairs with at least one in SHARE of the training tokens are held by every worker; there are SHARE at most
 KEPT = 0.9  # of a pair's counted probability; the rest falls to single words
 
 
-@dataclass
-class CountFilter:
-    """Quantised counts of 64-bit keys in a Bloom filter; a count's level is the log2 of its multiple of ``unit``."""
-
-    bits: np.ndarray
-    unit: float
-
-    @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray, unit: float) -> CountFilter:
-        self = cls(np.zeros(FILTER_BITS, dtype=bool), unit)
-        levels = np.floor(np.log2(np.maximum(counts / unit, 1))).astype(np.int64)
-        for level in range(int(levels.max(initial=-1)) + 1):
-            for i in range(HASHES):
-                self.bits[self.places(keys[levels >= level], level, i)] = True
-        return self
-
-    @staticmethod
-    def places(keys: np.ndarray, level: int, i: int) -> np.ndarray:
-        one = mix(keys + np.uint64((level + 1) * 0xD1342543DE82EF95 % 2**64))
-        two = (one >> np.uint64(32)) | np.uint64(1)
-        return ((one + np.uint64(i) * two) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The lower end of each key's count level, 0 for keys that were not entered."""
-        found, left, level = np.zeros(len(keys)), np.arange(len(keys)), 0
-        while len(left):
-            for i in range(HASHES):
-                left = left[self.bits[self.places(keys[left], level, i)]]
-            found[left] = self.unit * 2.0**level
-            level += 1
-        return found
-
-
-@dataclass
-class Model:
-    """What each worker holds: the frequent words, sorted by hash, and the filter of word pairs."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    rest: np.ndarray  # by word: the probability that is left to single words after it
-    pairs: CountFilter
-    total: int
-    distinct: int
-
-    def find(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's place among the frequent words, -1 if it isn't one."""
-        at = np.minimum(np.searchsorted(self.keys, tokens), max(len(self.keys) - 1, 0))
-        return np.where(self.keys[at] == tokens, at, -1) if len(self.keys) else np.full(len(tokens), -1)
-
-    def pair_keys(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions whose token and the one before it are both frequent, and the keys of these pairs."""
-        before = np.concatenate([self.find(np.array([END])), at[:-1]])
-        where = np.flatnonzero((at >= 0) & (before >= 0))
-        return where, (before[where] * SHARE + at[where]).astype(np.uint64)
-
-    def single(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-
-
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts with an end after each text, and each text's number of tokens."""
     hashes, _, _, sizes = words(*text_bytes(batch["text"]))
@@ -105,33 +38,40 @@ def totals(texts: DataFrame, count) -> DataFrame:
     return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the column ``text``, and the exact count ``n`` of every token's hash ``key``."""
-    vocabulary = stored(totals(texts, count_words), "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    unit = max(1.0, total / SHARE)
-    frequent = vocabulary.where(F.col("n") >= unit).toArrow()  # SHARE rows at most
-    keys, counts = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    model = Model(keys, counts, np.ones(len(keys)), CountFilter(np.zeros(1, dtype=bool), unit), total, distinct)
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A pair is no more frequent than its words, so pairs with a rarer word needn't be counted.
-        tally = Tally()
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                yield from tally.add(shared.value.pair_keys(shared.value.find(tokens(part)[0]))[1])
-        yield from tally.rest()
+def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the one before it, itself, the key of the two and the number of its text."""
+    seen, sizes = tokens(batch)
+    before = np.concatenate([[END], seen[:-1]])
+    return before, seen, mix(mix(before) + seen), np.repeat(np.arange(len(sizes)), sizes)
+
 
-    pairs = totals(texts, count_pairs).where(F.col("n") >= unit).toArrow()
-    pair_keys, pair_counts = pairs["key"].to_numpy().view(np.uint64), pairs["n"].to_numpy()
-    model.pairs = CountFilter.of(pair_keys, pair_counts, unit)
-    before = (pair_keys // np.uint64(SHARE)).astype(np.int64)
-    known = np.bincount(before, weights=model.pairs.counts(pair_keys), minlength=len(keys))
-    model.rest = np.maximum(1 - KEPT * known / np.maximum(counts, 1), 1 - KEPT)
-    return model, vocabulary
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every distinct pair with its number in training texts, which is 0 for pairs of other texts only."""
+    for batch in batches:
+        for part in text_slices(batch, "text", 32 << 20):
+            before, seen, keys, text = pairs(part)
+            keys, first, places = np.unique(keys, return_index=True, return_inverse=True)
+            n = np.bincount(places, part["train"].to_numpy(zero_copy_only=False)[text], len(keys)).astype(np.int64)
+            columns = {"key": keys.view(np.int64), "before": before[first].view(np.int64), "word": seen[first].view(np.int64), "n": n}
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def learn(rows: DataFrame) -> tuple[DataFrame, int]:
+    """For the ``key`` of every pair in ``rows`` its log10 probabilities, and the number of training tokens.
+
+    ``base`` is by the second word alone and ``full`` by both; ``known`` tells whether
+    the second word is in a training text, and ``n`` is the pair's number there.
+    """
+    vocabulary = stored(totals(rows.where("train").select("text"), count_words), "vocabulary")
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    found = rows.select("train", "text").mapInArrow(count_pairs, "key bigint, before bigint, word bigint, n bigint")
+    found = found.groupBy("key").agg(F.min("before").alias("before"), F.min("word").alias("word"), F.sum("n").alias("n"))
+    found = found.join(vocabulary.select(F.col("key").alias("before"), F.col("n").alias("n_before")), "before", "left")
+    found = found.join(vocabulary.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word", "left")
+    single = (F.coalesce("n_word", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1))
+    full = F.when(F.col("n_before") > 0, KEPT * F.col("n") / F.col("n_before") + (1 - KEPT) * single).otherwise(single)
+    known = F.col("n_word").isNotNull().alias("known")
+    return stored(found.select("key", F.log10(single).alias("base"), F.log10(full).alias("full"), known, "n"), "pairs"), total
 
 
 def language_model_scores(docs: DataFrame, train: Column) -> DataFrame:
@@ -147,54 +87,60 @@ def language_model_scores(docs: DataFrame, train: Column) -> DataFrame:
     are ignored.
     """
     rows = docs.select("doc_id", F.coalesce(train, F.lit(False)).alias("train"), F.coalesce("text", F.lit("")).alias("text"))
-    model, vocabulary = learn(rows.where("train").select("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model, total = learn(rows)
     kind = docs.schema["doc_id"].dataType.simpleString()
+    frequent = model.where(F.col("n") >= max(1.0, total / SHARE)).toArrow().sort_by("key")
+    names = ("key", "known", "base", "full")
+    shared = docs.sparkSession.sparkContext.broadcast([frequent[x].to_numpy() for x in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        held, known, base, full = shared.value
         for batch in batches:
             for part in text_slices(batch, "text"):
-                seen, sizes = tokens(part)
-                at = model.find(seen)
-                common, text = at >= 0, np.repeat(np.arange(len(sizes)), sizes)
-                single = np.where(common, model.single(model.counts[at] if len(model.keys) else 0), 1.0)
-                before = np.concatenate([model.find(np.array([END])), at[:-1]])
-                full = single * np.where(before >= 0, model.rest[before] if len(model.keys) else 1, 1.0)
-                where, keys = model.pair_keys(at)
-                full[where] += KEPT * model.pairs.counts(keys) / model.counts[before[where]]
-                rare = np.flatnonzero(~common)
-                n, none = len(sizes), np.zeros(len(rare))
+                _, _, keys, text = pairs(part)
+                keys, size = keys.view(np.int64), part.num_rows
+                at = np.minimum(np.searchsorted(held, keys), max(len(held) - 1, 0))
+                found = held[at] == keys if len(held) else np.zeros(len(keys), dtype=bool)
+                at, own = at[found], text[found]
+                keys, text = keys[~found], text[~found]
+                order = np.lexsort((keys, text))
+                keys, text = keys[order], text[order]
+                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (keys[1:] != keys[:-1]))[: len(keys)])
+                none = np.zeros(len(first))
+                sums = {
+                    "n_tokens": np.append(np.bincount(own, minlength=size), none).astype(np.int64),
+                    "n_known": np.append(np.bincount(own, known[at], size), none).astype(np.int64),
+                    "base": np.append(np.bincount(own, base[at], size), none),
+                    "full": np.append(np.bincount(own, full[at], size), none),
+                }
+                rows = pa.array(np.append(np.arange(size), text[first]))
                 columns = {
-                    "doc_id": part["doc_id"].take(pa.array(np.concatenate([np.arange(n), text[rare]]))),
-                    "train": part["train"].take(pa.array(np.concatenate([np.arange(n), text[rare]]))),
-                    "key": np.concatenate([mix(np.arange(n, dtype=np.uint64)), seen[rare]]).view(np.int64),
-                    "n_tokens": np.concatenate([sizes, none]).astype(np.int64),
-                    "n_known": np.concatenate([np.bincount(text, common, n), none]).astype(np.int64),
-                    "base": np.concatenate([np.bincount(text, np.log10(single), n), none]),
-                    "full": np.concatenate([np.bincount(text, np.log10(full), n), none]),
+                    "doc_id": part["doc_id"].take(rows),
+                    "train": part["train"].take(rows),
+                    "key": np.append(mix(np.arange(size, dtype=np.uint64)).view(np.int64), keys[first]),
+                    "times": np.append(np.zeros(size), np.diff(np.append(first, len(keys)))).astype(np.int32),
+                    "held": pa.StructArray.from_arrays(
+                        [pa.array(x) for x in sums.values()], list(sums), mask=pa.array(np.arange(len(rows)) >= size)
+                    ),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    # A row for each text with the sums over its frequent words, and one for each rarer word
-    # in it, which finds its exact count in the vocabulary.
-    schema = f"doc_id {kind}, train boolean, key bigint, n_tokens bigint, n_known bigint, base double, full double"
-    counted = rows.mapInArrow(run, schema).join(vocabulary, "key", "left")
-    rare, n = F.col("n_tokens") == 0, F.coalesce("n", F.lit(0))
-    single = F.when(rare, F.log10((n + 0.5) / F.lit(model.total + 0.5 * (model.distinct + 1)))).otherwise(0.0)
+    # A row for each text with the sums over its frequent pairs, and one for each other pair in it.
+    sums = "struct<n_tokens: bigint, n_known: bigint, base: double, full: double>"
+    counted = rows.mapInArrow(run, f"doc_id {kind}, train boolean, key bigint, times int, held {sums}").join(model, "key", "left")
     summed = counted.groupBy("doc_id", "train").agg(
-        F.count_if(~rare).alias("copies"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(rare & (n > 0), 1).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + single).alias("base"),
-        F.sum(F.col("full") + single).alias("full"),
+        F.count("held").alias("copies"),
+        F.sum(F.coalesce("held.n_tokens", "times")).alias("n_tokens"),
+        F.sum(F.coalesce("held.n_known", F.when(F.col("known"), F.col("times")).otherwise(0))).alias("n_known"),
+        F.sum(F.coalesce("held.base", F.col("times") * F.col("base"))).alias("base"),
+        F.sum(F.coalesce("held.full", F.col("times") * F.col("full"))).alias("full"),
     )
     return summed.select(
         "doc_id",
         (~F.col("train")).alias("held_out"),
         (F.col("n_tokens") / F.col("copies")).cast("bigint").alias("n_tokens"),
         (F.col("n_known") / F.col("copies")).cast("bigint").alias("n_known"),
-        F.lit(model.total).cast("bigint").alias("train_tokens"),
+        F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base") / F.col("copies")).alias("base_score"),
         (F.col("full") / F.col("copies")).alias("score"),
     )

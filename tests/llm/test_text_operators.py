@@ -36,12 +36,23 @@ def test_scores_by_single_words_are_exact(docs, no_docs, texts):
     assert lm.language_model_scores(no_docs, train).count() == 0
 
 
-def test_count_filter_returns_levels():
-    keys = np.arange(1000, dtype=np.uint64)
-    counts = np.arange(1, 1001)
-    found = lm.CountFilter.of(keys, counts, 1.0)
-    assert (found.counts(keys) >= 2.0 ** np.floor(np.log2(counts))).all()
-    assert (found.counts(keys + np.uint64(10**9)) > 0).mean() < 0.01
+def test_scores_by_word_pairs_are_exact(spark):
+    rng = np.random.default_rng(1)
+    # Over a million tokens in which most pairs are rare.
+    made = [(i, " ".join(f"w{k}" for k in rng.zipf(1.3, 6000) % 50_000)) for i in range(400)]
+    counts, pairs = collections.Counter(), collections.Counter()
+    for _, text in made[20:]:
+        found = [*text.split(), None]
+        counts.update(found)
+        pairs.update(zip([None, *found], found, strict=False))
+    total = sum(counts.values())
+    docs = spark.createDataFrame(made, "doc_id bigint, text string").repartition(4)
+    for row in lm.language_model_scores(docs, F.col("doc_id") >= 20).where("doc_id < 40").collect():
+        found, score = [*made[row.doc_id][1].split(), None], 0.0
+        for before, word in zip([None, *found], found, strict=False):
+            single = (counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))
+            score += math.log10(0.9 * pairs[before, word] / counts[before] + 0.1 * single if counts[before] else single)
+        assert math.isclose(row.score, score, rel_tol=1e-9)
 
 
 def test_near_duplicate_groups_match_all_pairs(docs, no_docs, texts):
