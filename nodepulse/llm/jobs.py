@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodepulse.llm import bpe, html, langid, lm, packing, pii, quality, simhash, topk, urls
+from nodepulse.config import fresh_dir
+from nodepulse.llm import bpe, clusters, html, langid, lm, packing, pii, quality, simhash, topk, urls, warc
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
@@ -80,3 +81,24 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         return packing.pack_documents(table(spark, tables_dir, "documents"), file.read(), window=1024)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as stored in and read back from web archives, each payload stored once."""
+    folder, pages = fresh_dir(spark, "warc"), table(spark, tables_dir, "pages")
+    found = warc.read_archives(warc.write_archives(pages, folder), folder, payloads=False)
+    page_id, refers_to = (F.col(x).cast(pages.schema["page_id"].dataType).alias(x) for x in ("page_id", "refers_to"))
+    return found.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the spread of each cluster and of all."""
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found, centroids = clusters.cluster_vectors(table(spark, tables_dir, "embeddings"), start)
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # a row for each centroid
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256")
+    spread = spread.join(F.broadcast(centroids.select("cluster", digest)), "cluster")
+    inertia = F.lit(found.agg(F.sum("distance")).first()[0]).cast("bigint").alias("inertia")
+    return found.join(F.broadcast(spread), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256"
+    )
