@@ -29,6 +29,8 @@ ENRICHED_COLUMNS = [
 
 REALTIME_COLUMNS = ["message_id", "ts", "shift", "node_group", "node", "indicator", "value"]
 REALTIME_SCHEMA = "message_id bigint, ts timestamp, shift string, node_group string, node string, indicator string, value double"
+# As stored: first by date, so that a lookup lists one date's folders only.
+STORED_VIEW = f"{REALTIME_SCHEMA}, event_date date, batch_id bigint"
 
 
 def join_node_group(samples: DataFrame, nodes: DataFrame, broadcast_nodes: DataFrame | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from nodepulse.functions.lines import (
     parse_metric_lines,
     quarantine_bad_lines,
 )
-from nodepulse.functions.specs import spec_records
+from nodepulse.functions.specs import SPEC_FIELDS, spec_records
 from nodepulse.functions.timekeys import as_timestamp, business_date, daily_cutoff, hour_label, hours
 from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, BATCH_VIEW_SCHEMA, VIEW_KEYS, exact_two_decimal_stats, value_stats
 from nodepulse.operators.dimensions import node_dimension, shift_bounds, shift_dimension, shift_slots
@@ -42,8 +42,9 @@ class Dimensions:
     slots: DataFrame
 
 
-def load_dimensions(spec_messages: DataFrame) -> Dimensions:
-    records = spec_records(spec_messages)
+def load_dimensions(spec: DataFrame) -> Dimensions:
+    """The dimensions from specification messages, or from records already parsed."""
+    records = spec if SPEC_FIELDS[0] in spec.columns else spec_records(spec)
     bounds = shift_bounds(shift_dimension(records))
     return Dimensions(nodes=node_dimension(records), bounds=bounds, slots=shift_slots(bounds))
 

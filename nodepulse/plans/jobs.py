@@ -14,22 +14,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodepulse.config import fresh_dir, shuffle_partitions, use_utc
+from nodepulse.config import fresh_dir, use_utc
 from nodepulse.functions import lines, specs, timekeys
 from nodepulse.operators import aggregates, analytics, dimensions, enrich, handover, registry, reports, series, upsert
 from nodepulse.plans import batch, serving
 from nodepulse.sources import logs
-from nodepulse.streaming import alerts, realtime, upkeep
+from nodepulse.sources.stored import read_stored
+from nodepulse.streaming import alerts, progress, realtime, refresh, replay, upkeep
 
 SPAN_START = "2025-02-03 00:00:00"
 SPAN_END = "2025-03-03 00:00:00"
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new streaming query: one per core of the cluster."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return logs.read_table(spark, tables_dir, name)
@@ -79,15 +75,8 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_metric_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The metric topic consumed as a stream (de-duplicated by message id) into a file sink, read back."""
-    use_utc(spark)
-    sink, ckpt = fresh_dir(spark, "metric-log"), fresh_dir(spark, "metric-log-ckpt")
-    stream = realtime.dedup_messages(logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages")))
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True)
-    with shuffle_partitions(spark, _state_partitions(spark)):
-        q = writer.start(sink)
-    realtime.run_to_end(q)
-    return spark.read.schema(logs.MESSAGE_SCHEMA).parquet(sink)
+    """The metric topic consumed as a stream into a file sink, each message once, read back."""
+    return _stream_partials(spark, tables_dir, lambda messages: messages).select(*logs.MESSAGE_COLUMNS)
 
 
 # --- parsing ----------------------------------------------------------------
@@ -375,14 +364,18 @@ def hourly_stats_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- real-time view ---------------------------------------------------------
 
 
+def _messages(spark: SparkSession, tables_dir: str, name: str = "metric_messages") -> DataFrame:
+    """A landed topic as a stream from its start."""
+    use_utc(spark)
+    return logs.stream_messages(spark, logs.table_path(tables_dir, name))
+
+
 def _run_realtime(
     spark: SparkSession, tables_dir: str, console_rows: int = 0, more_sinks: tuple[str, ...] = ()
 ) -> str:
-    use_utc(spark)
     sink, ckpt, bad = fresh_dir(spark, "realtime"), fresh_dir(spark, "realtime-ckpt"), fresh_dir(spark, "rt-quarantine")
-    messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
     q = realtime.start_realtime_view(
-        messages,
+        _messages(spark, tables_dir),
         lambda: logs.read_table(spark, tables_dir, "spec_messages"),
         sink,
         ckpt,
@@ -390,15 +383,14 @@ def _run_realtime(
         quarantine_path=bad,
         console_rows=console_rows,
         more_sinks=more_sinks,
-        state_partitions=_state_partitions(spark),
     )
     realtime.run_to_end(q)
     return sink
 
 
 def _realtime_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored sink as written: the view's rows plus ``batch_id`` and ``event_date`` from its layout."""
-    return realtime.read_batch_folders(spark, _run_realtime(spark, tables_dir))
+    """The stored sink as written: the view's rows plus ``event_date`` and ``batch_id`` from its layout."""
+    return realtime.read_realtime_view(spark, _run_realtime(spark, tables_dir))
 
 
 def _realtime_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,10 +414,8 @@ def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_multi_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One read of each micro-batch feeds two stored tables in full and a console preview; the first table's rows."""
-    second = fresh_dir(spark, "realtime-second")
-    return realtime.read_batch_folders(spark, _run_realtime(spark, tables_dir, 20, (second,))).select(
-        *enrich.REALTIME_COLUMNS
-    )
+    path = _run_realtime(spark, tables_dir, 20, (fresh_dir(spark, "realtime-second"),))
+    return realtime.read_realtime_view(spark, path).select(*enrich.REALTIME_COLUMNS)
 
 
 def stream_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,25 +425,16 @@ def stream_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_realtime_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sink with ``batch_id`` after a run, a restart and a deliberate replay of every micro-batch."""
-    use_utc(spark)
     sink, ckpt = fresh_dir(spark, "realtime"), fresh_dir(spark, "realtime-ckpt")
-    path = logs.table_path(tables_dir, "metric_messages")
-
-    def spec_source():
-        return logs.read_table(spark, tables_dir, "spec_messages")
+    writer = realtime.RealtimeViewWriter(lambda: logs.read_table(spark, tables_dir, "spec_messages"), sink)
 
-    writer = realtime.RealtimeViewWriter(spec_source, sink)
-
-    def write_and_replay(batch: DataFrame, batch_id: int) -> None:
-        writer(batch, batch_id)
-        writer(batch, batch_id)
+    def write_and_replay(messages: DataFrame, batch_id: int) -> None:
+        writer(messages, batch_id)
+        writer(messages, batch_id)
 
     for _ in range(2):
-        stream = realtime.parsed_stream(logs.stream_messages(spark, path)).writeStream.foreachBatch(write_and_replay)
-        with shuffle_partitions(spark, _state_partitions(spark)):
-            q = stream.option("checkpointLocation", ckpt).trigger(availableNow=True).start()
-        realtime.run_to_end(q)
-    return realtime.read_batch_folders(spark, sink).select(*enrich.REALTIME_COLUMNS, "batch_id")
+        realtime.run_to_end(realtime.start_stream(_messages(spark, tables_dir), write_and_replay, ckpt))
+    return realtime.read_realtime_view(spark, sink).select(*enrich.REALTIME_COLUMNS, "batch_id")
 
 
 def stream_join_node_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,27 +448,13 @@ def stream_join_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _static_join(spark, tables_dir, with_group, with_shift) -> DataFrame:
-    use_utc(spark)
-    sink, ckpt = fresh_dir(spark, "joined"), fresh_dir(spark, "joined-ckpt")
-    messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
-    dims = _dims(spark, tables_dir)
-    q = realtime.start_static_join(
-        messages, dims, sink, ckpt, with_group, with_shift, state_partitions=_state_partitions(spark)
-    )
-    realtime.run_to_end(q)
-    return spark.read.parquet(sink)
+    return _stream_partials(spark, tables_dir, realtime.static_join(_dims(spark, tables_dir), with_group, with_shift))
 
 
-def _stream_partials(spark, tables_dir, partials, keep=None) -> DataFrame:
-    use_utc(spark)
-    path, ckpt = fresh_dir(spark, "partials"), fresh_dir(spark, "partials-ckpt")
-    messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
-    realtime.run_to_end(
-        realtime.start_partial_aggregate(
-            messages, partials, path, ckpt, keep=keep, state_partitions=_state_partitions(spark)
-        )
-    )
-    return realtime.read_batch_folders(spark, path)
+def _stream_partials(spark, tables_dir, partials, name="metric_messages") -> DataFrame:
+    writer = realtime.PartialWriter(partials, fresh_dir(spark, "partials"))
+    realtime.run_to_end(realtime.start_stream(_messages(spark, tables_dir, name), writer, fresh_dir(spark, "partials-ckpt")))
+    return writer.read(spark)
 
 
 def realtime_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,52 +470,76 @@ def node_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-sent lines dropped from the stream: the first copy of each identical line and the copy count."""
-    parts = _stream_partials(spark, tables_dir, realtime.dedup_line_partials, keep=realtime.LINE_KEEP)
-    return realtime.combine_dedup_lines(parts)
+    return realtime.combine_dedup_lines(_stream_partials(spark, tables_dir, realtime.dedup_line_partials))
 
 
 def realtime_hourly_stats_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly statistics emitted once each hour closes, with a two-hour lateness bound."""
-    use_utc(spark)
-    sink, ckpt = fresh_dir(spark, "hourly-wm"), fresh_dir(spark, "hourly-wm-ckpt")
-    messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
-    realtime.run_to_end(
-        realtime.start_watermarked_hourly(
-            messages, _dims(spark, tables_dir), sink, ckpt, state_partitions=_state_partitions(spark)
-        )
+    """Hourly statistics emitted once each hour closes, with a two-hour lateness bound; clocks that run ahead apart."""
+    dims = _dims(spark, tables_dir)
+    hours, fast = fresh_dir(spark, "closed-hours"), fresh_dir(spark, "fast-clocks")
+    cores = spark.sparkContext.defaultParallelism  # one state partition for each
+    start = realtime.start_watermarked_hourly
+    realtime.run_to_end(start(_messages(spark, tables_dir), dims, f"{hours}/rows", f"{hours}/ckpt", state_partitions=cores))
+    realtime.run_to_end(realtime.start_fast_clocks(_messages(spark, tables_dir), f"{fast}/rows", f"{fast}/ckpt"))
+    return realtime.closed_and_fast_hours(
+        read_stored(spark, f"{hours}/rows", realtime.CLOSED_HOURS), read_stored(spark, f"{fast}/rows", realtime.FAST_SAMPLES), dims
     )
-    return spark.read.parquet(sink)
 
 
-def stream_spec_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The real-time view with dimensions re-read for every micro-batch; one row per batch with their sizes."""
+def stream_spec_refresh(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Specification updates taken up by the running metric stream; one row per micro-batch with the dimensions it used.
+
+    Both logs are played back together, ``days`` at a time.  One query keeps the parsed
+    specification records, the other enriches each micro-batch with those published by then.
+    """
     use_utc(spark)
-    sink, ckpt = fresh_dir(spark, "realtime"), fresh_dir(spark, "realtime-ckpt")
-    log_path = fresh_dir(spark, "refresh-log")
-    messages = logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages"))
-    writer = realtime.RefreshLoggingWriter(lambda: logs.read_table(spark, tables_dir, "spec_messages"), sink, log_path)
-    stream = realtime.parsed_stream(messages).writeStream.option("checkpointLocation", ckpt)
-    with shuffle_partitions(spark, _state_partitions(spark)):
-        q = stream.foreachBatch(writer).trigger(availableNow=True).start()
-    realtime.run_to_end(q)
-    return spark.read.parquet(log_path)
+    root = fresh_dir(spark, "spec-refresh")
+    metric = replay.Replay(_metric(spark, tables_dir), f"{root}/metric")
+    spec = replay.Replay(_spec(spark, tables_dir).unionByName(_read(spark, tables_dir, "spec_updates")), f"{root}/spec")
+    log = realtime.BatchLog(f"{root}/log", progress.REFRESH)
+    writer = realtime.RealtimeViewWriter(
+        lambda: refresh.stored_records(spark, f"{root}/records"), f"{root}/view", report=progress.refresh_reporter(log)
+    )
+    records = refresh.start_record_stream(logs.stream_messages(spark, f"{root}/spec"), f"{root}/records", f"{root}/spec-ckpt")
+    view = realtime.start_stream(logs.stream_messages(spark, f"{root}/metric"), writer, f"{root}/ckpt", available_now=False)
+    try:
+        for first, until in replay.spans([*metric.waiting, *spec.waiting], days):
+            for log_of, query in ((spec, records), (metric, view)):
+                log_of.publish(first, until)
+                query.processAllAvailable()
+    finally:
+        view.stop()
+        records.stop()
+    return log.read(spark)
+
+
+def stream_progress_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each micro-batch of the streaming job read, stored and set aside, and what still waited; one per broker date."""
+    use_utc(spark)
+    root = fresh_dir(spark, "progress")
+    metric = replay.Replay(_metric(spark, tables_dir), f"{root}/metric")
+    log = realtime.BatchLog(f"{root}/log", progress.PROGRESS)
+    writer = realtime.RealtimeViewWriter(
+        lambda: logs.read_table(spark, tables_dir, "spec_messages"),
+        f"{root}/view",
+        quarantine_path=f"{root}/quarantine",
+        report=progress.progress_reporter(log, metric.waiting),
+    )
+    for first, until in replay.spans(metric.waiting, 1):
+        metric.publish(first, until)
+        realtime.run_to_end(realtime.start_stream(logs.stream_messages(spark, f"{root}/metric"), writer, f"{root}/ckpt"))
+    return log.read(spark).drop("batch_id")
 
 
 def realtime_table_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The real-time view kept in a named table of six columns, read back by its name."""
     use_utc(spark)
-    path, ckpt, name = fresh_dir(spark, "realtime-table"), fresh_dir(spark, "realtime-ckpt"), f"realtime_{uuid.uuid4().hex}"
-    q = realtime.start_realtime_view(
-        logs.stream_messages(spark, logs.table_path(tables_dir, "metric_messages")),
-        lambda: logs.read_table(spark, tables_dir, "spec_messages"),
-        path,
-        ckpt,
-        available_now=True,
-        state_partitions=_state_partitions(spark),
-        columns=upkeep.TABLE_COLUMNS,
+    root, name = fresh_dir(spark, "realtime-table"), f"realtime_{uuid.uuid4().hex}"
+    upkeep.create_realtime_table(spark, name, f"{root}/table")
+    writer = realtime.RealtimeViewWriter(
+        lambda: logs.read_table(spark, tables_dir, "spec_messages"), write=upkeep.table_writer(spark, name, f"{root}/ledger")
     )
-    realtime.run_to_end(q)
-    upkeep.create_realtime_table(spark, name, path)
+    realtime.run_to_end(realtime.start_stream(_messages(spark, tables_dir), writer, f"{root}/ckpt"))
     return upkeep.read_realtime_table(spark, name)
 
 
@@ -566,6 +557,12 @@ def stream_limit_alerts(
     return alerts.limit_alerts(_stream_partials(spark, tables_dir, alerts.peak_partials(suffix)), limit)
 
 
+def stream_silence_alerts(spark: SparkSession, tables_dir: str, silence: str = "3 hours") -> DataFrame:
+    """When each node fell silent and came back, from the spans of its messages that the stream keeps."""
+    spans = _stream_partials(spark, tables_dir, alerts.presence_partials(silence), "load_messages")
+    return alerts.silence_alerts(spans, silence)
+
+
 # --- serving ----------------------------------------------------------------
 
 
@@ -592,15 +589,15 @@ def lookup_preview(
 def lookup_node_minute(
     spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_MINUTE
 ) -> DataFrame:
-    """One node-minute from the stored real-time sink (one event-date partition read)."""
-    return serving.lookup_node_minute(_realtime_sink(spark, tables_dir), node, at)
+    """One node-minute from the stored real-time sink: one date's folders, and of these only files with the node."""
+    return serving.lookup_stored_minute(spark, _run_realtime(spark, tables_dir), node, at)
 
 
 def lookup_row_count(
     spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_MINUTE
 ) -> DataFrame:
     """How many rows a node-minute lookup returns."""
-    return serving.lookup_row_count(_realtime_sink(spark, tables_dir), node, at)
+    return serving.lookup_row_count(serving.lookup_stored_minute(spark, _run_realtime(spark, tables_dir), node, at), node, at)
 
 
 def lookup_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

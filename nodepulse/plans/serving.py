@@ -7,7 +7,9 @@ a node name carrying quotes or SQL is just characters that match nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodepulse import UNASSIGNED
@@ -19,6 +21,8 @@ from nodepulse.functions.timekeys import (
     minute_start,
 )
 from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, VIEW_KEYS, value_stats
+from nodepulse.operators.enrich import STORED_VIEW
+from nodepulse.sources.stored import read_stored
 
 DEFAULT_NODE = "gwcore-001"
 DEFAULT_HOUR = "2025-02-12T14:00"
@@ -54,6 +58,16 @@ def lookup_node_minute(realtime: DataFrame, node: str = DEFAULT_NODE, at: str =
     return realtime.where(cond).select(*[c for c in realtime.columns if c not in ("event_date", "batch_id")])
 
 
+def lookup_stored_minute(spark: SparkSession, path: str, node: str = DEFAULT_NODE, at: str = DEFAULT_MINUTE) -> DataFrame:
+    """:func:`lookup_node_minute` on the real-time view stored at ``path``.
+
+    Only the folders of the minute's date are listed, and files whose Bloom filter lacks the
+    node are skipped.  An ``at`` that is no minute has no folder.
+    """
+    date = at[:10] if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}", at) else "none"
+    return lookup_node_minute(read_stored(spark, f"{path}/event_date={date}", STORED_VIEW, base=path), node, at)
+
+
 def lookup_row_count(realtime: DataFrame, node: str = DEFAULT_NODE, at: str = DEFAULT_MINUTE) -> DataFrame:
     """One row: the number of rows the node-minute lookup returns (0 when none)."""
     return lookup_node_minute(realtime, node, at).agg(F.count(F.lit(1)).alias("row_count"))

@@ -1,18 +1,15 @@
 """The real-time view: every metric sample, enriched as it arrives, kept unaggregated.
 
-The stream drops copies of a message landed twice (bounded state: message
-ids are remembered for a window of arrival time), parses each line without a
-Python worker, and
-hands each micro-batch to ``foreachBatch``.  There the dimensions are read
-again, so node and shift records published while the stream runs are picked
-up without a restart; the batch is enriched once, persisted, and written to
-every sink.  Each micro-batch overwrites its own ``batch_id=<n>`` folder, so a
-replayed batch replaces its earlier output instead of duplicating it, and
-the checkpoint makes a restart lose and repeat nothing.
+Each micro-batch is stripped of messages that were read before, parsed without a Python
+worker, enriched once and written to every sink.  The dimensions are read again for it, so node
+and shift records published while the stream runs apply without a restart.  Each
+micro-batch replaces its own output when it is run again, and the checkpoint makes a
+restart lose and repeat nothing.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,35 +17,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nodepulse.config import checked_broadcast, shuffle_partitions
-from nodepulse.functions.lines import SAMPLE_COLUMNS, parse_lines
+from nodepulse.functions.lines import SAMPLE_COLUMNS, drop_landed_copies, parse_lines
 from nodepulse.functions.timekeys import hour_label
-from nodepulse.operators.aggregates import VIEW_KEYS
-from nodepulse.operators.enrich import REALTIME_COLUMNS, REALTIME_SCHEMA, join_node_group, join_shift, project_enriched
+from nodepulse.operators.aggregates import VIEW_KEYS, value_stats
+from nodepulse.operators.enrich import REALTIME_COLUMNS, STORED_VIEW, join_node_group, join_shift, project_enriched
 from nodepulse.plans.batch import Dimensions, load_dimensions
+from nodepulse.sources.logs import MESSAGE_SCHEMA
+from nodepulse.sources.stored import read_stored, replace_partitions
+from nodepulse.streaming.seen import SeenOffsets
 
 CLOCK_SKEW = "10 minutes"  # how far a sample may be dated after its broker time
 
 FILE_FORMATS = {"parquet", "orc", "json", "csv"}
 
+NODE_FILTER = {"parquet.bloom.filter.enabled#node": "true", "parquet.bloom.filter.expected.ndv#node": "100000"}
 
-def dedup_messages(messages: DataFrame) -> DataFrame:
-    """Drop a message id that was seen before, however long ago.
 
-    The ids seen are the query's state and survive restarts.  They take a few bytes for
-    each message; keep them in the RocksDB state store (see ``config.CLUSTER_CONF``).
-    """
-    return messages.dropDuplicates(["message_id"])
+def start_stream(
+    messages: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    deduplicate: bool = True,
+) -> StreamingQuery:
+    """Call ``handle`` with the new messages of each micro-batch and its number.
 
+    ``checkpoint`` is required: it holds the progress and the offsets read, by which a copy
+    landed later is left out.  A source that never repeats a message, such as
+    a broker's own, can pass ``deduplicate=False``.  ``available_now`` processes what there is
+    and stops; otherwise the query runs on ``processing_time`` (or the default
+    trigger) until it is stopped.
+    """
+    if not checkpoint:
+        raise ValueError("a checkpoint location is required")
+    seen = SeenOffsets(messages.sparkSession, f"{checkpoint}/seen-offsets")
 
-def parsed_stream(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """De-duplicated messages with parsed fields and a ``reason`` for bad lines.
+    def run(batch: DataFrame, batch_id: int) -> None:
+        handle(seen.unseen(batch, batch_id) if deduplicate else batch, batch_id)
+        if deduplicate:
+            seen.store(batch, batch_id)
 
-    ``keep`` lists message columns carried along (``raw_value`` is the
-    undecoded value bytes).
-    """
-    keep = keep or ["message_id", "broker_ts"]
-    deduped = dedup_messages(messages).withColumn("raw_value", F.col("value"))
-    return parse_lines(deduped, keep=keep)
+    stream = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(run)
+    if available_now:
+        stream = stream.trigger(availableNow=True)
+    elif processing_time:
+        stream = stream.trigger(processingTime=processing_time)
+    return stream.start()
 
 
 def valid_samples(parsed: DataFrame) -> DataFrame:
@@ -56,102 +71,91 @@ def valid_samples(parsed: DataFrame) -> DataFrame:
 
 
 def write_batch_folder(
-    batch: DataFrame,
-    batch_id: int,
-    path: str,
-    fmt: str = "parquet",
-    options: dict | None = None,
-    partition_by: list[str] | None = None,
+    batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet", options: dict | None = None
 ) -> None:
-    """Write one micro-batch.
-
-    File formats go to ``<path>/batch_id=<n>`` with overwrite, so a replayed
-    batch replaces its output; ``partition_by`` adds sub-folders inside it
-    (the real-time view uses the event date, so lookups prune to one date).
-    Other formats (for example a Cassandra table keyed on the sample) are
-    appended with ``options``, without further columns, and rely on the table's key
-    for idempotence.
-    """
-    if fmt in FILE_FORMATS:
-        writer = batch.write.mode("overwrite").format(fmt).options(**(options or {}))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(f"{path}/batch_id={batch_id}")
-    else:
-        batch.write.mode("append").format(fmt).options(**(options or {})).save()
+    """Write one micro-batch to ``<path>/batch_id=<n>``, replacing what it wrote before."""
+    batch.write.mode("overwrite").format(fmt).options(**(options or {})).save(f"{path}/batch_id={batch_id}")
+
+
+def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What :func:`write_batch_folder` wrote to ``path``, no rows if it wrote nothing."""
+    return read_stored(spark, path, schema)
+
+
+def read_realtime_view(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
+    """The stored real-time view with ``event_date`` and ``batch_id``; only the folders of ``date`` if it is given."""
+    return read_stored(spark, f"{path}/event_date={date}" if date else path, STORED_VIEW, base=path)
+
+
+def write_realtime_view(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store a micro-batch's rows by the UTC date of ``ts``, replacing what it wrote before.
 
+    Files carry a Bloom filter of their nodes, so that a lookup skips those without its node.
+    """
+    dated = rows.withColumns({"event_date": F.to_date("ts"), "batch_id": F.lit(batch_id).cast("bigint")})
+    replace_partitions(dated, path, "event_date", "batch_id", **NODE_FILTER)
 
-def with_event_date(enriched: DataFrame) -> DataFrame:
-    """The real-time rows with ``event_date`` (UTC date of ``ts``), their sub-partition in the sink."""
-    return enriched.withColumn("event_date", F.to_date("ts"))
 
+class BatchLog:
+    """One stored row for each micro-batch, also if it is run again; ``batch_id`` comes from its folder."""
 
-def read_batch_folders(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A sink written by :func:`write_batch_folder`, with ``batch_id`` (a long) from the layout."""
-    df = spark.read.format(fmt).option("basePath", path).load(path)
-    return df.withColumn("batch_id", F.col("batch_id").cast("long")) if "batch_id" in df.columns else df
+    def __init__(self, path: str, schema: str) -> None:
+        self.path, self.schema = path, schema
 
+    def add(self, spark: SparkSession, batch_id: int, *values) -> None:
+        write_batch_folder(spark.createDataFrame([values], self.schema), batch_id, self.path)
 
-def read_realtime_view(spark: SparkSession, path: str) -> DataFrame:
-    """The stored real-time view with ``batch_id`` and ``event_date``, also if it has no rows."""
-    return spark.read.schema(f"{REALTIME_SCHEMA}, batch_id bigint, event_date date").option("basePath", path).parquet(path)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_stored(spark, self.path, f"{self.schema}, batch_id bigint")
 
 
 class RealtimeViewWriter:
-    """The ``foreachBatch`` function of the real-time view.
+    """Writes the new messages of a micro-batch to the real-time view.
 
-    ``spec_source`` returns the specification log; it is called for every
-    micro-batch, so newly published records take effect at the next batch.
-    ``columns`` names the stored columns and the view's column each holds; without it
-    the view's own are stored, in folders by event date.
+    ``spec_source`` returns the specification log, or its parsed records; it is called for
+    every micro-batch.  ``write`` stores the enriched rows (default: as the view at each of
+    ``sinks``).  ``report`` is called when all is stored, with the micro-batch's number, its
+    parsed messages and enriched rows, the dimensions and the time at which it began.
     """
 
     def __init__(
         self,
         spec_source: Callable[[], DataFrame],
-        sink_path: str,
-        sink_format: str = "parquet",
-        sink_options: dict | None = None,
+        *sinks: str,
         quarantine_path: str | None = None,
         console_rows: int = 0,
-        more_sinks: tuple[str, ...] = (),
-        columns: dict[str, str] | None = None,
+        write: Callable[[DataFrame, int], None] | None = None,
+        report: Callable[..., None] | None = None,
     ) -> None:
         self.spec_source = spec_source
-        self.columns = columns
-        self.more_sinks = more_sinks
-        self.sink_path = sink_path
-        self.sink_format = sink_format
-        self.sink_options = sink_options
+        self.sinks = sinks
         self.quarantine_path = quarantine_path
         self.console_rows = console_rows
-
-    def dimensions(self) -> Dimensions:
-        return load_dimensions(self.spec_source())
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist()
-        if parsed.isEmpty():
-            # A batch run only to advance the de-duplication watermark.
-            parsed.unpersist()
-            return
-        dims = self.dimensions()
+        self.write = write or self.write_views
+        self.report = report
+
+    def write_views(self, rows: DataFrame, batch_id: int) -> None:
+        for path in self.sinks:
+            write_realtime_view(rows, batch_id, path)
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        parsed = parse_lines(messages, ["message_id", "broker_ts"]).persist()
+        dims = load_dimensions(self.spec_source())
+        dims = Dimensions(dims.nodes.persist(), dims.bounds, dims.slots.persist())
         enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots).select(*REALTIME_COLUMNS).persist()
-        rows, folders = with_event_date(enriched), ["event_date"]
-        if self.columns:
-            rows, folders = enriched.select(*(F.col(x).alias(name) for name, x in self.columns.items())), None
-        for path in (self.sink_path, *self.more_sinks):
-            write_batch_folder(rows, batch_id, path, self.sink_format, self.sink_options, folders)
+        self.write(enriched, batch_id)
         if self.console_rows:
             print(f"-- micro-batch {batch_id}")
             enriched.show(self.console_rows, truncate=False)
         if self.quarantine_path:
-            bad = parsed.where(F.col("reason").isNotNull()).select(
-                "message_id", "broker_ts", F.col("line").alias("value_text"), "reason"
-            )
+            bad = parsed.where(F.col("reason").isNotNull())
+            bad = bad.select("message_id", "broker_ts", F.col("line").alias("value_text"), "reason")
             write_batch_folder(bad, batch_id, self.quarantine_path)
-        enriched.unpersist()
-        parsed.unpersist()
+        if self.report:
+            self.report(batch_id, parsed, enriched, dims, started)
+        for held in (enriched, dims.slots, dims.nodes, parsed):
+            held.unpersist()
 
 
 def start_realtime_view(
@@ -161,37 +165,19 @@ def start_realtime_view(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
-    sink_format: str = "parquet",
-    sink_options: dict | None = None,
     quarantine_path: str | None = None,
     console_rows: int = 0,
     more_sinks: tuple[str, ...] = (),
-    state_partitions: int | None = None,
-    columns: dict[str, str] | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming job in append mode.
-
-    ``checkpoint`` is required: it holds the source progress and the
-    de-duplication state.  ``available_now`` processes everything present and
-    stops; otherwise the query runs on ``processing_time`` (or the default
-    trigger) until stopped.  ``console_rows`` > 0 also prints every micro-batch
-    from the same persisted rows, without truncating cells.
-    ``state_partitions`` sizes the de-duplication state on the first start
-    (default: the session's shuffle partitions).
+    """Start the streaming job, see :class:`RealtimeViewWriter` and :func:`start_stream`.
+
+    ``console_rows`` > 0 also prints that many rows of every micro-batch, without truncating cells.
     """
-    if not checkpoint:
-        raise ValueError("a checkpoint location is required")
     writer = RealtimeViewWriter(
-        spec_source, sink_path, sink_format, sink_options, quarantine_path, console_rows, more_sinks, columns
+        spec_source, sink_path, *more_sinks, quarantine_path=quarantine_path, console_rows=console_rows
     )
-    stream = parsed_stream(messages).writeStream.outputMode("append")
-    stream = stream.option("checkpointLocation", checkpoint).foreachBatch(writer)
-    if available_now:
-        stream = stream.trigger(availableNow=True)
-    elif processing_time:
-        stream = stream.trigger(processingTime=processing_time)
-    with shuffle_partitions(messages.sparkSession, state_partitions):
-        return stream.start()
+    return start_stream(messages, writer, checkpoint, available_now, processing_time, deduplicate)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -201,82 +187,50 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def start_static_join(
-    messages: DataFrame,
-    dims: Dimensions,
-    sink_path: str,
-    checkpoint: str,
-    with_group: bool = True,
-    with_shift: bool = True,
-    available_now: bool = True,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Stream-static left joins against dimensions fixed at start, into an append-only file sink.
+def static_join(dims: Dimensions, with_group: bool = True, with_shift: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """Left joins of each micro-batch's samples with dimensions fixed at start."""
+    nodes, slots = checked_broadcast(dims.nodes), checked_broadcast(dims.slots)
 
-    The dimensions are broadcast after a size check; the file sink's commit
-    log makes the output exactly-once across restarts.
-    """
-    samples = valid_samples(parsed_stream(messages))
-    if with_group:
-        samples = join_node_group(samples, dims.nodes, checked_broadcast(dims.nodes))
-    if with_shift:
-        samples = join_shift(samples, dims.slots, checked_broadcast(dims.slots))
-    q = samples.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    if available_now:
-        q = q.trigger(availableNow=True)
-    with shuffle_partitions(messages.sparkSession, state_partitions):
-        return q.start(sink_path)
+    def join(messages: DataFrame) -> DataFrame:
+        samples = valid_samples(parse_lines(messages, ["message_id", "broker_ts"]))
+        if with_group:
+            samples = join_node_group(samples, dims.nodes, nodes)
+        return join_shift(samples, dims.slots, slots) if with_shift else samples
+
+    return join
 
 
 # --- aggregates kept current by the stream ---------------------------------
 
 
-class PartialAggregateWriter:
-    """``foreachBatch`` function that stores per-batch partial aggregates.
+class PartialWriter:
+    """Stores what ``partials`` makes of each micro-batch's new messages.
 
-    The stream holds no aggregation state: each micro-batch writes its own
-    partial rows (sums, counts, extremes) to ``batch_id=<n>``, and readers
-    combine the partials.  A replay overwrites its partials, and the result
-    stays exact with no lateness bound and no state that grows with the keys.
+    The stream holds no aggregation state: each micro-batch writes its own partial rows
+    (sums, counts, extremes) to ``batch_id=<n>``, and readers combine them.  A replay
+    replaces its partials, and the result stays exact with no lateness bound and no
+    state that grows with the keys.
     """
 
     def __init__(self, partials: Callable[[DataFrame], DataFrame], path: str) -> None:
         self.partials = partials
         self.path = path
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist()
-        if not parsed.isEmpty():
-            write_batch_folder(self.partials(parsed), batch_id, self.path)
-        parsed.unpersist()
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        write_batch_folder(self.partials(messages), batch_id, self.path)
 
-
-def start_partial_aggregate(
-    messages: DataFrame,
-    partials: Callable[[DataFrame], DataFrame],
-    path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    keep: list[str] | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Run ``partials`` on every parsed micro-batch and store them (see :class:`PartialAggregateWriter`)."""
-    if not checkpoint:
-        raise ValueError("a checkpoint location is required")
-    stream = parsed_stream(messages, keep).writeStream.outputMode("append")
-    stream = stream.option("checkpointLocation", checkpoint).foreachBatch(PartialAggregateWriter(partials, path))
-    if available_now:
-        stream = stream.trigger(availableNow=True)
-    with shuffle_partitions(messages.sparkSession, state_partitions):
-        return stream.start()
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All partials stored so far."""
+        return read_batch_folders(spark, self.path, self.partials(spark.createDataFrame([], MESSAGE_SCHEMA)).schema)
 
 
 def hourly_partials(spec_source: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
     """Per-batch partial hourly statistics of the enriched samples, NULL keys kept."""
 
-    def partials(parsed: DataFrame) -> DataFrame:
+    def partials(messages: DataFrame) -> DataFrame:
         dims = load_dimensions(spec_source())
-        enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots)
+        samples = valid_samples(parse_lines(messages, ["message_id", "broker_ts"]))
+        enriched = project_enriched(samples, dims.nodes, dims.slots)
         return enriched.groupBy(*VIEW_KEYS).agg(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
@@ -297,8 +251,8 @@ def combine_hourly_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def node_seen_partials(parsed: DataFrame) -> DataFrame:
-    return valid_samples(parsed).groupBy("node").agg(
+def node_seen_partials(messages: DataFrame) -> DataFrame:
+    return valid_samples(parse_lines(messages, ["message_id", "broker_ts"])).groupBy("node").agg(
         F.count(F.lit(1)).alias("samples"), F.max("ts").alias("last_ts"), F.max("broker_ts").alias("last_broker_ts")
     )
 
@@ -324,6 +278,21 @@ def start_fast_clocks(
     return writer.trigger(availableNow=True).start(sink_path)
 
 
+# What the two queries for hourly statistics with a lateness bound store.
+CLOSED_HOURS = (
+    "hour_start timestamp, hour_label string, shift string, node_group string, node string, indicator string, "
+    "min_value double, avg_value double, max_value double, sample_count bigint"
+)
+FAST_SAMPLES = "message_id bigint, node string, indicator string, value double, ts timestamp, broker_ts timestamp"
+
+
+def closed_and_fast_hours(hours: DataFrame, fast: DataFrame, dims: Dimensions) -> DataFrame:
+    """The hours that closed, and those of samples from clocks that run ahead, which ``fast_clock`` marks."""
+    ahead = project_enriched(drop_landed_copies(fast), dims.nodes, dims.slots).withColumn("hour_start", F.date_trunc("hour", "ts"))
+    ahead = ahead.groupBy("hour_start", *VIEW_KEYS).agg(*value_stats())
+    return hours.withColumn("fast_clock", F.lit(False)).unionByName(ahead.withColumn("fast_clock", F.lit(True)))
+
+
 def start_watermarked_hourly(
     messages: DataFrame,
     dims: Dimensions,
@@ -341,7 +310,7 @@ def start_watermarked_hourly(
     comes from a clock that runs ahead and would close hours that others still report;
     :func:`start_fast_clocks` keeps such samples.
     """
-    samples = valid_samples(parse_lines(messages, keep=["message_id", "broker_ts"]))
+    samples = valid_samples(parse_lines(messages, ["message_id", "broker_ts"]))
     deduped = samples.where(~runs_ahead(max_clock_skew)).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["message_id"])
     enriched = join_shift(
         join_node_group(deduped, dims.nodes, checked_broadcast(dims.nodes)), dims.slots, checked_broadcast(dims.slots)
@@ -388,13 +357,10 @@ def first_copies(messages: DataFrame) -> DataFrame:
     )
 
 
-# Message columns the line de-duplication needs from the stream.
-LINE_KEEP = ["message_id", "broker_ts", "kafka_partition", "kafka_offset", "raw_value"]
-
-
-def dedup_line_partials(parsed: DataFrame) -> DataFrame:
-    good = parsed.where(F.col("reason").isNull())
-    return first_copies(good)
+def dedup_line_partials(messages: DataFrame) -> DataFrame:
+    keep = ["message_id", "broker_ts", "kafka_partition", "kafka_offset", "raw_value"]
+    parsed = parse_lines(messages.withColumn("raw_value", F.col("value")), keep)
+    return first_copies(parsed.where(F.col("reason").isNull()))
 
 
 def combine_dedup_lines(partials: DataFrame) -> DataFrame:
@@ -410,60 +376,3 @@ def combine_dedup_lines(partials: DataFrame) -> DataFrame:
         "copies",
     )
 
-
-
-class RefreshLoggingWriter(RealtimeViewWriter):
-    """The real-time writer that also logs, per micro-batch, the dimension sizes it used.
-
-    The log shows records published while the stream runs taking effect at
-    the next micro-batch.
-    """
-
-    def __init__(self, spec_source: Callable[[], DataFrame], sink_path: str, log_path: str) -> None:
-        super().__init__(spec_source, sink_path)
-        self.log_path = log_path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = batch.persist()
-        if parsed.isEmpty():
-            parsed.unpersist()
-            return
-        dims = self.dimensions()
-        enriched = project_enriched(valid_samples(parsed), dims.nodes, dims.slots).select(*REALTIME_COLUMNS).persist()
-        write_batch_folder(with_event_date(enriched), batch_id, self.sink_path, partition_by=["event_date"])
-        sizes = spark.createDataFrame(
-            [(dims.nodes.count(), dims.slots.count(), enriched.count())],
-            "node_records long, shift_slots long, rows long",
-        )
-        write_batch_folder(sizes, batch_id, self.log_path)
-        enriched.unpersist()
-        parsed.unpersist()
-
-
-def start_console_preview(
-    messages: DataFrame,
-    dims: Dimensions,
-    checkpoint: str,
-    num_rows: int = 20,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Print the enriched stream to the console, ``num_rows`` per micro-batch, cells untruncated.
-
-    For watching the feed on its own; the stored view's job prints from the
-    same persisted batch it writes (``console_rows``) to read the log once.
-    """
-    samples = valid_samples(parsed_stream(messages))
-    enriched = join_shift(
-        join_node_group(samples, dims.nodes, checked_broadcast(dims.nodes)), dims.slots, checked_broadcast(dims.slots)
-    ).select(*REALTIME_COLUMNS)
-    q = (
-        enriched.writeStream.outputMode("append")
-        .format("console")
-        .option("truncate", False)
-        .option("numRows", num_rows)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        q = q.trigger(availableNow=True)
-    return q.start()

@@ -20,7 +20,7 @@ def messages(spark, ids, value="n1.cpu 0.1 1739361600"):
 
 def test_a_copy_in_a_later_file_counts_once_after_a_restart_and_replays(spark):
     source, sink, second, checkpoint = (fresh_dir(spark, name) for name in ("landed", "sink", "second", "state"))
-    writer = realtime.RealtimeViewWriter(lambda: messages(spark, []), sink, more_sinks=(second,))
+    writer = realtime.RealtimeViewWriter(lambda: messages(spark, []), sink, second)
 
     def write_twice(rows, batch_id):
         writer(rows, batch_id)
@@ -28,10 +28,9 @@ def test_a_copy_in_a_later_file_counts_once_after_a_restart_and_replays(spark):
 
     for ids in ([1, 2, 3], [3, 4], [1, 5]):
         messages(spark, ids).coalesce(1).write.mode("append").parquet(source)
-        stream = realtime.parsed_stream(logs.stream_messages(spark, source)).writeStream.foreachBatch(write_twice)
-        realtime.run_to_end(stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        realtime.run_to_end(realtime.start_stream(logs.stream_messages(spark, source), write_twice, checkpoint))
     for path in (sink, second):
-        stored = realtime.read_batch_folders(spark, path)
+        stored = realtime.read_realtime_view(spark, path)
         assert sorted(r.message_id for r in stored.collect()) == [1, 2, 3, 4, 5]
 
 

@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from nodepulse.plans import jobs
 from tests import bruteforce as bf
 
@@ -165,7 +167,7 @@ def test_minute_lookup_prunes_to_one_date(spark, T):
     from nodepulse.plans import serving
     from nodepulse.streaming import realtime
 
-    sink = realtime.read_batch_folders(spark, jobs._run_realtime(spark, T["dir"]))
+    sink = realtime.read_realtime_view(spark, jobs._run_realtime(spark, T["dir"]))
     assert "event_date" in sink.columns and "batch_id" in sink.columns
     looked = serving.lookup_node_minute(sink)
     plan = looked._jdf.queryExecution().executedPlan().toString()
@@ -173,13 +175,40 @@ def test_minute_lookup_prunes_to_one_date(spark, T):
     assert looked.columns == ["message_id", "ts", "shift", "node_group", "node", "indicator", "value"]
 
 
+def test_minute_lookup_lists_one_date_and_skips_files_without_the_node(spark):
+    from nodepulse.config import fresh_dir
+    from nodepulse.operators.enrich import REALTIME_SCHEMA
+    from nodepulse.plans import serving
+    from nodepulse.streaming import realtime
+
+    path = fresh_dir(spark, "view")
+    at = F.timestamp_seconds(F.lit(1739368000) + 86400 * (F.col("id") % 3))
+    for i in range(4):  # every file has nodes from a to z, so only its Bloom filter tells which
+        name = F.concat(F.element_at(F.array(F.lit("a"), F.lit("k"), F.lit("z")), (F.col("id") % 3 + 1).cast("int")), F.lit(f"-{i}"))
+        rows = spark.range(9000).select(
+            F.col("id").alias("message_id"), at.alias("ts"), F.lit(None).cast("string").alias("shift"), F.lit("g").alias("node_group"),
+            F.when(F.col("id") % 9 < 3, name).when(F.col("id") % 9 < 6, F.lit("a")).otherwise(F.lit("z")).alias("node"),
+            F.lit("cpu").alias("indicator"), F.lit(1.0).alias("value"),
+        )
+        realtime.write_realtime_view(rows.to(spark.createDataFrame([], REALTIME_SCHEMA).schema), i, path)
+    looked = serving.lookup_stored_minute(spark, path, "a-2", "2025-02-12T13:46")
+    assert looked.count() == 1000 and len(looked.inputFiles()) == 4
+    assert all("event_date=2025-02-12" in name for name in looked.inputFiles())
+    execution = looked._jdf.queryExecution()
+    execution.toRdd().count()
+    scan = execution.executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3000  # of the one file with the node
+    for bad in ("2025-02-12 13:46", "2025-13-45T00:00", "../x", "", "2025-02-12T13:46'"):
+        assert serving.lookup_stored_minute(spark, path, "a-2", bad).count() == 0
+
+
 def test_request_serving_prunes_view_dates(spark, T):
     from nodepulse.plans import batch, serving
     from nodepulse.sources import logs
     from nodepulse.streaming import realtime
 
     view = batch.read_batch_view(spark, jobs._backfilled(spark, T["dir"]))
-    sink = realtime.read_batch_folders(spark, jobs._run_realtime(spark, T["dir"]))
+    sink = realtime.read_realtime_view(spark, jobs._run_realtime(spark, T["dir"]))
     served = serving.serve_requests(logs.read_table(spark, T["dir"], "lookup_requests"), view, sink)
     plan = served._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("dynamicpruning") >= 2
