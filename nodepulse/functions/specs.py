@@ -76,3 +76,36 @@ def parse_spec_json(spec_messages: DataFrame, keep: list[str] | None = None) ->
 def spec_records(spec_messages: DataFrame) -> DataFrame:
     """Parsed objects with their position in the log (broker time, partition, offset, position)."""
     return parse_spec_json(spec_messages, keep=["message_id", "broker_ts", "kafka_partition", "kafka_offset"])
+
+
+# JSON types by the SQL type of a variant; whatever else there is is a number.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def unexpected_fields(spec_messages: DataFrame) -> DataFrame:
+    """Fields of the objects that the fixed schema leaves out, by name and JSON type.
+
+    These are fields of another name, and the seven where their value is neither text nor
+    null.  ``unrecognised`` counts the objects that are therefore neither a node nor a shift record.
+    """
+    objects = split_spec_records(spec_messages, ["broker_ts"])
+    valid = F.col(f"_spec.{_CORRUPT}").isNull() & F.col("_object").isNotNull()
+    objects = objects.select("broker_ts", parse_object(F.col("object_text")).alias("_spec"), F.try_parse_json("object_text").alias("_object")).where(valid)
+
+    def is_text(name: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get("_object", f"$.{name}", "variant")) == "STRING", F.lit(False))
+
+    objects = objects.select("broker_ts", "_object", (~(is_text("servidor_nombre") | is_text("nombre"))).alias("_unused"))
+    fields = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("_object").outer()))
+    kind = F.schema_of_variant("value")
+    json_type = F.when(kind.startswith("ARRAY"), "array")
+    for sql, name in JSON_TYPES.items():
+        json_type = json_type.when(kind == sql, name)
+    fields = fields.select(F.col("key").alias("field"), json_type.otherwise("number").alias("json_type"), "broker_ts", "_unused")
+    expected = F.col("field").isin(SPEC_FIELDS) & F.col("json_type").isin("string", "null")
+    return fields.where(~expected).groupBy("field", "json_type").agg(
+        F.count("*").alias("objects"),
+        F.count_if("_unused").alias("unrecognised"),
+        F.min("broker_ts").alias("first_broker_ts"),
+        F.max("broker_ts").alias("last_broker_ts"),
+    )

@@ -300,5 +300,8 @@ def node_profile_clusters(samples: DataFrame, k: int = 4, seed: int = 7, max_ite
     )
     profile = F.transform(F.sequence(F.lit(0), F.lit(167)), lambda h: F.coalesce(F.element_at("_m", h), F.lit(0.0)))
     features = per_node.select("node", "samples", array_to_vector(profile).alias("features"))
-    kmeans = KMeans(k=max(1, min(k, features.count())), seed=seed, maxIter=max_iter, tol=0.0, predictionCol="cluster")
+    k = min(k, features.count())
+    if k < 2:
+        return features.select("node", F.lit(0).alias("cluster"), "samples")
+    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, predictionCol="cluster")
     return kmeans.fit(features).transform(features).select("node", F.col("cluster").cast("int").alias("cluster"), "samples")

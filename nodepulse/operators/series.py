@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 STRETCH = 1000  # hours written out at once, so that a gap of centuries needs no long array
 
 
+def hourly_means(samples: DataFrame) -> DataFrame:
+    """Columns ``node``, ``indicator``, ``hour`` (since 1970), ``n`` and ``mean`` of the hours with values."""
+    known = samples.where(F.col("indicator").isNotNull() & F.col("value").isNotNull())
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    return known.groupBy("node", "indicator", hour.alias("hour")).agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
+
+
 def hourly_load_series(samples: DataFrame, max_gap: int = 6) -> DataFrame:
     """One row per node, indicator and hour from a series' first sample to its last.
 
     ``value`` is the hour's mean.  Up to ``max_gap`` empty hours on end lie on the line
     between the means beside them (``bridged``); in longer gaps ``value`` is NULL.
     """
-    known = samples.where(F.col("indicator").isNotNull() & F.col("value").isNotNull())
-    hour = F.floor(F.unix_seconds("ts") / 3600)
-    means = known.groupBy("node", "indicator", hour.alias("hour")).agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
+    means = hourly_means(samples)
     series = Window.partitionBy("node", "indicator").orderBy("hour")
     means = means.withColumns(
         {"until": F.coalesce(F.lead("hour").over(series) - F.col("hour"), F.lit(1)), "next": F.lead("mean").over(series)}

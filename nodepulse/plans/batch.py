@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodepulse.config import checked_broadcast
@@ -24,10 +25,11 @@ from nodepulse.functions.lines import (
     quarantine_bad_lines,
 )
 from nodepulse.functions.specs import SPEC_FIELDS, spec_records
-from nodepulse.functions.timekeys import as_timestamp, business_date, daily_cutoff, hour_label, hours
+from nodepulse.functions.timekeys import HOUR_LABEL_FORMAT, as_timestamp, business_date, daily_cutoff, hour_label, hours
 from nodepulse.operators.aggregates import BATCH_VIEW_COLUMNS, BATCH_VIEW_SCHEMA, VIEW_KEYS, exact_two_decimal_stats, value_stats
 from nodepulse.operators.dimensions import node_dimension, shift_bounds, shift_dimension, shift_slots
 from nodepulse.operators.enrich import fill_unassigned, join_node_group, join_shift
+from nodepulse.sources.stored import read_stored, replace_partitions
 
 DEFAULT_AS_OF = "2025-02-13 09:00:00"
 STATS = ("min", "avg", "max", "count")
@@ -49,6 +51,16 @@ def load_dimensions(spec: DataFrame) -> Dimensions:
     return Dimensions(nodes=node_dimension(records), bounds=bounds, slots=shift_slots(bounds))
 
 
+def stored_dimensions(dims: Dimensions, path: str) -> Dimensions:
+    """The dimensions read back from ``path``, for runs that use them many times."""
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
+        return read_stored(df.sparkSession, f"{path}/{name}", df.schema)
+
+    return Dimensions(stored(dims.nodes, "nodes"), stored(dims.bounds, "bounds"), stored(dims.slots, "slots"))
+
+
 def day_window(as_of: dt.datetime | str) -> tuple:
     """``(window_start, cutoff)`` of the batch day for ``as_of``, as timestamp columns."""
     cutoff = daily_cutoff(as_timestamp(as_of))
@@ -172,50 +184,45 @@ def run_backfill(metric_messages: DataFrame, spec_messages: DataFrame, batch_run
 
 def read_batch_view(spark: SparkSession, path: str) -> DataFrame:
     """The stored batch view; ``business_date`` is recovered from the folder layout."""
-    return spark.read.schema(BATCH_VIEW_SCHEMA).option("basePath", path).parquet(path).select(*BATCH_VIEW_COLUMNS)
+    return read_stored(spark, path, BATCH_VIEW_SCHEMA).select(*BATCH_VIEW_COLUMNS)
 
 
 def write_quarantine(metric_messages: DataFrame, path: str) -> None:
-    """Quarantined lines with their reason, partitioned by broker date, replaced on a re-run."""
+    """Quarantined lines with their reason, by broker date, replaced on a re-run."""
     bad = quarantine_bad_lines(metric_messages, keep=["message_id", "broker_ts"])
-    (
-        bad.withColumn("broker_date", F.to_date("broker_ts"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("broker_date")
-        .parquet(path)
-    )
+    replace_partitions(bad.withColumn("broker_date", F.to_date("broker_ts")), path, "broker_date")
 
 
 SAMPLE_TABLE_COLUMNS = ["message_id", "broker_ts", "ts", "business_date", "node", "indicator", "value"]
 
 
+SAMPLE_TABLE = (
+    "message_id bigint, broker_ts timestamp, ts timestamp, node string, indicator string, value double, business_date date, broker_date date"
+)
+
+
 def ingest_metric_samples(metric_messages: DataFrame, samples_path: str, quarantine_path: str) -> None:
     """Land the log as a typed sample table and a quarantine table.
 
-    Each distinct message id lands in exactly one of them.  Both are written
-    with dynamic partition overwrite, so a re-run over the same log rewrites the
-    same partitions with the same rows and appends nothing.  Samples are also
-    partitioned by the date they reached the broker: a later log adds its late
-    samples to stored days, as long as each run reads whole broker dates.  Later jobs can read
-    one business date of samples with partition pruning instead of the log.
-    The log arrives in broker order, so each task touches few dates and no
-    extra shuffle is spent on the layout.
+    Each distinct message id lands in exactly one of them.  The log is parsed once, and what
+    was parsed is kept on the executors while both tables are written.  A re-run over the same
+    log replaces the same folders with the same rows and appends nothing.  Samples are stored by
+    business date, and within it by the date they reached the broker: a later log adds its late
+    samples to stored days, as long as each run reads whole broker dates.
     """
-    samples = parse_metric_lines(metric_messages, keep=["message_id", "broker_ts"])
-    (
-        samples.withColumn("business_date", business_date("ts"))
-        .select(*SAMPLE_TABLE_COLUMNS, F.to_date("broker_ts").alias("broker_date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("business_date", "broker_date")
-        .parquet(samples_path)
-    )
-    write_quarantine(metric_messages, quarantine_path)
+    parsed = parse_lines(metric_messages, ["message_id", "broker_ts"])
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("value_text")  # not needed of the others
+    parsed = drop_landed_copies(parsed.select("message_id", "broker_ts", line, "node", "indicator", "value", "ts", "reason"))
+    parsed = parsed.withColumn("broker_date", F.to_date("broker_ts")).persist(StorageLevel.DISK_ONLY)
+    samples = parsed.where("reason IS NULL").withColumn("business_date", business_date("ts")).drop("value_text", "reason")
+    replace_partitions(samples, samples_path, "business_date", "broker_date")
+    bad = parsed.where("reason IS NOT NULL").select("message_id", "broker_ts", "value_text", "reason", "broker_date")
+    replace_partitions(bad, quarantine_path, "broker_date")
+    parsed.unpersist()
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*SAMPLE_TABLE_COLUMNS)
+    return read_stored(spark, path, SAMPLE_TABLE).select(*SAMPLE_TABLE_COLUMNS)
 
 
 def batch_view_from_samples(samples: DataFrame, spec_messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -233,12 +240,15 @@ def batch_view_from_samples(samples: DataFrame, spec_messages: DataFrame, as_of=
     return aggregate_view(enrich_filled(day, load_dimensions(spec_messages)))
 
 
+def arrived_on(day: dt.date) -> Column:
+    """Whether a message reached the broker on ``day``; the log is in broker order, so other dates' files are skipped."""
+    start, end = (F.lit(x).cast("timestamp") for x in (day, day + dt.timedelta(days=1)))
+    return (F.col("broker_ts") >= start) & (F.col("broker_ts") < end)
+
+
 def ingest_day(metric_messages: DataFrame, day: dt.date, samples_path: str, quarantine_path: str) -> None:
     """Add the messages that reached the broker on ``day`` to the stored tables; a repeated load changes nothing."""
-    arrived = (F.col("broker_ts") >= F.lit(day).cast("timestamp")) & (
-        F.col("broker_ts") < F.lit(day + dt.timedelta(days=1)).cast("timestamp")
-    )
-    ingest_metric_samples(metric_messages.where(arrived), samples_path, quarantine_path)
+    ingest_metric_samples(metric_messages.where(arrived_on(day)), samples_path, quarantine_path)
 
 
 def load_report(spark: SparkSession, samples_path: str) -> DataFrame:
@@ -247,7 +257,7 @@ def load_report(spark: SparkSession, samples_path: str) -> DataFrame:
     Each load's samples lie in partitions of their own, so the stored table itself tells
     both, for loads made in the order of their dates.
     """
-    stored = spark.read.option("basePath", samples_path).parquet(samples_path)
+    stored = read_stored(spark, samples_path, SAMPLE_TABLE)
     added = stored.groupBy(F.col("broker_date").alias("load_date"), "business_date").agg(F.count("*").alias("added"))
     so_far = Window.partitionBy("business_date").orderBy("load_date")
     return added.withColumn("stored", F.sum("added").over(so_far))
@@ -278,16 +288,28 @@ def batch_view_corrections(metric_messages: DataFrame, spec_messages: DataFrame,
 def create_sql_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare a SQL table over stored batch-view files and register every date partition.
 
-    The schema and the ``business_date`` partitioning are inferred from the
-    existing files; partitions written before the declaration are found by
-    partition recovery.
+    Partitions written before the declaration are found by partition recovery; a
+    view that isn't stored yet gives an empty table.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.sql(f"CREATE TABLE {name} ({BATCH_VIEW_SCHEMA}) USING parquet PARTITIONED BY (business_date) LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def create_lookup_function(spark: SparkSession, name: str, table: str) -> None:
+    """Make node-hour lookups on ``table`` callable in SQL: ``SELECT * FROM name('node', '2025-02-12T14:00')``.
+
+    The business date is worked out from the hour, so one partition is read.
+    """
+    hour = f"try_to_timestamp(at, \"{HOUR_LABEL_FORMAT}\")"
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(of STRING, at STRING) RETURNS TABLE ({BATCH_VIEW_SCHEMA}) "
+        f"RETURN SELECT {', '.join(BATCH_VIEW_COLUMNS)} FROM {table} "
+        f"WHERE business_date = to_date({hour} - INTERVAL 2 HOURS) AND node = of AND hour_label = at"
+    )
+
+
 def hourly_stats_all_days(metric_messages: DataFrame, spec_messages: DataFrame, two_decimal: bool = False) -> DataFrame:
     """Hourly statistics by group and shift over every day of the log, with no day window.
 

@@ -9,6 +9,7 @@ return what they stored, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from nodepulse.config import fresh_dir, use_utc
 from nodepulse.functions import lines, specs, timekeys
-from nodepulse.operators import aggregates, analytics, dimensions, enrich, handover, registry, reports, series, upsert
-from nodepulse.plans import batch, serving
+from nodepulse.operators import aggregates, analytics, dimensions, enrich, handover, planning, registry, reports, series, upsert
+from nodepulse.plans import batch, incremental, serving
 from nodepulse.sources import logs
 from nodepulse.sources.stored import read_stored
 from nodepulse.streaming import alerts, progress, realtime, refresh, replay, upkeep
@@ -112,6 +113,11 @@ def parse_spec_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return specs.parse_spec_json(_spec(spark, tables_dir))
 
 
+def spec_unexpected_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What specification records carry beyond the fixed schema, to notice renamed or retyped fields."""
+    return specs.unexpected_fields(_spec(spark, tables_dir).unionByName(_read(spark, tables_dir, "spec_updates")))
+
+
 def ingest_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the log as a sample table and a quarantine table (twice, to show a re-run adds nothing)."""
     samples_path, bad_path = fresh_dir(spark, "samples"), fresh_dir(spark, "quarantine")
@@ -121,12 +127,16 @@ def ingest_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.read_samples(spark, samples_path)
 
 
+def _arrival_dates(metric: DataFrame) -> list[dt.date]:
+    """The dates on which messages reached the broker, in order; each is a load."""
+    return [day for (day,) in metric.select(F.to_date("broker_ts").alias("day")).distinct().orderBy("day").collect()]
+
+
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the log one arrival date at a time into stored tables; what each load added, by business date."""
     samples_path, bad_path = fresh_dir(spark, "samples"), fresh_dir(spark, "quarantine")
     metric = _metric(spark, tables_dir)
-    days = metric.select(F.to_date("broker_ts").alias("day")).distinct().orderBy("day").collect()  # a row for each load
-    for (day,) in days:
+    for day in _arrival_dates(metric):
         batch.ingest_day(metric, day, samples_path, bad_path)
     return batch.load_report(spark, samples_path)
 
@@ -350,6 +360,23 @@ def batch_view_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.batch_view_corrections(_metric(spark, tables_dir), _spec(spark, tables_dir), runs)
 
 
+def batch_view_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch view kept current load by load, one for each date on which messages reached the broker."""
+    increments, view = fresh_dir(spark, "increments"), fresh_dir(spark, "batch-view")
+    metric = _metric(spark, tables_dir)
+    dims = batch.stored_dimensions(_dims(spark, tables_dir), fresh_dir(spark, "dimensions"))
+    for day in _arrival_dates(metric):
+        incremental.load_day(metric, dims, day, increments, view)
+    return incremental.read_incremental_view(spark, view)
+
+
+def period_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How high each group's usage ran by day, by week and over all, from hourly summaries stored before."""
+    path = fresh_dir(spark, "usage")
+    incremental.store_usage(_samples(spark, tables_dir), _dims(spark, tables_dir).nodes, path)
+    return incremental.period_percentiles(read_stored(spark, path, incremental.HOURLY_USAGE))
+
+
 def batch_run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each requested run's business date, and which run's output is final for that date."""
     return batch.batch_run_plan(_read(spark, tables_dir, "batch_runs"))
@@ -574,6 +601,16 @@ def lookup_node_hour(
     return serving.lookup_node_hour(view, node, at)
 
 
+def sql_node_hour(
+    spark: SparkSession, tables_dir: str, node: str = serving.DEFAULT_NODE, at: str = serving.DEFAULT_HOUR
+) -> DataFrame:
+    """One node-hour looked up in SQL by a table function over the stored batch view."""
+    name = uuid.uuid4().hex
+    batch.create_sql_table(spark, f"batch_view_{name}", _backfilled(spark, tables_dir))
+    batch.create_lookup_function(spark, f"node_hour_{name}", f"batch_view_{name}")
+    return spark.sql(f"SELECT * FROM node_hour_{name}(:node, :at)", {"node": node, "at": at})
+
+
 def lookup_preview(
     spark: SparkSession,
     tables_dir: str,
@@ -731,9 +768,25 @@ def capacity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.capacity_trend(_samples(spark, tables_dir))
 
 
+def _load_samples(spark, d):
+    return lines.parse_metric_lines(_read(spark, d, "load_messages"))
+
+
 def hourly_load_series(spark: SparkSession, tables_dir: str, max_gap: int = 6) -> DataFrame:
     """Unbroken hourly load per node and indicator, short gaps bridged."""
-    return series.hourly_load_series(lines.parse_metric_lines(_read(spark, tables_dir, "load_messages")), max_gap)
+    return series.hourly_load_series(_load_samples(spark, tables_dir), max_gap)
+
+
+def load_forecast_backtest(spark: SparkSession, tables_dir: str, test_start: str = "2025-02-24 00:00:00") -> DataFrame:
+    """How far each simple forecast of a node's load would have been off, and which served it best."""
+    return planning.load_forecast_backtest(_load_samples(spark, tables_dir), test_start)
+
+
+def peak_hour_contributions(
+    spark: SparkSession, tables_dir: str, indicator: str = "interface-eth0.if_octets.rx"
+) -> DataFrame:
+    """The fleet's busiest hour of each week and what every node added to it."""
+    return planning.peak_hour_contributions(hourly_load_series(spark, tables_dir), indicator)
 
 
 def top_nodes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
