@@ -58,7 +58,7 @@ def identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts that the quality rules use, and whether each document is kept."""
-    judged = quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    judged = quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), keep=["doc_id"])
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judged.select("doc_id", *(F.col(f"_{name}").alias(name) for name in names))
 

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nodepulse.llm.arrays import stored
+
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
-POSITION = (1 << 26) - 1  # the bits of a sorted window that hold its position in the text
 
 COUNTS = ("_n_words", "_word_chars", "_n_symbols", "_n_lines", "_n_dup_lines", "_n_repeat_words")
 
@@ -42,18 +43,15 @@ def count_signals(docs: DataFrame) -> DataFrame:
             ),
         }
     )
-    # Equal windows are neighbours once sorted by hash; each carries its position in its lowest bits.
+    # Equal windows are neighbours once sorted by hash.
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    marked = F.transform("_windows", lambda x, i: x.bitwiseAND(F.lit(~POSITION)).bitwiseOR(i.cast("bigint")))
+    marked = F.transform("_windows", lambda x, i: F.struct(x.alias("hash"), i.alias("at")))
     counted = counted.withColumn("_sorted", F.when(repeats, F.sort_array(marked)))
 
-    def hash_at(i: Column) -> Column:
-        return F.get("_windows", F.get("_sorted", i).bitwiseAND(F.lit(POSITION)).cast("int"))
-
     def again(x: Column, i: Column) -> Column:
-        return hash_at(i).eqNullSafe(hash_at(i - 1)) | hash_at(i).eqNullSafe(hash_at(i + 1))
+        return x["hash"].eqNullSafe(F.get("_sorted", i - 1)["hash"]) | x["hash"].eqNullSafe(F.get("_sorted", i + 1)["hash"])
 
-    found = F.transform(F.filter("_sorted", again), lambda x: x.bitwiseAND(F.lit(POSITION)))
+    found = F.transform(F.filter("_sorted", again), lambda x: x["at"].cast("bigint"))
     zero = F.lit(0).cast("bigint")
     covered = F.aggregate(
         F.sort_array(found),
@@ -100,8 +98,9 @@ def log_tail(k: Column, n: Column, rate: float) -> Column:
     return state["term"] + F.log(state["sum"])
 
 
-def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
-    """For each stratum the lowest cutoff of each signal that surely rejects few good documents.
+def certified_cutoffs(counted: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each ``_stratum`` of documents with their counts, the lowest cutoff of each signal
+    that surely rejects few good ones.
 
     With k of n good documents above a cutoff, it is certified if a true rate at the
     limit would give k or fewer with less than the error left to one test, which is
@@ -109,46 +108,50 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str) -> DataF
     there is no cutoff.  All labelled documents count.
     """
     good = labels.where(F.col("quality") == 1).select("doc_id")
-    labelled = docs.join(good, "doc_id", "left_semi").select("text", F.col(stratum).alias("stratum"))
-    held = count_signals(labelled)
+    held = counted.select("doc_id", "_stratum", *COUNTS).join(good, "doc_id", "left_semi")
     levels = [
         F.struct(F.lit(name).alias("signal"), F.least(F.ceil(value * GRID / SIGNALS[name]), F.lit(GRID + 1)).alias("level"))
         for name, value in signals().items()
     ]
-    levels = held.where(~base_failed()).select("stratum", F.explode(F.array(*levels)).alias("x"))
-    counts = levels.groupBy("stratum", "x.signal", "x.level").count()  # GRID + 2 rows for a stratum and signal
-    tried = counts.groupBy("stratum", "signal").agg(
+    levels = held.where(~base_failed()).select("_stratum", F.explode(F.array(*levels)).alias("x"))
+    counts = levels.groupBy("_stratum", "x.signal", "x.level").count()  # GRID + 2 rows for a stratum and signal
+    tried = counts.groupBy("_stratum", "signal").agg(
         F.sum("count").alias("n"), F.collect_list(F.struct("level", "count")).alias("levels")
     )
-    strata = F.lit(max(labelled.select("stratum").distinct().count(), 1))
+    strata = F.lit(max(held.select("_stratum").distinct().count(), 1))
     limit = FALSE_REJECTIONS / len(SIGNALS)
     error = F.lit((1 - CONFIDENCE) / len(SIGNALS) / GRID) / strata
-    tried = tried.select("stratum", "signal", "n", "levels", F.explode(F.sequence(F.lit(1), F.lit(GRID))).alias("cut"))
+    tried = tried.select("_stratum", "signal", "n", "levels", F.explode(F.sequence(F.lit(1), F.lit(GRID))).alias("cut"))
     above = F.aggregate(
         "levels", F.lit(0).cast("bigint"), lambda a, x: a + F.when(x["level"] > F.col("cut"), x["count"]).otherwise(0)
     )
     tried = tried.withColumn("k", above).where(F.col("k") <= limit * F.col("n"))
     # Spark may evaluate the tail before the filter on k, so k is bounded here too.
     tail = log_tail(F.least("k", F.floor(limit * F.col("n"))), F.col("n"), limit)
-    lowest = tried.where(tail <= F.log(error)).groupBy("stratum", "signal").agg(F.min("cut").alias("cut"))
-    return lowest.groupBy("stratum").agg(
+    lowest = tried.where(tail <= F.log(error)).groupBy("_stratum", "signal").agg(F.min("cut").alias("cut"))
+    return lowest.groupBy("_stratum").agg(
         *(F.max(F.when(F.col("signal") == n, F.col("cut") * most / GRID)).alias(f"_max_{n}") for n, most in SIGNALS.items())
     )
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", keep: list[str] | None = None) -> DataFrame:
     """Add the counts of ``count_signals``, ``_base_failed`` and ``_kept`` to every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 for good documents).  A document is kept
-    unless it fails the base rules or exceeds a certified cutoff of its stratum.  A
-    null text counts as empty; strata without enough labels, null among them, have no
-    cutoffs; other columns pass through.
+    unless it fails the base rules or exceeds a certified cutoff of its stratum.  Texts are
+    counted once, and the counts are stored with the columns ``keep`` of ``docs`` (default: all).
+
+    A null text counts as empty; strata without enough labels, null among them, have no
+    cutoffs; each of several rows with one id is judged by its own text; an empty table gives
+    an empty one; other columns pass through, but none may start with an underscore.
     """
-    cutoffs = F.broadcast(certified_cutoffs(docs, labels, stratum))  # only strata with hundreds of labels have one
-    judged = count_signals(docs).join(cutoffs, F.col(stratum).eqNullSafe(F.col("stratum")), "left").drop("stratum")
-    over = [F.coalesce(value > F.col(f"_max_{name}"), F.lit(False)) for name, value in signals().items()]
-    judged = judged.withColumn("_base_failed", base_failed())
-    kept = ~F.col("_base_failed")
-    for x in over:
-        kept = kept & ~x
-    return judged.withColumn("_kept", kept).drop(*(f"_max_{name}" for name in SIGNALS))
+    names = docs.columns if keep is None else keep
+    own = [F.col(name) for name in names] + [F.col(x) for x in ("doc_id",) if x not in names]
+    counted = stored(count_signals(docs).select(*own, F.col(stratum).alias("_stratum"), *COUNTS), "counts")
+    cutoffs = certified_cutoffs(counted, labels)
+    cutoffs = F.broadcast(cutoffs.withColumnRenamed("_stratum", "_of"))  # only strata with hundreds of labels have one
+    judged = counted.join(cutoffs, F.col("_stratum").eqNullSafe(F.col("_of")), "left")
+    kept = ~base_failed()
+    for name, value in signals().items():
+        kept = kept & ~F.coalesce(value > F.col(f"_max_{name}"), F.lit(False))
+    return judged.select(*names, *COUNTS, base_failed().alias("_base_failed"), kept.alias("_kept"))
