@@ -14,7 +14,8 @@ from nodepulse.llm.arrays import text_bytes, text_slices, words
 HIDDEN = 16
 LONGEST = 32  # bytes that the network reads on end; longer words are read in parts
 DOCUMENTS = 400  # about as many are learned from for each language, with WORDS words each
-WORDS = 300
+WORDS = 300  # spread over the whole text
+SCORED = 2048  # words scored at once
 STEPS, BATCH, RATE = 1200, 384, 0.01
 
 
@@ -22,8 +23,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def forward(codes: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, list]:
-    """States after each position (length, batch, hidden) of gated units, and what ``backward`` needs."""
+def forward(codes: np.ndarray, w: np.ndarray, u: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """States after each position (length, batch, hidden) of gated units and, for ``learning``, what ``backward`` needs."""
     h, n = np.zeros((codes.shape[1], len(u)), dtype=np.float32), len(u)
     states, kept = np.empty((*codes.shape, n), dtype=np.float32), []
     for t, code in enumerate(codes):
@@ -31,7 +32,8 @@ def forward(codes: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray
         gates = sigmoid(x[:, : 2 * n] + a[:, : 2 * n])
         z, r = gates[:, :n], gates[:, n:]
         new = np.tanh(x[:, 2 * n :] + r * a[:, 2 * n :])
-        kept.append((h, z, r, new, a[:, 2 * n :]))
+        if learning:
+            kept.append((h, z, r, new, a[:, 2 * n :]))
         h = states[t] = new + z * (h - new)
     return states, kept
 
@@ -60,17 +62,17 @@ class Network:
         shapes = [(256, 3 * n), (n, 3 * n), (256, 3 * n), (n, 3 * n), (2 * n + 1, len(languages))]
         self.weights = [rng.normal(0, 0.2, shape).astype(np.float32) for shape in shapes]
 
-    def run(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+    def run(self, codes: np.ndarray, learning: bool = False) -> tuple[np.ndarray, np.ndarray, tuple]:
         """Log probabilities by position of words of one length, one word in each column."""
         w, u, w2, u2, out = self.weights
-        (ahead, kept), (back, kept2) = forward(codes, w, u), forward(codes[::-1], w2, u2)
+        (ahead, kept), (back, kept2) = forward(codes, w, u, learning), forward(codes[::-1], w2, u2, learning)
         states = np.concatenate([ahead, back[::-1], np.ones((*codes.shape, 1), dtype=np.float32)], axis=2)
         scores = states @ out
         scores -= scores.max(axis=2, keepdims=True)
         return scores - np.log(np.exp(scores).sum(axis=2, keepdims=True)), states, (kept, kept2)
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        log, states, (kept, kept2) = self.run(codes)
+        log, states, (kept, kept2) = self.run(codes, learning=True)
         wrong = np.exp(log)
         wrong[:, np.arange(codes.shape[1]), labels] -= 1
         wrong /= codes.size
@@ -110,8 +112,8 @@ class Network:
         total = np.zeros((len(sizes), len(self.languages)))
         for n in np.unique(size):
             same = np.flatnonzero(size == n)
-            for i in range(0, len(same), 8192):
-                some = same[i : i + 8192]
+            for i in range(0, len(same), SCORED):
+                some = same[i : i + SCORED]
                 log = self.run(data[at[some] + np.arange(n)[:, None]])[0].sum(axis=0)
                 np.add.at(total, word[some], log)
         return total
@@ -125,8 +127,10 @@ def learn(docs: DataFrame, train: Column) -> Network | None:
         return None
     languages, chance = sorted(sizes), F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, DOCUMENTS / sizes[lang])))
-    words = F.slice(F.split(F.trim(F.coalesce("text", F.lit(""))), r"[ \t-\r]+"), 1, WORDS)
-    rows = labelled.where(chance < share[F.col("lang")]).select("lang", words).collect()
+    sampled = labelled.where(chance < share[F.col("lang")])
+    sampled = sampled.select("lang", F.split(F.trim(F.coalesce("text", F.lit(""))), r"[ \t-\r]+").alias("words"))
+    step = F.ceil(F.size("words") / WORDS)
+    rows = sampled.select("lang", F.filter("words", lambda _, i: i % step == 0)).collect()
     samples = [(w.encode().lower(), languages.index(lang)) for lang, found in rows for w in found if w]
     network = Network(languages)
     if samples and len(languages) > 1:
