@@ -24,6 +24,7 @@ PATTERNS = {
 # What a text must hold for a pattern to be tried at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]", "token": "[0-9@]"}
 
+WORD = 200  # characters of a word that count in a context
 ROUNDS = 3  # of scoring contexts by what they hold, and identifiers by their contexts
 SEEDS = 5  # different known identifiers that a context must have
 SURE = 0.8  # the least score of a context that makes what it holds personal data
@@ -69,10 +70,10 @@ def places(kind: str) -> Column:
     return F.when(F.size(matches) > 0, F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), zero, add, lambda a: a["all"]))
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """For each document its fixed-pattern matches ``base`` and its words like identifiers ``tokens``, the text left out."""
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
-    text = F.col("_text")
+def scan(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Add to the columns ``keep`` of each row its fixed-pattern matches ``_base``, its words like identifiers ``_tokens`` and a number ``_row``."""
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
     for kind, pattern in PATTERNS.items():
         hint = text.contains("@") if kind == "email" else text.rlike(HINTS[kind])
         found = F.when(hint, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
@@ -88,15 +89,20 @@ def scan(docs: DataFrame) -> DataFrame:
         at = F.transform(F.filter(at, lambda x: sound(kind, x["value"])), lambda x: F.struct(x["start"], x["kind"], x["end"]))
         return F.coalesce(at, F.array().cast("array<struct<start:int,kind:int,end:int>>"))
 
+    def words_before(i: Column) -> Column:
+        """The text before an identifier; what is before the one ahead of it counts too, which is itself a word."""
+        ahead = F.when(i == 0, F.lit("< <")).otherwise(F.concat(F.get("_between_token", i - 1), F.when(i == 1, "").otherwise("#"), F.lit("#")))
+        return F.concat(F.right(ahead, F.lit(WORD)), F.lit(" "), F.right(F.get("_between_token", i), F.lit(2 * WORD)))
+
     def context(i: Column) -> Column:
-        return F.regexp_extract(F.lower(F.right(F.get("_between_token", i), F.lit(60))), r"(\S+\s+\S+)\s+$", 1)
+        return F.reverse(F.regexp_extract(F.reverse(F.lower(words_before(i))), r"^\s+(\S+\s+\S+)", 1))
 
     tokens = F.transform(
         F.col("_at_token"),
         lambda x, i: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.get("_token", i).alias("value"), context(i).alias("context")),
     )
     base = F.array_sort(F.concat(*(matches(kind) for kind in KINDS)))
-    return rows.select("doc_id", F.inline(F.array(F.struct(base.alias("base"), tokens.alias("tokens")))))
+    return rows.select(*keep, "_row", F.inline(F.array(F.struct(base.alias("_base"), tokens.alias("_tokens")))))
 
 
 def discovered(scanned: DataFrame) -> DataFrame:
@@ -104,11 +110,11 @@ def discovered(scanned: DataFrame) -> DataFrame:
 
     A context is the two words before.  Contexts and the values seen in them form a
     graph: a context scores the mean of its values, known identifiers counting 1, and a
-    value the best of its contexts.  Columns: ``doc_id``, ``start``, ``kind``, ``end``.
+    value the best of its contexts.  Columns: ``_row``, ``start``, ``kind``, ``end``.
     """
-    seen = scanned.select("doc_id", "base", F.explode("tokens").alias("t"))
-    over = F.filter("base", lambda b: (b["start"] < F.col("t.end")) & (b["end"] > F.col("t.start")))
-    seen = seen.select("doc_id", "t.*", over.alias("over")).where("context != ''")
+    seen = scanned.select("_row", "_base", F.explode("_tokens").alias("t"))
+    over = F.filter("_base", lambda b: (b["start"] < F.col("t.end")) & (b["end"] > F.col("t.start")))
+    seen = seen.select("_row", "t.*", over.alias("over")).where("context != ''")
     first = F.get("over", F.lit(0))
     seen = seen.where((F.size("over") == 0) | (first["start"] >= F.col("start")))
     seen = seen.withColumn("known", first["kind"]).drop("over")
@@ -124,7 +130,17 @@ def discovered(scanned: DataFrame) -> DataFrame:
         best = F.greatest(F.max("sure"), F.max(F.when(F.col("known").isNotNull(), 1.0).otherwise(0.0)))
         scores = links.join(contexts, "context").groupBy("value").agg(best.alias("score"))
     found = seen.where("known IS NULL").join(contexts.where(F.col("sure") >= SURE), "context")
-    return found.select("doc_id", "start", "kind", "end")
+    return found.select("_row", "start", "kind", "end")
+
+
+def with_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every row, ``_base``, the spans of fixed patterns, and ``_spans``, which also has what contexts disclose."""
+    scanned = stored(scan(docs, keep), "scanned")
+    more = discovered(scanned).groupBy("_row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("_more"))
+    more = stored(more, "discovered")  # small as a rule, and then joined without moving the documents
+    rows = scanned.drop("_tokens").join(more, "_row", "left")
+    spans = F.array_sort(F.concat("_base", F.coalesce("_more", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
+    return rows.withColumn("_spans", spans).drop("_row", "_more")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -134,12 +150,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     points, sorted, the end exclusive; ``spans`` also has what contexts disclose.  A
     null text counts as empty, repeated rows stay, and other columns are ignored.
     """
-    scanned = stored(scan(docs), "scanned")
-    more = discovered(scanned).groupBy("doc_id").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
-    more = stored(more, "discovered")  # small as a rule, and then joined without moving the documents
-    rows = scanned.drop("tokens").join(more, "doc_id", "left")
-    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
-    return rows.select("doc_id", "base", spans.alias("spans"))
+    return with_spans(docs, ["doc_id"]).select("doc_id", F.col("_base").alias("base"), F.col("_spans").alias("spans"))
 
 
 def show_spans(spans: str) -> Column:
@@ -149,9 +160,8 @@ def show_spans(spans: str) -> Column:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of personal data in ``text`` replaced by its kind, such as ``<email>``."""
-    spans = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans"))
-    joined = docs.join(stored(spans, "spans").dropDuplicates(["doc_id"]), "doc_id", "left")
+    """``docs`` with every span of personal data in ``text`` replaced by its kind, such as ``<email>``; each row by its own text."""
+    rows = with_spans(docs, docs.columns)
     names, text = F.array(*map(F.lit, KINDS)), F.col("text")
 
     def replace(a: Column, x: Column) -> Column:
@@ -161,4 +171,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("_spans", zero, replace, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    return joined.withColumn("text", F.coalesce(masked, text)).select(docs.columns)
+    return rows.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(text)).select(docs.columns)
