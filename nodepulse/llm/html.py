@@ -22,6 +22,9 @@ NOTICE = re.compile(
     r"cookies?\w*|consent|notice|newsletter|subscribe|popup|modal|share|sharing|social|related|widget|toolbar|pagination)($|[-_ ])",
     re.IGNORECASE,
 )
+STATE = re.compile(r"^(has|no|with|without|show|hide)[-_]", re.IGNORECASE)  # says what a wrapper has, not what it is
+NEVER = set("head title script style noscript template iframe object svg canvas audio video map select textarea button".split())
+REST = 0.2  # of a part's text: with less than that outside, the part is the page, whatever its name
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 BLOCKS = set(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup "
@@ -57,7 +60,7 @@ class Tree(HTMLParser):
         named = {k: v or "" for k, v in attrs}
         label = f"{named.get('class', '')} {named.get('id', '')}".strip()
         skipped = tag in SKIPPED or named.get("role", "").lower() in ROLES or "hidden" in named
-        skipped = skipped or bool(label and tag not in ("article", "main") and NOTICE.search(label))
+        skipped = skipped or (tag not in ("article", "main") and any(NOTICE.search(x) and not STATE.match(x) for x in label.split()))
         if tag == "header":  # of the page; the header of an article holds its title
             up = self.at
             while up and up.tag not in ("article", "main"):
@@ -99,6 +102,31 @@ def walk(root: Node) -> list[Node]:
     return found
 
 
+def restore_wrappers(root: Node) -> None:
+    """Take back the skipping of elements, such as a form around the page, that hold nearly all of its text outside links."""
+
+    def size(node: Node) -> int:
+        total, left = 0, [node]
+        while left:
+            x = left.pop()
+            if isinstance(x, str):
+                total += len(" ".join(x.split()))
+            elif x is node or not (x.skipped or x.tag == "a"):
+                left += x.children
+        return total
+
+    while True:
+        shown, left, suspects = size(root), [root], []
+        while left:
+            for x in left.pop().children:
+                if isinstance(x, Node) and x.tag not in NEVER:
+                    (suspects if x.skipped else left).append(x)
+        largest = max(suspects, key=size, default=None)
+        if largest is None or shown >= REST * size(largest):
+            return
+        largest.skipped = False
+
+
 def measure(nodes: list[Node]) -> None:
     """Characters per tag of every node, less where links hold much of them, and the sum over its children."""
     for node in reversed(nodes):
@@ -192,6 +220,7 @@ def main_text(html: str) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
+    restore_wrappers(tree.root)
     nodes = walk(tree.root)
     measure(nodes)
     return "\n".join(blocks(main_node(nodes)))
