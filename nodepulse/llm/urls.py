@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from nodepulse.llm.arrays import stored
 
-LEAST = 5  # pages of a host with the same path segment by which that segment can be judged
+COMMON = 0.1  # of a host's pages at a place of their paths: values in fewer vary, such as ids and names
 PRIOR = 2.0  # allowed pages that every template is credited with
-BLOCKED = 0.5  # the least share of blocked pages of a template that is rejected
+BLOCKED = 0.8  # the least share of blocked pages among the labelled ones of a template that is rejected
+LABELLED = 0.25  # the least share of labelled pages by which a template can be judged
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -33,19 +34,18 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def path_templates(paths: DataFrame) -> DataFrame:
     """Add ``parent`` and ``template``, lists of segments, to rows of ``host``, ``path``, ``n`` (pages) and ``bad``.
 
-    Segments that recur at their place in a host's paths are kept, and so are those
-    with both labelled and other pages or with both labels.  The others, such as ids
-    and titles, are put together with those of the same label.
+    A segment is kept if it is common at its place in the host's paths.  The others, such as ids
+    and titles, become one wildcard, whatever the labels of their pages.
     """
     segments = F.posexplode(F.split(F.btrim("path", F.lit("/")), "/")).alias("place", "segment")
     parts = paths.select("host", "path", "n", "bad", segments)
-    label = F.coalesce(F.col("bad").cast("int"), F.lit(-1))
     keys = ["host", "place", "segment"]
-    counts = parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.min(label).alias("low"), F.max(label).alias("high"))
-    kept = stored(counts.where((F.col("n") >= LEAST) | (F.col("low") < F.col("high"))).select(*keys, F.lit(True).alias("kept")), "segments")
-    # No segment has a slash, so none is taken for one of these.
-    name = F.when(F.col("kept"), F.col("segment")).otherwise(F.concat(F.lit("/"), label.cast("string")))
-    named = parts.join(kept, keys, "left").select("host", "path", "n", "bad", F.struct("place", name.alias("name")).alias("part"))
+    counts = parts.groupBy(*keys).agg(F.sum("n").alias("n"))
+    places = counts.groupBy("host", "place").agg(F.sum("n").alias("all"))
+    common = counts.join(places, ["host", "place"]).where(F.col("n") >= COMMON * F.col("all"))  # 1 / COMMON for a place at most
+    common = stored(common.select(*keys, F.lit(True).alias("kept")), "segments")
+    name = F.when(F.col("kept"), F.col("segment")).otherwise("/*")  # no segment has a slash
+    named = parts.join(common, keys, "left").select("host", "path", "n", "bad", F.struct("place", name.alias("name")).alias("part"))
     whole = named.groupBy("host", "path", "n", "bad").agg(F.sort_array(F.collect_list("part"))["name"].alias("template"))
     return whole.withColumn("parent", F.slice("template", F.lit(1), F.size("template") - 1))
 
@@ -71,7 +71,7 @@ def template_verdicts(paths: DataFrame) -> DataFrame:
     alike = alike & similar(F.col("bad") / F.col("n"), F.col("all_bad") / F.col("all_n"), F.col("n"))
     one = one.join(whole, keys).withColumn("branch", F.when(alike, F.slice("template", 1, 0)).otherwise(F.col("template")))
     merged = one.groupBy(*keys, "branch").agg(*sums)
-    rejected = F.col("bad") / (F.col("labelled") + PRIOR) >= BLOCKED
+    rejected = (F.col("bad") / (F.col("labelled") + PRIOR) >= BLOCKED) & (F.col("labelled") >= LABELLED * F.col("n"))
     merged = merged.select(*keys, "branch", rejected.alias("rejected"))
     return one.select(*keys, "template", "branch").join(merged, [*keys, "branch"]).drop("branch")
 
