@@ -1,23 +1,34 @@
-"""Language-model scores of documents from the exact word and word-pair counts of the corpus.
+"""Language-model scores of documents from the word and word-pair counts of the corpus.
 
-Each distinct pair of words gets its probability once, in a table.  Every worker holds
-the rows of the frequent pairs; the other pairs of each document are joined with it.
+Counts of pairs and of rare words are quantised on a logarithmic scale and kept in a Bloom
+filter: a key is entered once for each level that its count reaches, and probing level after
+level until one is missing gives the count back.  Each worker reads the filter part by part from
+the shared folder, so neither it nor the driver ever holds all of a large one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nodepulse.llm.arrays import Tally, mix, stored, text_bytes, text_slices, words
+from nodepulse import config
+from nodepulse.llm.arrays import Tally, mix, stored, summed, text_bytes, text_slices, words
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text; no word has this hash but by chance
-SHARE = 1 << 20  # pairs with at least one in SHARE of the training tokens are held by every worker; there are SHARE at most
+HELD = 1 << 20  # words whose exact counts every worker holds
+PART = 1 << 20  # tokens counted in one part of the filter
+BITS, HASHES = 12, 6  # for each key and level; finds 4 in 1000 keys that were not entered
+STEPS = 2  # levels for each doubling of a count
 KEPT = 0.9  # of a pair's counted probability; the rest falls to single words
+SLICE = 4 << 20  # bytes of text scored at once
+CACHED = 128 << 20  # bytes of filter that a task keeps between slices
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -26,52 +37,89 @@ def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, np.cumsum(sizes), END), sizes + 1
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally = Tally()
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            yield from tally.add(tokens(part)[0])
-    yield from tally.rest()
+def pairs(seen: np.ndarray) -> np.ndarray:
+    """The key of each token with the one before it; a text's first token follows an end."""
+    return mix(mix(np.concatenate([[END], seen[:-1]])) + seen)
 
 
-def totals(texts: DataFrame, count) -> DataFrame:
-    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+def counted(texts: DataFrame, keys) -> DataFrame:
+    """The number ``n`` of each key in the texts, in parts that are still to be added up."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                yield from tally.add(keys(tokens(part)[0]))
+        yield from tally.rest()
 
-def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each token the one before it, itself, the key of the two and the number of its text."""
-    seen, sizes = tokens(batch)
-    before = np.concatenate([[END], seen[:-1]])
-    return before, seen, mix(mix(before) + seen), np.repeat(np.arange(len(sizes)), sizes)
+    return texts.mapInArrow(count, "key bigint, n bigint")
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every distinct pair with its number in training texts, which is 0 for pairs of other texts only."""
-    for batch in batches:
-        for part in text_slices(batch, "text", 32 << 20):
-            before, seen, keys, text = pairs(part)
-            keys, first, places = np.unique(keys, return_index=True, return_inverse=True)
-            n = np.bincount(places, part["train"].to_numpy(zero_copy_only=False)[text], len(keys)).astype(np.int64)
-            columns = {"key": keys.view(np.int64), "before": before[first].view(np.int64), "word": seen[first].view(np.int64), "n": n}
-            yield pa.RecordBatch.from_pydict(columns)
+def places(keys: np.ndarray, level: int, i: int, size: int) -> np.ndarray:
+    one = mix(keys + np.uint64((level + 1) * 0xD1342543DE82EF95 % 2**64))
+    return (one + np.uint64(i) * ((one >> np.uint64(32)) | np.uint64(1))) % np.uint64(size)
 
 
-def learn(rows: DataFrame) -> tuple[DataFrame, int]:
-    """For the ``key`` of every pair in ``rows`` its log10 probabilities, and the number of training tokens.
+def filter_of(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """A Bloom filter of the quantised ``counts``."""
+    levels = np.rint(STEPS * np.log2(counts)).astype(np.int64)
+    size = 8 * math.ceil(BITS * (len(keys) + levels.sum() + 1) / 8)
+    bits = np.zeros(size, dtype=bool)
+    for level in range(int(levels.max(initial=-1)) + 1):
+        some = keys[levels >= level]
+        for i in range(HASHES):
+            bits[places(some, level, i, size)] = True
+    return np.packbits(bits).tobytes()
 
-    ``base`` is by the second word alone and ``full`` by both; ``known`` tells whether
-    the second word is in a training text, and ``n`` is the pair's number there.
-    """
-    vocabulary = stored(totals(rows.where("train").select("text"), count_words), "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    found = rows.select("train", "text").mapInArrow(count_pairs, "key bigint, before bigint, word bigint, n bigint")
-    found = found.groupBy("key").agg(F.min("before").alias("before"), F.min("word").alias("word"), F.sum("n").alias("n"))
-    found = found.join(vocabulary.select(F.col("key").alias("before"), F.col("n").alias("n_before")), "before", "left")
-    found = found.join(vocabulary.select(F.col("key").alias("word"), F.col("n").alias("n_word")), "word", "left")
-    single = (F.coalesce("n_word", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1))
-    full = F.when(F.col("n_before") > 0, KEPT * F.col("n") / F.col("n_before") + (1 - KEPT) * single).otherwise(single)
-    known = F.col("n_word").isNotNull().alias("known")
-    return stored(found.select("key", F.log10(single).alias("base"), F.log10(full).alias("full"), known, "n"), "pairs"), total
+
+def probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The quantised count of each key, 0 for keys that were not entered."""
+    found, left, level = np.zeros(len(keys)), np.arange(len(keys)), 0
+    while len(left):
+        for i in range(HASHES):
+            at = places(keys[left], level, i, 8 * len(bits))
+            left = left[(bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1]
+        found[left] = 2.0 ** (level / STEPS)
+        level += 1
+    return found
+
+
+def part_of(parts: int) -> Column:
+    """The part of the filter that a key is in, by its highest bits; ``parts`` is a power of two."""
+    return F.shiftrightunsigned("key", 65 - parts.bit_length()) if parts > 1 else F.lit(0).cast("bigint")
+
+
+def build_filter(counts: DataFrame, parts: int) -> DataFrame:
+    """The filter of all keys in ``counts``, a row for each part."""
+
+    def build(group: pa.Table) -> pa.Table:
+        keys, n = summed(group["key"].to_numpy().view(np.uint64), group["n"].to_numpy())
+        return pa.table({"part": [group["part"][0].as_py()], "bits": [filter_of(keys, n)]})
+
+    built = counts.withColumn("part", part_of(parts)).groupBy("part").applyInArrow(build, "part bigint, bits binary")
+    path = config.fresh_dir(counts.sparkSession, "filter")
+    built.write.option("maxRecordsPerFile", 1).parquet(path)  # so that a worker reads one part at a time
+    return counts.sparkSession.read.schema(built.schema).parquet(path)
+
+
+def read_filter(files: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    for name in files:
+        system, path = FileSystem.from_uri(name)
+        with system.open_input_file(path) as source:
+            for batch in pq.ParquetFile(source).iter_batches(batch_size=1):
+                for part, bits in zip(batch["part"].to_pylist(), batch["bits"].to_pylist(), strict=True):
+                    yield part, np.frombuffer(bits, dtype=np.uint8)
+
+
+def look_up(keys: np.ndarray, filters, parts: int) -> np.ndarray:
+    """The quantised counts of ``keys``, each probed in its part of the filter."""
+    once, which = np.unique(keys, return_inverse=True)
+    bounds = np.searchsorted(once, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)) if parts > 1 else []
+    bounds, found = np.concatenate([[0], bounds, [len(once)]]).astype(np.int64), np.zeros(len(once))
+    for part, bits in filters:
+        mine = slice(bounds[part], bounds[part + 1])
+        found[mine] = probe(bits, once[mine])
+    return found[which]
 
 
 def language_model_scores(docs: DataFrame, train: Column) -> DataFrame:
@@ -79,68 +127,77 @@ def language_model_scores(docs: DataFrame, train: Column) -> DataFrame:
 
     Tokens are the lower-cased words and one end for each text.  Columns: ``doc_id``,
     ``held_out`` (not learned from), ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (log10 probability by single words) and ``score``
-    (by pairs of words, with what pairs leave open filled from single words).
+    ``train_tokens``, ``base_score`` (log10 probability by single words, from exact counts) and
+    ``score`` (by pairs of words, with what pairs leave open filled from single words).
 
-    A null text is empty and has its end only; with no training rows every token is
-    unseen.  Rows that repeat a ``doc_id`` and its text give one row.  Other columns
-    are ignored.
+    All words and pairs of the training texts count.  A null text is empty and has its end
+    only; with no training rows every token is unseen.  Each row has its own result, also if ids
+    repeat.  Other columns are ignored.
     """
     rows = docs.select("doc_id", F.coalesce(train, F.lit(False)).alias("train"), F.coalesce("text", F.lit("")).alias("text"))
-    model, total = learn(rows)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    frequent = model.where(F.col("n") >= max(1.0, total / SHARE)).toArrow().sort_by("key")
-    names = ("key", "known", "base", "full")
-    shared = docs.sparkSession.sparkContext.broadcast([frequent[x].to_numpy() for x in names])
+    texts = rows.where("train").select("text")
+    vocabulary = stored(counted(texts, lambda seen: seen).groupBy("key").agg(F.sum("n").alias("n")), "vocabulary")
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    least = 1  # the words in at least so many places are held exactly
+    while distinct > HELD and vocabulary.where(F.col("n") >= least).count() > HELD:
+        least *= 2
+    held = (F.col("n") >= least) | (F.col("key") == int(END))
+    frequent, rare = vocabulary.where(held).toArrow(), vocabulary.where(~held)
+    parts = 1 << max(0, (total // PART).bit_length())
+    files = build_filter(counted(texts, pairs).unionByName(rare), parts)
+    size = files.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).first()[0]
+    files = files.inputFiles()
+    keys = frequent["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], frequent["n"].to_numpy()[order]))
+
+    def single(n):
+        return (n + 0.5) / (total + 0.5 * (distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, known, base, full = shared.value
+        known, counts = shared.value
+        held = list(read_filter(files)) if size <= CACHED else None
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                _, _, keys, text = pairs(part)
-                keys, size = keys.view(np.int64), part.num_rows
-                at = np.minimum(np.searchsorted(held, keys), max(len(held) - 1, 0))
-                found = held[at] == keys if len(held) else np.zeros(len(keys), dtype=bool)
-                at, own = at[found], text[found]
-                keys, text = keys[~found], text[~found]
-                order = np.lexsort((keys, text))
-                keys, text = keys[order], text[order]
-                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (keys[1:] != keys[:-1]))[: len(keys)])
-                none = np.zeros(len(first))
-                sums = {
-                    "n_tokens": np.append(np.bincount(own, minlength=size), none).astype(np.int64),
-                    "n_known": np.append(np.bincount(own, known[at], size), none).astype(np.int64),
-                    "base": np.append(np.bincount(own, base[at], size), none),
-                    "full": np.append(np.bincount(own, full[at], size), none),
-                }
-                rows = pa.array(np.append(np.arange(size), text[first]))
+            for part in text_slices(batch, "text", SLICE):
+                seen, sizes = tokens(part)
+                text, n = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(seen))
+                at = np.minimum(np.searchsorted(known, seen), max(len(known) - 1, 0))
+                exact = known[at] == seen if len(known) else np.zeros(len(seen), dtype=bool)
+                n[exact] = counts[at[exact]]
+                others = np.flatnonzero(~exact) if least > 1 else np.zeros(0, dtype=np.int64)
+                found = look_up(np.concatenate([pairs(seen), seen[others]]), held or read_filter(files), parts)
+                both, n[others] = found[: len(seen)], found[len(seen) :]
+                before = np.concatenate([[counts[np.searchsorted(known, END)] if total else 0], n[:-1]])
+                share = np.minimum(both / np.maximum(before, 1), 1)
+                full = np.where(before > 0, KEPT * share + (1 - KEPT) * single(n), single(n))
+                sure = np.ones(len(seen), dtype=bool)
+                sure[others] = False
+                ends = np.searchsorted(others, np.concatenate([[0], np.cumsum(sizes)]))
                 columns = {
-                    "doc_id": part["doc_id"].take(rows),
-                    "train": part["train"].take(rows),
-                    "key": np.append(mix(np.arange(size, dtype=np.uint64)).view(np.int64), keys[first]),
-                    "times": np.append(np.zeros(size), np.diff(np.append(first, len(keys)))).astype(np.int32),
-                    "held": pa.StructArray.from_arrays(
-                        [pa.array(x) for x in sums.values()], list(sums), mask=pa.array(np.arange(len(rows)) >= size)
-                    ),
+                    "doc_id": part["doc_id"],
+                    "held_out": part["held_out"],
+                    "row": part["row"],
+                    "n_tokens": sizes.astype(np.int64),
+                    "n_known": np.bincount(text, sure & (n > 0), len(sizes)).astype(np.int64),
+                    "base": np.bincount(text, np.where(sure, np.log10(single(n)), 0), len(sizes)),
+                    "score": np.bincount(text, np.log10(full), len(sizes)),
+                    "others": pa.LargeListArray.from_arrays(ends, seen[others].view(np.int64)).cast(pa.list_(pa.int64())),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    # A row for each text with the sums over its frequent pairs, and one for each other pair in it.
-    sums = "struct<n_tokens: bigint, n_known: bigint, base: double, full: double>"
-    counted = rows.mapInArrow(run, f"doc_id {kind}, train boolean, key bigint, times int, held {sums}").join(model, "key", "left")
-    summed = counted.groupBy("doc_id", "train").agg(
-        F.count("held").alias("copies"),
-        F.sum(F.coalesce("held.n_tokens", "times")).alias("n_tokens"),
-        F.sum(F.coalesce("held.n_known", F.when(F.col("known"), F.col("times")).otherwise(0))).alias("n_known"),
-        F.sum(F.coalesce("held.base", F.col("times") * F.col("base"))).alias("base"),
-        F.sum(F.coalesce("held.full", F.col("times") * F.col("full"))).alias("full"),
-    )
-    return summed.select(
-        "doc_id",
-        (~F.col("train")).alias("held_out"),
-        (F.col("n_tokens") / F.col("copies")).cast("bigint").alias("n_tokens"),
-        (F.col("n_known") / F.col("copies")).cast("bigint").alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") / F.col("copies")).alias("base_score"),
-        (F.col("full") / F.col("copies")).alias("score"),
-    )
+    # Words that are not held have their exact counts joined for the score by single words.
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base double, score double, others array<bigint>"
+    numbered = rows.select("doc_id", (~F.col("train")).alias("held_out"), F.monotonically_increasing_id().alias("row"), "text")
+    scored = stored(numbered.mapInArrow(run, schema), "scored")
+    result = scored.drop("others")
+    if least > 1:
+        left = scored.select("row", F.explode("others").alias("key")).join(rare, "key", "left")
+        n = F.coalesce("n", F.lit(0))
+        left = left.groupBy("row").agg(F.sum(F.log10(single(n))).alias("more"), F.count("n").alias("more_known"))
+        result = result.join(left, "row", "left")
+        result = result.withColumns(
+            {"base": F.col("base") + F.coalesce("more", F.lit(0.0)), "n_known": F.col("n_known") + F.coalesce("more_known", F.lit(0))}
+        )
+    names = ("doc_id", "held_out", "n_tokens", "n_known")
+    return result.select(*names, F.lit(total).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score")

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
@@ -36,23 +37,41 @@ def test_scores_by_single_words_are_exact(docs, no_docs, texts):
     assert lm.language_model_scores(no_docs, train).count() == 0
 
 
-def test_scores_by_word_pairs_are_exact(spark):
+@pytest.mark.parametrize("held", [lm.HELD, 300])
+def test_scores_by_word_pairs_are_near_exact_ones(spark, monkeypatch, held):
+    monkeypatch.setattr(lm, "HELD", held)
+    monkeypatch.setattr(lm, "PART", 100_000)
     rng = np.random.default_rng(1)
-    # Over a million tokens in which most pairs are rare.
-    made = [(i, " ".join(f"w{k}" for k in rng.zipf(1.3, 6000) % 50_000)) for i in range(400)]
+    # Over a million tokens in which most pairs are rare; two texts share an id.
+    made = [(max(i, 1), " ".join(f"w{k}" for k in rng.zipf(1.3, 6000) % 50_000)) for i in range(400)]
     counts, pairs = collections.Counter(), collections.Counter()
     for _, text in made[20:]:
         found = [*text.split(), None]
         counts.update(found)
         pairs.update(zip([None, *found], found, strict=False))
-    total = sum(counts.values())
-    docs = spark.createDataFrame(made, "doc_id bigint, text string").repartition(4)
-    for row in lm.language_model_scores(docs, F.col("doc_id") >= 20).where("doc_id < 40").collect():
-        found, score = [*made[row.doc_id][1].split(), None], 0.0
+    total, expected = sum(counts.values()), []
+    for i, text in made[:40]:
+        found, score, base = [*text.split(), None], 0.0, 0.0
         for before, word in zip([None, *found], found, strict=False):
             single = (counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))
+            base += math.log10(single)
             score += math.log10(0.9 * pairs[before, word] / counts[before] + 0.1 * single if counts[before] else single)
-        assert math.isclose(row.score, score, rel_tol=1e-9)
+        expected.append((i, base, score))
+    docs = spark.createDataFrame(made, "doc_id bigint, text string").repartition(4)
+    rows = lm.language_model_scores(docs, F.col("doc_id") >= 20).where("doc_id < 40").collect()
+    assert len(rows) == 40
+    for row, (i, base, score) in zip(sorted(rows, key=lambda r: (r.doc_id, r.base_score)), sorted(expected), strict=True):
+        assert row.doc_id == i and math.isclose(row.base_score, base, rel_tol=1e-9)
+        assert abs(row.score - score) / 6001 < 0.03  # a count's level is off by a fifth at most, so by 0.08 in the logarithm
+
+
+def test_filter_gives_quantised_counts_back():
+    rng = np.random.default_rng(2)
+    keys, counts = rng.integers(0, 2**63, 50_000, dtype=np.uint64), rng.zipf(1.5, 50_000) % 10_000 + 1
+    bits = np.frombuffer(lm.filter_of(keys[:40_000], counts[:40_000]), dtype=np.uint8)
+    found = lm.probe(bits, keys)
+    ratio = found[:40_000] / counts[:40_000]
+    assert (ratio > 0.8).all() and (ratio < 1.25).mean() > 0.99 and (found[40_000:] > 0).mean() < 0.01
 
 
 def test_near_duplicate_groups_match_all_pairs(docs, no_docs, texts):
@@ -248,3 +267,34 @@ def test_unlisted_sections_are_not_blocked_with_others(spark):
     pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(made)], "page_id int, url string")
     found = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()}
     assert [found[i] == "block" for i in range(len(made))] == [blocked for _, blocked in made]
+
+
+def test_pages_like_mostly_blocked_ones_are_blocked(spark):
+    rules = {f"big.org/user/{i}/": "block" for i in range(30)}
+    made = [f"http://big.org/user/{i}/{k}" for i in range(40) for k in range(10)] + [f"http://big.org/news/{k}" for k in range(200)]
+    pages = spark.createDataFrame(list(enumerate(made)), "page_id int, url string")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()}
+    assert all((found[i] == "block") == ("/user/" in url) for i, url in enumerate(made))
+
+
+@pytest.mark.parametrize("wrapper", ["div class='has-sidebar'", "div class='no-sidebar wide'", "div class='with-nav'", "form id=aspnet", "div class='widget'"])
+def test_wrappers_of_the_page_are_no_side_parts(wrapper):
+    text = "<h1>Title</h1>" + "".join(f"<p>{c * 299}.</p>" for c in "abcde")
+    side = "<div class=sidebar><p>More to read</p></div><form><p>Your name</p></form>"
+    page = f"<{wrapper}>{side}<div>{text}</div></{wrapper.split()[0]}><footer>us</footer>"
+    assert html.main_text(page).split("\n") == ["Title", *(c * 299 + "." for c in "abcde")]
+
+
+def test_each_row_is_masked_by_its_own_text(spark):
+    made = [(1, "write to a.b@c.de now", 5), (1, "a clean text without any", 6), (2, "then 10.0.0.1", 7)]  # invented addresses
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, spans int")
+    assert {tuple(r) for r in pii.mask_personal_data(docs).collect()} == {
+        (1, "write to <email> now", 5), (1, "a clean text without any", 6), (2, "then <ip>", 7)
+    }
+
+
+def test_contexts_reach_across_identifiers(spark):
+    rows = [(i, f"call us{i}@mail.example or us{i + 1}@mail.example") for i in range(40)] + [(99, "call 5550123456 or 5550198765")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = pii.find_personal_data(docs).where("doc_id = 99").select(pii.show_spans("spans")).first()[0]
+    assert found == "email:5:15,email:19:29"
