@@ -55,9 +55,14 @@ def counted(texts: DataFrame, keys) -> DataFrame:
     return texts.mapInArrow(count, "key bigint, n bigint")
 
 
-def places(keys: np.ndarray, level: int, i: int, size: int) -> np.ndarray:
-    one = mix(keys + np.uint64((level + 1) * 0xD1342543DE82EF95 % 2**64))
-    return (one + np.uint64(i) * ((one >> np.uint64(32)) | np.uint64(1))) % np.uint64(size)
+def level_hash(keys: np.ndarray, level: int) -> np.ndarray:
+    return mix(keys + np.uint64((level + 1) * 0xD1342543DE82EF95 % 2**64))
+
+
+def places(hashes: np.ndarray, i: int, size: int) -> np.ndarray:
+    """The ``i``-th bit of each hash in a filter of ``size`` bits: the upper half scaled, after steps by the lower half."""
+    upper = (hashes + np.uint64(i) * ((hashes << np.uint64(32)) | np.uint64(1))) >> np.uint64(32)
+    return (upper * np.uint64(size)) >> np.uint64(32)
 
 
 def filter_of(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -66,9 +71,9 @@ def filter_of(keys: np.ndarray, counts: np.ndarray) -> bytes:
     size = 8 * math.ceil(BITS * (len(keys) + levels.sum() + 1) / 8)
     bits = np.zeros(size, dtype=bool)
     for level in range(int(levels.max(initial=-1)) + 1):
-        some = keys[levels >= level]
+        some = level_hash(keys[levels >= level], level)
         for i in range(HASHES):
-            bits[places(some, level, i, size)] = True
+            bits[places(some, i, size)] = True
     return np.packbits(bits).tobytes()
 
 
@@ -76,9 +81,11 @@ def probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The quantised count of each key, 0 for keys that were not entered."""
     found, left, level = np.zeros(len(keys)), np.arange(len(keys)), 0
     while len(left):
+        hashes = level_hash(keys[left], level)
         for i in range(HASHES):
-            at = places(keys[left], level, i, 8 * len(bits))
-            left = left[(bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1]
+            at = places(hashes, i, 8 * len(bits))
+            there = (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
+            left, hashes = left[there], hashes[there]
         found[left] = 2.0 ** (level / STEPS)
         level += 1
     return found
