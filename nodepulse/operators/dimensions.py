@@ -141,15 +141,14 @@ def node_group_conflicts(nodes: DataFrame) -> DataFrame:
     )
 
 
-def latest_node_groups(records: DataFrame, already_node_records: bool = False) -> DataFrame:
+def latest_node_groups(records: DataFrame) -> DataFrame:
     """Per node, the group of its last record in log order, with the record's time and count.
 
     ``max_by`` over the log position keeps one row per node without a window,
     so a node with many records never gathers them in one task.
     """
     order_key = F.struct(*[F.col(c) for c in LOG_ORDER])
-    recs = records if already_node_records else node_records(records)
-    return recs.groupBy("node").agg(
+    return node_records(records).groupBy("node").agg(
         F.max_by(F.struct("node_group", "broker_ts"), order_key).alias("_last"),
         F.max(order_key).alias("last_position"),
         F.count(F.lit(1)).alias("record_count"),

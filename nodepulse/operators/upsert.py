@@ -1,68 +1,50 @@
-"""A stored node-to-group table kept current by merging node records in log order.
+"""A stored node-to-group table kept current by merging the node records of new messages.
 
-Each stored row keeps the log position of the last record applied to its
-node.  A merge applies only records past that position, so applying the same
-messages again changes nothing, and the latest record in log order wins.  The
-merged table is checkpointed to the shared checkpoint folder before it
-replaces the stored files, which cuts its lineage from the files it overwrites.
+Beside the table stand the offsets of all messages merged so far.  Merging a message again
+changes nothing, and messages may come in any order: every record counts once,
+and a node has the group of its latest record in log order.
+
+A merge writes the table next to the one before it and then the offsets, which make it
+valid, so readers and a repeated merge find a whole table if a merge is broken off.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodepulse.config import work_root
-from nodepulse.functions.specs import LOG_ORDER
-from nodepulse.operators.dimensions import latest_node_groups, node_records
+from nodepulse.functions.specs import spec_records
+from nodepulse.operators.dimensions import latest_node_groups
+from nodepulse.sources.stored import read_stored
+from nodepulse.streaming.seen import SeenOffsets
 
 NODE_TABLE_COLUMNS = ["node", "node_group", "updated_at", "record_count"]
+POSITION = "broker_ts: timestamp, kafka_partition: int, kafka_offset: bigint, position: int"
+NODE_TABLE = (
+    f"node string, node_group string, updated_at timestamp, record_count bigint, last_position struct<{POSITION}>, merge_id bigint"
+)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def _merged_by(spark: SparkSession, path: str, merge_id: int) -> DataFrame:
+    stored = read_stored(spark, f"{path}/nodes-{merge_id % 2}", NODE_TABLE)
+    return stored.where(F.col("merge_id") == merge_id).drop("merge_id")
 
 
 def read_node_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*NODE_TABLE_COLUMNS)
-
-
-def upsert_node_records(spark: SparkSession, records: DataFrame, path: str) -> None:
-    """Merge parsed specification records into the node table stored at ``path``."""
-    work_root(spark)
-    stored = _stored(spark, path)
-    incoming = node_records(records)
-    position = F.struct(*[F.col(c) for c in LOG_ORDER])
-    if stored is not None:
-        seen = stored.select("node", F.col("last_position").alias("_seen"))
-        incoming = incoming.join(seen, "node", "left").where(F.col("_seen").isNull() | (position > F.col("_seen")))
-        incoming = incoming.drop("_seen")
-    updates = latest_node_groups(incoming, already_node_records=True)
-    if stored is None:
-        merged = updates
-    else:
-        old = stored.select(
-            "node",
-            F.col("node_group").alias("_old_group"),
-            F.col("updated_at").alias("_old_at"),
-            F.col("record_count").alias("_old_count"),
-            F.col("last_position").alias("_old_pos"),
-        )
-        both = old.join(updates, "node", "full")
-        fresh = F.col("last_position").isNotNull()
-        merged = both.select(
-            "node",
-            F.when(fresh, F.col("node_group")).otherwise(F.col("_old_group")).alias("node_group"),
-            F.when(fresh, F.col("updated_at")).otherwise(F.col("_old_at")).alias("updated_at"),
-            (F.coalesce("_old_count", F.lit(0)) + F.coalesce("record_count", F.lit(0)))
-            .cast("long")
-            .alias("record_count"),
-            F.when(fresh, F.col("last_position")).otherwise(F.col("_old_pos")).alias("last_position"),
-        )
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    """The table after the last complete merge; no rows before the first."""
+    return _merged_by(spark, path, SeenOffsets(spark, f"{path}/seen").last()).select(*NODE_TABLE_COLUMNS)
+
+
+def upsert_node_records(spark: SparkSession, spec_messages: DataFrame, path: str) -> None:
+    """Merge the node records of specification messages into the table stored at ``path``."""
+    seen = SeenOffsets(spark, f"{path}/seen")
+    merge_id = seen.last() + 1
+    updates = latest_node_groups(spec_records(seen.unseen(spec_messages, merge_id)))
+    merged = _merged_by(spark, path, merge_id - 1).unionByName(updates).groupBy("node").agg(
+        F.max_by(F.struct("node_group", "updated_at"), "last_position").alias("_last"),
+        F.sum("record_count").alias("record_count"),
+        F.max("last_position").alias("last_position"),
+    )
+    table = merged.select("node", "_last.*", "record_count", "last_position", F.lit(merge_id).cast("bigint").alias("merge_id"))
+    table.write.mode("overwrite").parquet(f"{path}/nodes-{merge_id % 2}")
+    seen.store(spec_messages, merge_id)

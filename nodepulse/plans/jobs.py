@@ -257,9 +257,9 @@ def node_group_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def node_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the log's node records into a stored current-group table, twice; the second pass changes nothing."""
     path = fresh_dir(spark, "nodes")
-    records = _records(spark, tables_dir)
-    upsert.upsert_node_records(spark, records, path)
-    upsert.upsert_node_records(spark, records, path)
+    messages = _spec(spark, tables_dir)
+    upsert.upsert_node_records(spark, messages, path)
+    upsert.upsert_node_records(spark, messages, path)
     return upsert.read_node_table(spark, path)
 
 

@@ -51,6 +51,11 @@ class SeenOffsets:
         stored = read_stored(self.spark, self.folder(batch_id - 1), RANGES)
         return stored.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
 
+    def last(self) -> int:
+        """The number of the last micro-batch that was stored, 0 before the first."""
+        stored = read_stored(self.spark, f"{self.path}/turn-*", RANGES, base=self.path)
+        return stored.agg(F.max("batch_id")).first()[0] or 0
+
     def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """The messages that no earlier micro-batch had, each once."""
         old = checked_broadcast(self.before(batch_id)).alias("old")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nodepulse.config import fresh_dir
 from nodepulse.functions import specs
+from nodepulse.operators import upsert
 from nodepulse.plans import batch, incremental, jobs
 from nodepulse.sources import logs
 from nodepulse.streaming import alerts
@@ -174,3 +175,18 @@ def test_sql_lookup_gives_the_rows_of_the_lookup_from_one_partition(spark, T):
     assert "PartitionFilters: [isnotnull(business_date" in found._jdf.queryExecution().executedPlan().toString()
     rows = {tuple(r) for r in found.collect()}
     assert rows and rows == {tuple(r) for r in jobs.lookup_node_hour(spark, T["dir"]).collect()}
+
+
+def test_node_records_merged_in_any_order_count_once(spark, T):
+    messages = logs.read_table(spark, T["dir"], "spec_messages")
+    path = fresh_dir(spark, "nodes")
+    assert upsert.read_node_table(spark, path).count() == 0
+    for part in (2, 0, 1, 0):
+        upsert.upsert_node_records(spark, messages.where(F.col("kafka_offset") % 3 == part), path)
+    records = sorted(
+        (r for r in bf.spec_records(T["spec_messages"]) if r["servidor_nombre"] is not None),
+        key=lambda r: (r["broker_ts"], r["kafka_partition"], r["kafka_offset"], r["position"]),
+    )
+    counts = collections.Counter(r["servidor_nombre"] for r in records)
+    want = {r["servidor_nombre"]: (r["servidor_grupo"], counts[r["servidor_nombre"]]) for r in records}
+    assert {r.node: (r.node_group, r.record_count) for r in upsert.read_node_table(spark, path).collect()} == want

@@ -111,12 +111,12 @@ def test_node_clusters_are_a_fixed_point(spark, T):
 
 
 def test_watermarked_hourly_emits_closed_hours(spark, T):
-    kept = [s for s in T["samples"].values()
-            if s["epoch"] <= s["broker_ts"].replace(tzinfo=UTC).timestamp() + 86400]
-    watermark = max(s["epoch"] for s in kept) - 7200
-    rows = bf.enriched({s["message_id"]: s for s in kept}, T["nodes"], T["slots"])
-    closed = [r for r in rows if (r["epoch"] // 3600 + 1) * 3600 <= watermark]
-    want = {k: v[3] for k, v in bf.hourly(closed).items()}
-    got = {(r.hour_label, r.shift, r.node_group, r.node, r.indicator): r.sample_count
-           for r in jobs.realtime_hourly_stats_watermarked(spark, T["dir"]).collect()}
-    assert got == want
+    ahead = {k for k, s in T["samples"].items() if s["epoch"] > s["broker_ts"].replace(tzinfo=UTC).timestamp() + 600}
+    kept = {k: s for k, s in T["samples"].items() if k not in ahead}
+    watermark = max(s["epoch"] for s in kept.values()) - 7200
+    closed = [r for r in bf.enriched(kept, T["nodes"], T["slots"]) if (r["epoch"] // 3600 + 1) * 3600 <= watermark]
+    fast = bf.enriched({k: T["samples"][k] for k in ahead}, T["nodes"], T["slots"])
+    want = {(marked, *k): v[3] for marked, rows in ((False, closed), (True, fast)) for k, v in bf.hourly(rows).items()}
+    rows = jobs.realtime_hourly_stats_watermarked(spark, T["dir"]).collect()
+    got = {(r.fast_clock, r.hour_label, r.shift, r.node_group, r.node, r.indicator): r.sample_count for r in rows}
+    assert ahead and len(rows) == len(got) and got == want

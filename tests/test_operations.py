@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nodepulse.operators import analytics, series
 from nodepulse.plans import jobs
+from nodepulse.streaming import alerts
 from tests import bruteforce as bf
 from tests.test_reports import bdate, close, epoch, run_dates
 
@@ -87,6 +88,14 @@ def test_limit_alerts(spark, T):
     assert set(map(tuple, jobs.stream_limit_alerts(spark, T["dir"]).collect())) == want
 
 
+def test_an_alert_runs_across_days(spark):
+    hours = {1: 5.0, 20: 70.0, 30: 80.0, 60: 90.0, 75: 61.0, 100: 60.0, 101: 99.0, 102: 1.0, 130: 75.0}
+    peaks = spark.createDataFrame([("n", "cpu", naive(h * 3600), v) for h, v in hours.items()], "node string, indicator string, ts timestamp, value double")
+    found = {tuple(r)[2:] for r in alerts.limit_alerts(peaks, 60).collect()}
+    times = {h: naive(h * 3600) for h in hours}
+    assert found == {(times[20], times[100], 90.0, 4), (times[101], times[102], 99.0, 1), (times[130], None, 75.0, 1)}
+
+
 def test_shift_handover(spark, T):
     groups = collections.defaultdict(list)
     for node, group in T["nodes"]:
