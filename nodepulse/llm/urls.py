@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodepulse.llm.arrays import stored
@@ -10,6 +10,7 @@ from nodepulse.llm.arrays import stored
 COMMON = 0.1  # of a host's pages at a place of their paths: values in fewer vary, such as ids and names
 PRIOR = 2.0  # allowed pages that every template is credited with
 BLOCKED = 0.8  # the least share of blocked pages among the labelled ones of a template that is rejected
+PARTS = 64  # by which the segments of a place are first compared, so that a large host has many tasks
 LABELLED = 0.25  # the least share of labelled pages by which a template can be judged
 
 
@@ -42,7 +43,10 @@ def path_templates(paths: DataFrame) -> DataFrame:
     keys = ["host", "place", "segment"]
     counts = parts.groupBy(*keys).agg(F.sum("n").alias("n"))
     places = counts.groupBy("host", "place").agg(F.sum("n").alias("all"))
-    common = counts.join(places, ["host", "place"]).where(F.col("n") >= COMMON * F.col("all"))  # 1 / COMMON for a place at most
+    # What is common at a place is so in its part of the segments too, which leaves few to compare with the whole place.
+    part = Window.partitionBy("host", "place", F.pmod(F.xxhash64("segment"), F.lit(PARTS)))
+    likely = counts.withColumn("near", F.sum("n").over(part)).where(F.col("n") >= COMMON * F.col("near"))
+    common = likely.join(places, ["host", "place"]).where(F.col("n") >= COMMON * F.col("all"))  # 1 / COMMON for a place at most
     common = stored(common.select(*keys, F.lit(True).alias("kept")), "segments")
     name = F.when(F.col("kept"), F.col("segment")).otherwise("/*")  # no segment has a slash
     named = parts.join(common, keys, "left").select("host", "path", "n", "bad", F.struct("place", name.alias("name")).alias("part"))
