@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nodepulse.llm.arrays import stored
 from nodepulse.llm.components import connected_components
+from nodepulse.llm.joins import join_by_key
 
 WORDS_AT_ONCE = 1 << 16
 
@@ -85,14 +86,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, max_bits: int = 2, se
     with fewer words than ``width`` is one shingle.  Other columns are ignored.
     """
     prints = stored(fingerprints(docs, width), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    distinct = stored(distinct, "fingerprints")
     parts = connected_components(near_pairs(distinct, max_bits, segments))
     parts = stored(parts.withColumnRenamed("node", "fingerprint"), "components")
     linked = distinct.join(parts, "fingerprint")
     lowest = linked.groupBy("root").agg(F.min("first").alias("lowest"))
     linked = linked.join(lowest, "root").select("fingerprint", "lowest")
     group = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest", "first").alias("component_id")
+        "fingerprint", F.coalesce("lowest", "first").alias("component_id"), "copies"
     )
     shown = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(group, "fingerprint").select("doc_id", shown.alias("fingerprint"), "component_id")
+    rows = join_by_key(prints, stored(group, "groups"), "fingerprint", "copies")
+    return rows.select("doc_id", shown.alias("fingerprint"), "component_id")
