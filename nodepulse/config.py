@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # Largest dimension (node records, shift slots, run dates, lookup keys) that is
 # shipped to every executor; anything larger goes through a shuffle join.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 # Settings for a large cluster session (pass to ``SparkSession.builder.config``).
@@ -65,15 +66,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows and ``max_bytes`` as text.
 
-    The count runs on a ``limit`` so it stops early on a large input.  A larger
+    Both are measured on a ``limit`` so that a large input is left early.  A larger
     side is returned unmarked and Spark plans a shuffle join, where adaptive
     execution can still split skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = F.octet_length(F.struct("*").cast("string"))
+    n, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 @contextmanager

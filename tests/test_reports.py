@@ -445,3 +445,25 @@ def test_quarantine_by_node(spark, T):
         want[(node, reason)] += 1
     got = {(r.node, r.reason): r.messages for r in jobs.quarantine_by_node(spark, T["dir"]).collect()}
     assert got == dict(want)
+
+
+def test_messages_are_decoded_whole(spark, T):
+    want = {m["message_id"]: (bf.decode(m["key"]), bf.decode(m["value"])) for m in T["metric"]}
+    rows = jobs.decode_messages(spark, T["dir"]).collect()
+    assert len(rows) == len(want)
+    assert {r.message_id: (r.key_text, r.value_text) for r in rows} == want
+
+
+def test_rollup_has_node_group_and_whole_totals(spark, T):
+    want = collections.defaultdict(list)
+    for r in T["filled"]:
+        if r["value"] is None or r["indicator"] is None:
+            continue
+        day = r["indicator"], bdate(r["epoch"])
+        for key in ((0, *day, r["node_group"], r["node"]), (1, *day, r["node_group"], None), (2, *day, None, None)):
+            want[key].append(r["value"])
+    rows = jobs.hourly_stats_rollup(spark, T["dir"]).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        values = want[(r.level, r.indicator, r.business_date, r.node_group, r.node)]
+        assert r.sample_count == len(values) and close(r.avg_value, math.fsum(values) / len(values))
