@@ -9,6 +9,7 @@ from nodepulse.functions import lines
 from nodepulse.operators import aggregates, enrich
 from nodepulse.plans import batch, jobs
 from nodepulse.sources import logs
+from nodepulse.streaming import seen
 
 
 def plan_of(df):
@@ -53,3 +54,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     p = plan_of(jobs.hourly_stats(spark, sf001))
     assert "ReadSchema: struct<message_id:bigint,value:binary>" in p
     assert os.path.basename(sf001) in p
+
+
+def test_offsets_become_ranges_without_gathering_messages_in_one_task(spark):
+    gaps = {64, 127, 128, 500, *range(1000, 1100)}
+    offsets = [x for x in range(3000) if x not in gaps] + [5, 5, 1 << 40]
+    messages = spark.createDataFrame([("metrics", 0, x) for x in reversed(offsets)], "topic string, kafka_partition int, kafka_offset bigint")
+    ranges = seen.joined_ranges(seen.offset_ranges(messages))
+    assert "Coalesce 1" not in plan_of(ranges)
+    found = sorted((r["first"], r["last"]) for r in ranges.collect())
+    assert found == [(0, 63), (65, 126), (129, 499), (501, 999), (1100, 2999), (1 << 40, 1 << 40)]
