@@ -70,7 +70,8 @@ def near_pairs(prints: DataFrame, max_bits: int = 2, segments: int = 16) -> Data
     steps = F.array(F.lit(0).cast("bigint"), *[F.lit(s * p).cast("bigint") for p in powers for s in (1, -1)])
     cells = prints.select("fingerprint", centre.alias("centre"), F.explode(steps).alias("step"))
     cells = cells.select("fingerprint", (F.col("centre") + F.col("step")).alias("cell"))
-    left = cells.select("cell", F.col("fingerprint").alias("a"))
+    # Spark takes the size of the fingerprints for that of the cells, which have 33 rows for each, and would broadcast them.
+    left = cells.select("cell", F.col("fingerprint").alias("a")).hint("merge")
     right = cells.select("cell", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return left.join(right, "cell").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()

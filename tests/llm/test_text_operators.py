@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nodepulse.llm import bpe, html, langid, lm, packing, pii, quality, simhash, topk, urls
+from nodepulse.llm import arrays, bpe, html, langid, lm, packing, pii, quality, simhash, topk, urls
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -97,6 +97,11 @@ def test_near_pairs_lose_no_link(spark):
     assert {(r.a, r.b) for r in rows} == expected
 
 
+def test_near_pairs_of_a_small_table_are_not_broadcast(spark):
+    prints = arrays.stored(spark.range(100).withColumnRenamed("id", "fingerprint"), "fingerprints")
+    assert "Broadcast" not in simhash.near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_byte_pairs_match_the_reference_tokenizer(docs, no_docs, texts):
     ranks = bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
     plain = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
