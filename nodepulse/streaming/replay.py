@@ -9,25 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodepulse.sources.logs import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from nodepulse.sources.stored import stored_by_arrival
 
 
 class Replay:
     """The messages of a log, published to ``folder`` by the date on which they reached the broker.
 
-    ``folder`` is what a stream reads.  ``waiting`` has the number of messages by date.
+    ``folder`` is what a stream reads; the log is kept by date beside it.  ``waiting`` has the number of messages by date.
     """
 
     def __init__(self, messages: DataFrame, folder: str) -> None:
-        self.messages, self.folder = messages.select(*MESSAGE_COLUMNS), folder
+        self.messages, self.folder = stored_by_arrival(messages.select(*MESSAGE_COLUMNS), f"{folder}-log"), folder
         messages.sparkSession.createDataFrame([], MESSAGE_SCHEMA).write.parquet(folder)
-        dates = messages.groupBy(F.to_date("broker_ts").alias("date")).agg(F.count_distinct("message_id"))
+        dates = self.messages.groupBy("arrived").agg(F.count_distinct("message_id"))
         self.waiting: dict[dt.date, int] = dict(sorted(map(tuple, dates.collect())))  # a row for each date
 
     def publish(self, first: dt.date, until: dt.date) -> None:
-        """Publish the messages from ``first`` to before ``until``; the log is in broker order, so few files are read."""
-        at = F.col("broker_ts")
-        arrived = (at >= F.lit(first).cast("timestamp")) & (at < F.lit(until).cast("timestamp"))
-        self.messages.where(arrived).write.mode("append").parquet(self.folder)
+        """Publish the messages from ``first`` to before ``until``; no other date's files are read."""
+        arrived = (F.col("arrived") >= F.lit(first)) & (F.col("arrived") < F.lit(until))
+        self.messages.where(arrived).drop("arrived").write.mode("append").parquet(self.folder)
 
 
 def spans(dates: Iterable[dt.date], days: int) -> list[tuple[dt.date, dt.date]]:
