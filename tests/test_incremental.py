@@ -190,3 +190,12 @@ def test_node_records_merged_in_any_order_count_once(spark, T):
     counts = collections.Counter(r["servidor_nombre"] for r in records)
     want = {r["servidor_nombre"]: (r["servidor_grupo"], counts[r["servidor_nombre"]]) for r in records}
     assert {r.node: (r.node_group, r.record_count) for r in upsert.read_node_table(spark, path).collect()} == want
+
+
+def test_each_load_reads_the_files_of_its_date(spark, T):
+    loads = dict(jobs._loads(spark, T["dir"]))
+    arrived = collections.Counter(m["broker_ts"].date() for m in T["metric_messages"])
+    assert list(loads) == sorted(arrived)
+    for day in (min(arrived), max(arrived)):
+        assert loads[day].count() == arrived[day]
+        assert "PartitionFilters: [isnotnull(arrived" in loads[day]._jdf.queryExecution().executedPlan().toString()
