@@ -29,6 +29,7 @@ STEPS = 2  # levels for each doubling of a count
 KEPT = 0.9  # of a pair's counted probability; the rest falls to single words
 SLICE = 4 << 20  # bytes of text scored at once
 CACHED = 128 << 20  # bytes of filter that a task keeps between slices
+AT_ONCE = 8 << 20  # tokens looked up in one reading of a larger filter
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +130,19 @@ def look_up(keys: np.ndarray, filters, parts: int) -> np.ndarray:
     return found[which]
 
 
+def gathered(slices: Iterator[tuple], least: int) -> Iterator[list[tuple]]:
+    """Runs of (rows, tokens, sizes) with at least ``least`` tokens each; the last may have fewer."""
+    run, n = [], 0
+    for one in slices:
+        run.append(one)
+        n += len(one[1])
+        if n >= least:
+            yield run
+            run, n = [], 0
+    if run:
+        yield run
+
+
 def language_model_scores(docs: DataFrame, train: Column) -> DataFrame:
     """Score every ``text`` of ``docs`` with a model learned from the rows where ``train`` holds.
 
@@ -164,16 +178,23 @@ def language_model_scores(docs: DataFrame, train: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = shared.value
         held = list(read_filter(files)) if size <= CACHED else None
-        for batch in batches:
-            for part in text_slices(batch, "text", SLICE):
-                seen, sizes = tokens(part)
+
+        def exactly(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Which tokens have exact counts, and where."""
+            at = np.minimum(np.searchsorted(known, seen), max(len(known) - 1, 0))
+            return known[at] == seen if len(known) else np.zeros(len(seen), dtype=bool), at
+
+        slices = ((part.drop_columns("text"), *tokens(part)) for batch in batches for part in text_slices(batch, "text", SLICE))
+        for group in gathered(slices, 0 if held else AT_ONCE):
+            unsure = [np.flatnonzero(~exactly(seen)[0]) if least > 1 else np.zeros(0, dtype=np.int64) for _, seen, _ in group]
+            keys = [x for (_, seen, _), others in zip(group, unsure, strict=True) for x in (pairs(seen), seen[others])]
+            looked_up, done = look_up(np.concatenate(keys), held or read_filter(files), parts), 0
+            for (part, seen, sizes), others in zip(group, unsure, strict=True):
                 text, n = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(seen))
-                at = np.minimum(np.searchsorted(known, seen), max(len(known) - 1, 0))
-                exact = known[at] == seen if len(known) else np.zeros(len(seen), dtype=bool)
+                exact, at = exactly(seen)
                 n[exact] = counts[at[exact]]
-                others = np.flatnonzero(~exact) if least > 1 else np.zeros(0, dtype=np.int64)
-                found = look_up(np.concatenate([pairs(seen), seen[others]]), held or read_filter(files), parts)
-                both, n[others] = found[: len(seen)], found[len(seen) :]
+                found = looked_up[done : done + len(seen) + len(others)]
+                both, n[others], done = found[: len(seen)], found[len(seen) :], done + len(found)
                 before = np.concatenate([[counts[np.searchsorted(known, END)] if total else 0], n[:-1]])
                 share = np.minimum(both / np.maximum(before, 1), 1)
                 full = np.where(before > 0, KEPT * share + (1 - KEPT) * single(n), single(n))

@@ -3,6 +3,7 @@ import hashlib
 import math
 import os
 import re
+import uuid
 import zlib
 
 import numpy as np
@@ -65,6 +66,22 @@ def test_scores_by_word_pairs_are_near_exact_ones(spark, monkeypatch, held):
         assert abs(row.score - score) / 6001 < 0.03  # a count's level is off by a fifth at most, so by 0.08 in the logarithm
 
 
+def test_a_large_filter_is_read_once_for_many_texts(spark, monkeypatch, tmp_path):
+    made = [(i, " ".join(f"w{(i * k) % 97}" for k in range(200))) for i in range(300)]  # made-up texts
+    docs, read = spark.createDataFrame(made, "doc_id bigint, text string").repartition(2), lm.read_filter
+
+    def counted(files):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from read(files)
+
+    expected = sorted(lm.language_model_scores(docs, F.lit(True)).collect())
+    monkeypatch.setattr(lm, "read_filter", counted)
+    monkeypatch.setattr(lm, "CACHED", -1)
+    monkeypatch.setattr(lm, "SLICE", 5000)
+    assert sorted(lm.language_model_scores(docs, F.lit(True)).collect()) == expected
+    assert len(list(tmp_path.iterdir())) == 2  # once for each task
+
+
 def test_filter_gives_quantised_counts_back():
     rng = np.random.default_rng(2)
     keys, counts = rng.integers(0, 2**63, 50_000, dtype=np.uint64), rng.zipf(1.5, 50_000) % 10_000 + 1
