@@ -21,6 +21,8 @@ CODES = np.random.default_rng(2).integers(1, 2**63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 20
 
+ROWS = 1000  # handed to a Python worker at once; Spark's 10,000 texts take tens of MB on both sides
+
 
 def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
@@ -124,5 +126,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     of what led to them.
     """
     path = config.fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with config.setting(df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS)):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -320,3 +321,12 @@ def test_contexts_reach_across_identifiers(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = pii.find_personal_data(docs).where("doc_id = 99").select(pii.show_spans("spans")).first()[0]
     assert found == "email:5:15,email:19:29"
+
+
+def test_stored_results_are_made_from_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    found = [n for (n,) in arrays.stored(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n bigint"), "sizes").collect()]
+    assert sum(found) == 5000 and max(found) <= arrays.ROWS
