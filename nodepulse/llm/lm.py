@@ -29,7 +29,7 @@ STEPS = 2  # levels for each doubling of a count
 KEPT = 0.9  # of a pair's counted probability; the rest falls to single words
 SLICE = 4 << 20  # bytes of text scored at once
 CACHED = 128 << 20  # bytes of filter that a task keeps between slices
-AT_ONCE = 8 << 20  # tokens looked up in one reading of a larger filter
+AT_ONCE = 4 << 20  # tokens looked up in one reading of a larger filter; they take about 100 MB of each task
 
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -119,15 +119,27 @@ def read_filter(files: list[str]) -> Iterator[tuple[int, np.ndarray]]:
                     yield part, np.frombuffer(bits, dtype=np.uint8)
 
 
-def look_up(keys: np.ndarray, filters, parts: int) -> np.ndarray:
-    """The quantised counts of ``keys``, each probed in its part of the filter."""
-    once, which = np.unique(keys, return_inverse=True)
+def each_once(slices: Iterator[np.ndarray]) -> np.ndarray:
+    """The keys of all slices in order, each once; a slice is reduced before the next is made."""
+    keys = np.concatenate([np.unique(keys) for keys in slices])
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
+def look_up(once: np.ndarray, filters, parts: int) -> np.ndarray:
+    """The quantised counts of distinct keys in order, each probed in its part of the filter."""
     bounds = np.searchsorted(once, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)) if parts > 1 else []
     bounds, found = np.concatenate([[0], bounds, [len(once)]]).astype(np.int64), np.zeros(len(once))
     for part, bits in filters:
         mine = slice(bounds[part], bounds[part + 1])
         found[mine] = probe(bits, once[mine])
-    return found[which]
+    return found
+
+
+def picked(keys: np.ndarray, once: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """What was ``found`` for each of ``keys``, all of which are in ``once``."""
+    some, which = np.unique(keys, return_inverse=True)  # in order they are found many times faster
+    return found[np.searchsorted(once, some)][which]
 
 
 def gathered(slices: Iterator[tuple], least: int) -> Iterator[list[tuple]]:
@@ -187,14 +199,13 @@ def language_model_scores(docs: DataFrame, train: Column) -> DataFrame:
         slices = ((part.drop_columns("text"), *tokens(part)) for batch in batches for part in text_slices(batch, "text", SLICE))
         for group in gathered(slices, 0 if held else AT_ONCE):
             unsure = [np.flatnonzero(~exactly(seen)[0]) if least > 1 else np.zeros(0, dtype=np.int64) for _, seen, _ in group]
-            keys = [x for (_, seen, _), others in zip(group, unsure, strict=True) for x in (pairs(seen), seen[others])]
-            looked_up, done = look_up(np.concatenate(keys), held or read_filter(files), parts), 0
+            once = each_once(np.append(pairs(seen), seen[others]) for (_, seen, _), others in zip(group, unsure, strict=True))
+            found = look_up(once, held or read_filter(files), parts)
             for (part, seen, sizes), others in zip(group, unsure, strict=True):
                 text, n = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(seen))
                 exact, at = exactly(seen)
                 n[exact] = counts[at[exact]]
-                found = looked_up[done : done + len(seen) + len(others)]
-                both, n[others], done = found[: len(seen)], found[len(seen) :], done + len(found)
+                both, n[others] = picked(pairs(seen), once, found), picked(seen[others], once, found)
                 before = np.concatenate([[counts[np.searchsorted(known, END)] if total else 0], n[:-1]])
                 share = np.minimum(both / np.maximum(before, 1), 1)
                 full = np.where(before > 0, KEPT * share + (1 - KEPT) * single(n), single(n))

@@ -3,6 +3,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import uuid
 import zlib
 
@@ -83,6 +84,20 @@ def test_a_large_filter_is_read_once_for_many_texts(spark, monkeypatch, tmp_path
     assert len(list(tmp_path.iterdir())) == 2  # once for each task
 
 
+def test_looking_up_many_tokens_takes_little_memory():
+    rng = np.random.default_rng(3)
+    slices = [lm.mix(rng.integers(0, 1 << 22, 1 << 18, dtype=np.uint64)) for _ in range(lm.AT_ONCE >> 18)]
+    bits = np.frombuffer(lm.filter_of(slices[0], np.ones(1 << 18, dtype=np.int64)), dtype=np.uint8)
+    tracemalloc.start()
+    once = lm.each_once(iter(slices))
+    found = lm.look_up(once, [(part, bits) for part in range(64)], 64)
+    last = lm.picked(slices[-1], once, found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20  # beside the tokens themselves
+    assert (last == lm.probe(bits, slices[-1])).all() and (lm.picked(slices[0], once, found) > 0).all()
+
+
 def test_filter_gives_quantised_counts_back():
     rng = np.random.default_rng(2)
     keys, counts = rng.integers(0, 2**63, 50_000, dtype=np.uint64), rng.zipf(1.5, 50_000) % 10_000 + 1
