@@ -31,6 +31,8 @@ SLICE = 4 << 20  # bytes of text scored at once
 CACHED = 128 << 20  # bytes of filter that a task keeps between slices
 AT_ONCE = 4 << 20  # tokens looked up in one reading of a larger filter; they take about 100 MB of each task
 
+BIT = np.array([128 >> i for i in range(8)], dtype=np.uint8)  # by its place in a byte
+
 
 def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts with an end after each text, and each text's number of tokens."""
@@ -85,8 +87,9 @@ def probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
         hashes = level_hash(keys[left], level)
         for i in range(HASHES):
             at = places(hashes, i, 8 * len(bits))
-            there = (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
-            left, hashes = left[there], hashes[there]
+            there = np.flatnonzero(bits[(at >> np.uint64(3)).view(np.int64)] & BIT[(at & np.uint64(7)).view(np.int64)])
+            if len(there) < len(left):
+                left, hashes = left[there], hashes[there]
         found[left] = 2.0 ** (level / STEPS)
         level += 1
     return found
@@ -119,13 +122,17 @@ def read_filter(files: list[str]) -> Iterator[tuple[int, np.ndarray]]:
                     yield part, np.frombuffer(bits, dtype=np.uint8)
 
 
-def each_once(slices: Iterator[np.ndarray]) -> np.ndarray:
-    """The keys of all slices in order, each once; a slice is reduced before the next is made."""
-    keys = np.concatenate([np.unique(keys) for keys in slices])
+def sorted_once(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order; ``keys`` itself is sorted."""
     keys.sort()
     return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
 
 
+def each_once(slices: Iterator[np.ndarray]) -> np.ndarray:
+    """The keys of all slices in order, each once; a slice is reduced before the next is made."""
+    return sorted_once(np.concatenate([sorted_once(keys) for keys in slices]))
+
+
 def look_up(once: np.ndarray, filters, parts: int) -> np.ndarray:
     """The quantised counts of distinct keys in order, each probed in its part of the filter."""
     bounds = np.searchsorted(once, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)) if parts > 1 else []

@@ -89,7 +89,7 @@ def test_looking_up_many_tokens_takes_little_memory():
     slices = [lm.mix(rng.integers(0, 1 << 22, 1 << 18, dtype=np.uint64)) for _ in range(lm.AT_ONCE >> 18)]
     bits = np.frombuffer(lm.filter_of(slices[0], np.ones(1 << 18, dtype=np.int64)), dtype=np.uint8)
     tracemalloc.start()
-    once = lm.each_once(iter(slices))
+    once = lm.each_once(x.copy() for x in slices)
     found = lm.look_up(once, [(part, bits) for part in range(64)], 64)
     last = lm.picked(slices[-1], once, found)
     peak = tracemalloc.get_traced_memory()[1]
